@@ -1,0 +1,40 @@
+"""Fixed-width NumPy records carried through Spark as binary blocks.
+
+Training reads its rows many times. Packed, they take about twenty bytes each and reach a task
+without any row-by-row conversion.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def pack(rows: DataFrame, encode: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """One ``block`` of records per Arrow batch of ``rows``, in the same partition."""
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"block": [encode(batch).tobytes()]})
+
+    return rows.mapInArrow(blocks, "block binary")
+
+
+def unpack(blocks: Iterable[pa.BinaryScalar], record: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(block.as_buffer() for block in blocks), record)
+
+
+def unpack_in_chunks(batches: Iterable[pa.RecordBatch], record: np.dtype, size: int) -> Iterator[np.ndarray]:
+    """A partition's records, about ``size`` at a time."""
+    pending, n_bytes = [], 0
+    for block in (block for batch in batches for block in batch["block"]):
+        pending.append(block)
+        n_bytes += block.as_buffer().size
+        if n_bytes >= size * record.itemsize:
+            yield unpack(pending, record)
+            pending, n_bytes = [], 0
+    if pending:
+        yield unpack(pending, record)

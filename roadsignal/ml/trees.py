@@ -1,0 +1,184 @@
+"""The arithmetic that one forest task does on its share of binned rows.
+
+Nodes are numbered as in a heap: the root is 1 and the children of ``i`` are ``2i`` and ``2i + 1``.
+All randomness is a hash of seed, tree and row or node, and all counts are integers. A node thus
+gets the same split whether its counts came from one task or were summed over the cluster.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+
+NODE = np.dtype([("id", "u4"), ("split", "i4"), ("p_real", "f4")])
+LEAF = -1
+
+_POISSON_STEPS = (np.cumsum([math.exp(-1) / math.factorial(n) for n in range(9)]) * 2.0**64).astype(np.uint64)
+
+
+def _scramble(values: np.ndarray, stream: int) -> np.ndarray:
+    """The SplitMix64 mix (Steele et al., 2014) of 64-bit values, different for each ``stream``."""
+    mixed = values.astype(np.uint64) + np.uint64(stream * 0x9E3779B97F4A7C15 % 2**64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed ^= mixed >> np.uint64(shift)
+        mixed *= np.uint64(factor)
+    return mixed
+
+
+class Bins:
+    """Numbers the bins of all columns in one sequence; a split is named by one of these bins.
+
+    ``layout`` gives a numeric column's bin edges or an indexed column's number of categories. A
+    split sends left that bin and, in a numeric column, all bins below it.
+    """
+
+    def __init__(self, layout: Mapping[str, int | Sequence[float]]):
+        self.layout, self.starts = dict(layout), []
+        column, first, feature = [], [], []
+        for no, spec in enumerate(layout.values()):
+            start, n_features = len(column), max(feature, default=-1) + 1
+            if isinstance(spec, int):
+                # Every category is a feature; the extra bin, for rows without one, is none.
+                first += range(start, start + spec + 1)
+                feature += [*range(n_features, n_features + spec), -1]
+            else:
+                first += [start] * (len(spec) + 1)
+                feature += [n_features] * (len(spec) + 1)
+            self.starts.append(start)
+            column += [no] * (len(first) - start)
+        self.column, self.first, self.feature = np.array(column), np.array(first), np.array(feature)
+        self.size, self.n_features = len(column), max(feature) + 1
+        self.code = np.min_scalar_type(self.size)
+        self.record = np.dtype([("row_id", "i8"), ("label", "u1"), ("codes", self.code, (len(layout),))])
+
+    def encode(self, batch: pa.RecordBatch) -> np.ndarray:
+        """Each row's bin in each column."""
+        local = [
+            batch[name].fill_null(spec).to_numpy()
+            if isinstance(spec, int)
+            else np.searchsorted(spec, batch[name].to_numpy(zero_copy_only=False))
+            for name, spec in self.layout.items()
+        ]
+        return (np.stack(local, axis=1) + self.starts).astype(self.code)
+
+    def goes_right(self, codes: np.ndarray, splits: np.ndarray) -> np.ndarray:
+        return (codes > splits) | (codes < self.first[splits])
+
+    def turns(self, codes: np.ndarray) -> np.ndarray:
+        """For each row, whether each split sends it right; a first column of zeros stands for a leaf."""
+        turns = np.zeros((len(codes), self.size + 1), dtype=np.uint8)
+        turns[:, 1:] = self.goes_right(codes[:, self.column], np.arange(self.size))
+        return turns
+
+
+def descend(nodes: np.ndarray, turns: np.ndarray, max_depth: int) -> np.ndarray:
+    """The index of the node where each row ends, in a tree whose ``nodes`` are sorted by id."""
+    tests, inner = nodes["split"] + 1, nodes["split"] != LEAF
+    left = np.where(inner, 2 * inner.cumsum() - 1, np.arange(len(nodes)))
+    at, offsets = np.zeros(len(turns), dtype=np.intp), np.arange(len(turns)) * turns.shape[1]
+    for _ in range(min(max_depth, int(nodes["id"][-1]).bit_length() - 1)):
+        at = left.take(at) + turns.take(offsets + tests.take(at))
+    return at
+
+
+@dataclass(frozen=True)
+class Splitter:
+    """Gini splits on bootstrap samples, over the square root of the features at each node."""
+
+    bins: Bins
+    class_weights: Sequence[float]
+    max_depth: int
+    min_leaf: int
+    seed: int
+
+    def bootstrap(self, tree: int, rows: np.ndarray) -> np.ndarray:
+        """How often a tree draws each row: Poisson with mean 1, the limit of drawing n out of n."""
+        draws = _scramble(rows["row_id"], (self.seed << 32) + 2 * tree)
+        return sum((draws >= step).view(np.uint8) for step in _POISSON_STEPS)
+
+    def cells(self, rows: np.ndarray) -> np.ndarray:
+        """The cells of a node's (class, bin) histogram that each row falls in."""
+        return rows["codes"] + rows["label"].astype(np.int32)[:, None] * self.bins.size
+
+    def histograms(self, cells: np.ndarray, copies: np.ndarray, at: np.ndarray, n_nodes: int) -> np.ndarray:
+        size = 2 * self.bins.size
+        weights = copies.astype(float).repeat(cells.shape[1])
+        counts = np.bincount((cells + at[:, None] * size).ravel(), weights, n_nodes * size)
+        return counts.astype(np.int32).reshape(n_nodes, 2, self.bins.size)
+
+    def nodes(self, ids: np.ndarray, splits: np.ndarray | int, classes: np.ndarray) -> np.ndarray:
+        weighted, nodes = classes * self.class_weights, np.empty(len(ids), NODE)
+        nodes["id"], nodes["split"] = ids, splits
+        nodes["p_real"] = weighted[:, 1] / np.maximum(weighted[:, 0] + weighted[:, 1], 1e-300)
+        return nodes
+
+    def best_splits(self, tree: int, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's split, or ``LEAF``, and the class counts of its two sides."""
+        bins, sides = self.bins, np.zeros((len(ids), 2, 2), dtype=np.int64)
+        classes = sides[:, 1] = counts[:, :, bins.column == 0].sum(axis=2)
+        occupancy = counts[:, 0] + counts[:, 1]
+        varies = (occupancy > 0) & (occupancy < classes.sum(axis=1, keepdims=True, dtype=counts.dtype))
+        node, split = np.divmod(np.flatnonzero(varies & (bins.feature >= 0)), bins.size)
+
+        # Features are drawn by lot. If none of those drawn varies, the next one that does is used.
+        lots = _scramble(ids[:, None] * bins.n_features + np.arange(bins.n_features), (self.seed << 32) + 2 * tree + 1)
+        lot, first_varying = lots[node, bins.feature[split]], np.full(len(ids), 2**64 - 1, dtype=np.uint64)
+        np.minimum.at(first_varying, node, lot)
+        last = math.isqrt(bins.n_features) - 1
+        drawn = lot <= np.maximum(np.partition(lots, last, axis=1)[:, last], first_varying)[node]
+        node, split = node[drawn], split[drawn]
+
+        own = counts[node, :, split]
+        running, feature = own.cumsum(axis=0), node * bins.n_features + bins.feature[split]
+        left = running - (running - own)[feature.searchsorted(feature)]
+        right = classes[node] - left
+        allowed = np.flatnonzero(np.minimum(left[:, 0] + left[:, 1], right[:, 0] + right[:, 1]) >= self.min_leaf)
+        purity, purest = np.zeros(len(allowed)), np.zeros(len(ids))
+        for side in (left, right):
+            other, real = (side[allowed] * self.class_weights).T
+            purity += (other * other + real * real) / (other + real)
+        np.maximum.at(purest, node[allowed], purity)
+        best = allowed[purity == purest[node[allowed]]]
+        best = best[np.diff(node[best], prepend=-1) > 0]
+
+        splits = np.full(len(ids), LEAF)
+        splits[node[best]], sides[node[best], 0], sides[node[best], 1] = split[best], left[best], right[best]
+        return splits, sides
+
+    def extend(self, ids: np.ndarray, splits: np.ndarray, sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes that these splits settle, and which of each node's two children stay open."""
+        children, exists = 2 * ids[:, None] + [0, 1], (splits != LEAF)[:, None]
+        other, real = sides[:, :, 0], sides[:, :, 1]
+        is_open = exists & (other > 0) & (real > 0) & (other + real >= 2 * self.min_leaf) & (children < 2**self.max_depth)
+        done = exists & ~is_open
+        settled = [self.nodes(ids, splits, sides[:, 0] + sides[:, 1]), self.nodes(children[done], LEAF, sides[done])]
+        return np.concatenate(settled), is_open
+
+    def grow(self, tree: int, root: int, rows: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """All nodes of the branch under ``root``, level by level, from the rows that reach it."""
+        copies, grown = self.bootstrap(tree, rows), []
+        live, ids = np.flatnonzero(copies), np.array([root])
+        at = np.zeros(len(live), dtype=np.intp)
+        counts = self.histograms(cells.take(live, axis=0), copies[live], at, 1)
+        codes = np.ascontiguousarray(rows["codes"])
+        while len(ids):
+            splits, sides = self.best_splits(tree, ids, counts)
+            settled, is_open = self.extend(ids, splits, sides)
+            grown.append(settled)
+            tested = codes.take(live * codes.shape[1] + self.bins.column[splits].take(at))
+            child = 2 * at + self.bins.goes_right(tested, splits.take(at))
+
+            # Only the smaller child is counted; its sibling is the parent minus that.
+            smaller = (sides[:, 1].sum(axis=1) < sides[:, 0].sum(axis=1))[:, None] == [False, True]
+            counted = np.flatnonzero((smaller & (is_open[:, :1] | is_open[:, 1:])).take(child))
+            partial = self.histograms(cells.take(live[counted], axis=0), copies[live[counted]], at[counted], len(ids))
+            parent, side = is_open.nonzero()
+            counts = np.concatenate([counts - partial, partial]).take(parent + len(ids) * smaller[parent, side], axis=0)
+
+            staying = np.flatnonzero(is_open.take(child))
+            live, at, ids = live[staying], (is_open.cumsum() - 1).take(child[staying]), 2 * ids[parent] + side
+        return np.concatenate(grown)
