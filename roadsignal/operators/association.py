@@ -167,6 +167,8 @@ def rank_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     entries = []
     for a, b in itertools.product(names, repeat=2):
         pair = ", ".join(sorted([f"{a}_{scope[b]}", f"{b}_{scope[a]}"]))
-        rho = f"try_divide(regr_sxy({pair}), sqrt(regr_sxx({pair}) * regr_syy({pair})))"
+        # Ranks that vary at all have a sum of squares of at least n / 4; less is floating-point noise.
+        varies = f"least(regr_sxx({pair}), regr_syy({pair})) > regr_count({pair}) / 8"
+        rho = f"if({varies}, regr_sxy({pair}) / sqrt(regr_sxx({pair}) * regr_syy({pair})), null)"
         entries.append({"column_a": names[a], "column_b": names[b], "n": f"regr_count({pair})", "rho": rho})
     return values.selectExpr(f"{records(entries)} as entries").selectExpr("inline(entries)")

@@ -17,6 +17,11 @@ from roadsignal.sources.keyed_table import DELETED, KeyedTable
 from roadsignal.sources.tables import conform, read_table, store
 
 
+def _export_lines(spark: SparkSession, data_dir: str, export_path: str | None) -> DataFrame:
+    """The lines of the CSV files at ``export_path``, or else those already collected in the data folder."""
+    return export.read_export_files(spark, export_path) if export_path else read_table(spark, data_dir, "export_lines")
+
+
 def ingest(lines: DataFrame, output_dir: str) -> DataFrame:
     """Store an export's sound lines as ``reports``, which are returned, and the rest as ``quarantine``."""
     parsed = export.parse_lines(lines)
@@ -65,14 +70,18 @@ def merge_export(table: KeyedTable, lines: DataFrame) -> None:
     )
 
 
-def ingest_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_csv_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, export_path: str | None = None
+) -> DataFrame:
     """Load the raw CSV export as typed reports, setting faulty lines aside."""
-    return ingest(read_table(spark, data_dir, "export_lines"), output_folder(spark, output_dir))
+    return ingest(_export_lines(spark, data_dir, export_path), output_folder(spark, output_dir))
 
 
-def export_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, export_path: str | None = None
+) -> DataFrame:
     """List and store the export lines that cannot be loaded, each with the first rule it breaks."""
-    parsed = export.parse_lines(read_table(spark, data_dir, "export_lines"))
+    parsed = export.parse_lines(_export_lines(spark, data_dir, export_path))
     return store(export.rejected_lines(parsed), f"{output_folder(spark, output_dir)}/quarantine")
 
 
@@ -81,13 +90,15 @@ def prepare_reports(spark: SparkSession, data_dir: str, output_dir: str | None =
     return store_prepared(raw_reports(spark, data_dir), output_folder(spark, output_dir))
 
 
-def merge_export_into_prepared(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_export_into_prepared(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, export_path: str | None = None
+) -> DataFrame:
     """Refresh the stored prepared table from a later export, creating the table on the first run."""
     table = refreshable_table(spark, f"{output_folder(spark, output_dir)}/current_reports")
     if table.version() is None:
         start = cleaning.prepare(raw_reports(spark, data_dir)).distinct()
         table.replace(start.withColumn("origin", F.lit("kept")))
-    merge_export(table, read_table(spark, data_dir, "export_lines"))
+    merge_export(table, _export_lines(spark, data_dir, export_path))
     return table.read()
 
 
@@ -114,9 +125,15 @@ def validate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_rules(cleaning.null_non_finite(raw_reports(spark, data_dir)), quality.report_rules())
 
 
-def load_gazetteer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the gazetteer as JSON array files and load those into a table in metres."""
+def load_gazetteer(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, json_path: str | None = None
+) -> DataFrame:
+    """Load JSON array files of places into a table in metres.
+
+    Without such files, the data folder's gazetteer is first published in that form.
+    """
     folder = output_folder(spark, output_dir)
-    gazetteer.write_places(read_table(spark, data_dir, "gazetteer"), f"{folder}/places_json")
-    places = gazetteer.read_places(spark, f"{folder}/places_json")
-    return store(CITY.with_metres(places, "lat", "lon"), f"{folder}/places")
+    if json_path is None:
+        json_path = f"{folder}/places_json"
+        gazetteer.write_places(read_table(spark, data_dir, "gazetteer"), json_path)
+    return store(CITY.with_metres(gazetteer.read_places(spark, json_path), "lat", "lon"), f"{folder}/places")

@@ -28,8 +28,9 @@ EXPORT_FIELDS = (
 )
 HEADER = ",".join(EXPORT_FIELDS.names)
 
-# Spark's CSV reader and casts forgive stray quotes, padding and partial times; these patterns do
-# not. Possessive quantifiers keep matching linear, and off the stack, for fields of any length.
+# Spark's CSV reader forgives stray quotes and drops lines with some control characters, and its
+# casts forgive padding and partial times, so the layout is spelled out here. Possessive quantifiers
+# keep matching linear, and off the stack, for fields of any length.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD}){{{len(EXPORT_FIELDS) - 1}}}\z"
 _SPELLINGS = {
@@ -53,29 +54,37 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
 
 def _typed(field: StructField) -> str:
     text, spelling = f"text.{field.name}", _SPELLINGS.get(field.dataType)
-    readable = f"{text} rlike {literal(spelling)}" if spelling else f"{text} != ''"
-    return f"if({readable}, try_cast({text} as {field.dataType.simpleString()}), null)"
+    if spelling is None:
+        return text
+    return f"if({text} rlike {literal(spelling)}, try_cast({text} as {field.dataType.simpleString()}), null)"
+
+
+def _unquoted(raw: str) -> str:
+    return f"""nullif(if({raw} like '"%', replace(substr({raw}, 2, length({raw}) - 2), '""', '"'), {raw}), '')"""
 
 
 def _unreadable(name: str) -> str:
-    return f"(text.{name} != '' and {name} is null)"
+    return f"(text.{name} is not null and {name} is null)"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every line but the headers, with its typed fields and the ``reason`` it is faulty, if any."""
-    as_text = ", ".join(f"{name} string" for name in EXPORT_FIELDS.names)
-    fields = f"""if(line_text rlike {literal(_LINE)}, from_csv(line_text, '{as_text}', map('escape', '"')), null)"""
+    fields = f"""case
+        when not contains(line_text, '"') then split(line_text, ',')
+        when line_text rlike {literal(_LINE)} then regexp_extract_all(line_text || ',', {literal(f"({_FIELD}),")}) end"""
+    texts = {name: _unquoted(f"get(fields, {no})") for no, name in enumerate(EXPORT_FIELDS.names)}
     reason = f"""case
-        when text is null then 'fields'
+        when fields is null or size(fields) != {len(EXPORT_FIELDS)} then 'fields'
         when folio is null then 'folio'
         when fecha_creacion is null or {_unreadable("fecha_cierre")} then 'time'
         when {_unreadable("latitud")} or {_unreadable("longitud")} then 'coordinate' end"""
-    # Filters are not pushed through generators, so each line is parsed once, not once per use.
+    # Filters are not pushed through generators, so each step runs once per line, not once per use.
     return (
         lines.where(f"line_text != {literal(HEADER)}")
-        .selectExpr("*", f"explode(array({fields})) as text")
+        .selectExpr("*", f"explode(array({fields})) as fields")
+        .selectExpr("*", f"explode({records([texts])}) as text")
         .selectExpr("*", f"inline({records([{field.name: _typed(field) for field in EXPORT_FIELDS}])})")
-        .selectExpr("* except (text)", f"{reason} as reason")
+        .selectExpr("* except (fields, text)", f"{reason} as reason")
     )
 
 

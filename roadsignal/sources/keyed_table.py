@@ -62,11 +62,13 @@ class KeyedTable:
     def apply(self, changes: DataFrame, version: int | None = None) -> None:
         """Upsert one row per key; rows whose optional ``DELETED`` column is true remove their key.
 
-        A stream passes its batch number as ``version``, which makes a replayed batch do nothing.
+        A stream passes its batch number as ``version``, which makes a replayed batch change nothing.
         """
         next_version = self._next_version()
         version = next_version if version is None else version
         if version < next_version:
+            # A stream saves its state only as its batch is read.
+            changes.write.format("noop").mode("append").save()
             return
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
         stamp = F.lit(version).cast("long").alias(_VERSION)

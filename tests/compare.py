@@ -60,3 +60,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         ours = [(name, _DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in result.dtypes]
         assert ours == columns, f"{ours} instead of {columns}"
         assert_same_rows(result, expected.fetchall())
+
+
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
