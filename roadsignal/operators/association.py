@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql.types import DoubleType
 from roadsignal.functions.sql import finite, group_total, literal, named, percent, quoted, total
 from roadsignal.operators.categories import MIN_SUPPORT
 from roadsignal.operators.ordering import OrderedRows, rank_categories, top_k
-from roadsignal.operators.reshape import count_by, in_domain_order, long_form, records
+from roadsignal.operators.reshape import count_by, in_domain_order, long_form, records, stack
 from roadsignal.operators.skew import join_back
 from roadsignal.runtime import materialize, measure
 from roadsignal.schema import LABEL
@@ -133,6 +133,20 @@ def screen_against_label(
     )
 
 
+def _mean_ranks(values: DataFrame, scopes: Mapping[str, str], n_rows: int) -> DataFrame:
+    """Each distinct ``value`` of each column with its rank among the rows in each scope; ties share the mean."""
+    ties = (
+        long_form(values.select("*", *named(**scopes)), values.columns, "double", keep=list(scopes))
+        .where("value is not null")
+        .groupBy("column_name", "value")
+        .agg(*named(weight="count(1)", **{scope: f"count_if({scope})" for scope in scopes}))
+    )
+    ordered = OrderedRows.of(ties, ["value"], ["column_name"], max_rows=n_rows * len(values.columns))
+    return ordered.running_totals(**{f"upto_{scope}": scope for scope in scopes}).rows.selectExpr(
+        "column_name", "value", "weight", *[f"upto_{scope} - ({scope} - 1) / 2 as {scope}" for scope in scopes]
+    )
+
+
 def rank_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Spearman's correlation for every ordered pair of columns, over the rows that have both.
 
@@ -140,35 +154,30 @@ def rank_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     once per partner, all in one ordered pass, and the ranks are joined back onto the rows.
     """
     names = {f"c{no}": literal(name) for no, name in enumerate(columns)}
+    pairs = list(itertools.combinations_with_replacement(names, 2))
     values = rows.selectExpr(*[f"{finite(name)} as {c}" for c, name in zip(names, columns)])
-    filled = values.selectExpr("count(1) as n", *[f"count({c}) as {c}" for c in names]).first()
-    # Partners without gaps select the same rows, so they share one ranking.
-    scope = {c: f"with_{c}" if filled[c] < filled.n else "whole" for c in names}
-    in_scope = {scope[c]: f"{c} is not null" for c in names}
+    n_rows, *n_both = values.selectExpr("count(1)", *[f"count({a}, {b})" for a, b in pairs]).first()
+    sizes = dict(zip(pairs, n_both))
 
-    ties = (
-        long_form(values.select("*", *named(**in_scope)), names, "double", keep=list(in_scope))
-        .where("value is not null")
-        .groupBy("column_name", "value")
-        .agg(*named(weight="count(1)", **{s: f"count_if({s})" for s in in_scope}))
-    )
-    ordered = OrderedRows.of(ties, ["value"], ["column_name"], max_rows=filled.n)
-    ranks = measure(
-        ordered.running_totals(**{f"upto_{s}": s for s in in_scope}).rows.selectExpr(
-            "column_name", "value", "weight", *[f"upto_{s} - ({s} - 1) / 2 as {s}" for s in in_scope]
-        ),
-        **{c: f"count_if(column_name = '{c}')" for c in names},
-    )
+    # Partners without gaps select the same rows, so they share one ranking.
+    scope_of = {c: f"with_{c}" if sizes[c, c] < n_rows else "whole" for c in names}
+    scopes = {scope_of[c]: f"{c} is not null" for c in names}
+    ranks = measure(_mean_ranks(values, scopes, n_rows), **{c: f"count_if(column_name = '{c}')" for c in names})
     for c in names:
         own = ranks.rows.where(f"column_name = '{c}'")
-        own = own.selectExpr(f"value as {c}", "weight", *[f"{s} as {c}_{s}" for s in in_scope])
+        own = own.selectExpr(f"value as {c}", "weight", *[f"{scope} as {c}_{scope}" for scope in scopes])
         values = join_back(values, ranks.part(own, ranks.figures[c]), [c])
 
-    entries = []
-    for a, b in itertools.product(names, repeat=2):
-        pair = ", ".join(sorted([f"{a}_{scope[b]}", f"{b}_{scope[a]}"]))
-        # Ranks that vary at all have a sum of squares of at least n / 4; less is floating-point noise.
-        varies = f"least(regr_sxx({pair}), regr_syy({pair})) > regr_count({pair}) / 8"
-        rho = f"if({varies}, regr_sxy({pair}) / sqrt(regr_sxx({pair}) * regr_syy({pair})), null)"
-        entries.append({"column_a": names[a], "column_b": names[b], "n": f"regr_count({pair})", "rho": rho})
-    return values.selectExpr(f"{records(entries)} as entries").selectExpr("inline(entries)")
+    # Ranks 1 to n have a known mean, so plain sums of centred products are all that is left.
+    centred = {
+        no: {"x": f"{a}_{scope_of[b]} - {(n + 1) / 2}D", "y": f"{b}_{scope_of[a]} - {(n + 1) / 2}D"}
+        for no, ((a, b), n) in enumerate(sizes.items())
+    }
+    rho = named(rho="try_divide(sum(x * y), sqrt(sum(x * x) * sum(y * y)))")
+    entries = records(
+        {"pair": str(no), "column_a": names[first], "column_b": names[second], "n": f"{n}L"}
+        for no, ((a, b), n) in enumerate(sizes.items())
+        for first, second in dict.fromkeys([(a, b), (b, a)])
+    )
+    matrix = rows.sparkSession.sql(f"select inline({entries})")
+    return matrix.join(stack(values, "pair", centred).groupBy("pair").agg(*rho), "pair", "left").drop("pair")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from roadsignal.functions.sql import double, finite, is_finite, named, percent, quoted
 from roadsignal.operators.quantiles import QUARTILES, Quantile, exact_quantiles, quantiles_of_counts, sketch_quantiles
-from roadsignal.operators.reshape import aggregate_each, finite_value_counts
+from roadsignal.operators.reshape import aggregate_each, finite_value_counts, finite_values, in_domain_order
 from roadsignal.runtime import measure
 
 # Fences lie this many interquartile ranges outside the quartiles; long tails are capped at this
@@ -20,6 +20,8 @@ from roadsignal.runtime import measure
 FENCE_RANGES = 1.5
 CAP_FACTOR = 1.2
 
+_QUARTILE_NAMES = ("q1", "median", "q3")
+
 
 def _fences(q1: str, q3: str) -> tuple[str, str]:
     return f"({q1} - {FENCE_RANGES} * ({q3} - {q1}))", f"({q3} + {FENCE_RANGES} * ({q3} - {q1}))"
@@ -43,31 +45,28 @@ def _tail_cap(quartiles: Sequence[Quantile], factor: float) -> float:
 def summarize(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, range, exact quartiles, skewness and excess kurtosis per column."""
     quartiles = exact_quantiles(rows, columns, QUARTILES)
-
-    def figures(name: str) -> dict[str, str]:
-        value, (q1, median, q3) = quoted(name), _literals(quartiles.get(name, []))
-        varies = f"min({value}) < max({value})"
-        return {
-            "n": f"count({value})",
-            "mean": f"avg({value})",
-            "std": f"case when {varies} then stddev_samp({value}) when count({value}) > 1 then 0D end",
-            "min_value": f"min({value})",
-            "q1": q1,
-            "median": median,
-            "q3": q3,
-            "max_value": f"max({value})",
-            "skewness": f"if({varies}, skewness({value}), null)",
-            "kurtosis": f"if({varies}, kurtosis({value}), null)",
-        }
-
-    values = rows.selectExpr(*[f"{finite(name)} as {quoted(name)}" for name in columns])
-    return aggregate_each(values, "column_name", {name: figures(name) for name in columns})
+    varies = "min(value) < max(value)"
+    moments = named(
+        n="count(1)",
+        mean="avg(value)",
+        std=f"case when {varies} then stddev_samp(value) when count(1) > 1 then 0D end",
+        min_value="min(value)",
+        max_value="max(value)",
+        skewness=f"if({varies}, skewness(value), null)",
+        kurtosis=f"if({varies}, kurtosis(value), null)",
+    )
+    figures = finite_values(rows, columns).groupBy("column_name").agg(*moments)
+    by_quartile = zip(*[_literals(quartiles.get(name, [])) for name in columns])
+    known = [f"array({', '.join(values)})[position - 1] as {q}" for q, values in zip(_QUARTILE_NAMES, by_quartile)]
+    return in_domain_order(figures, "column_name", columns).selectExpr(
+        "column_name", "coalesce(n, 0) as n", "mean", "std", "min_value", *known, "max_value", "skewness", "kurtosis"
+    )
 
 
 def estimate_quartiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Sketched quartiles and the upper fence of each column, in a single pass."""
-    quartiles = named(q1="estimates[0]", median="estimates[1]", q3="estimates[2]")
-    estimates = sketch_quantiles(rows, columns, QUARTILES).select("column_name", "n", *quartiles)
+    quartiles = [f"estimates[{no}] as {name}" for no, name in enumerate(_QUARTILE_NAMES)]
+    estimates = sketch_quantiles(rows, columns, QUARTILES).selectExpr("column_name", "n", *quartiles)
     return estimates.selectExpr("*", f"{_fences('q1', 'q3')[1]} as upper_fence")
 
 

@@ -107,9 +107,14 @@ def describe_columns(rows: DataFrame, features: FeatureSpec = INTAKE_FEATURES) -
     )
 
 
-def estimate_cardinalities(rows: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Each column's fill and HyperLogLog estimate of distinct values; only sketches are shuffled."""
+def estimate_cardinalities(rows: DataFrame, precision: int = 14) -> DataFrame:
+    """Each column's fill and HyperLogLog estimate of its distinct values; only sketches are shuffled.
+
+    A sketch has ``2 ** precision`` registers, and by default a standard error of 0.8 percent.
+    """
     hashes = rows.selectExpr(*[f"if({c} is null, null, xxhash64({c})) as {c}" for c in map(quoted, rows.columns)])
-    estimates = named(n_filled="count(value)", approx_distinct=f"approx_count_distinct(value, {relative_error})")
+    # Only a merged sketch estimates from its registers alone, regardless of the order of the rows.
+    sketch = f"hll_sketch_agg(value, {precision})"
+    estimates = named(n_filled="count(value)", approx_distinct=f"hll_sketch_estimate(hll_union({sketch}, {sketch}))")
     figures = long_form(hashes, rows.columns, "long").groupBy("column_name").agg(*estimates)
     return in_domain_order(figures, "column_name", rows.columns).drop("position").fillna(0)

@@ -38,10 +38,13 @@ def long_form(rows: DataFrame, columns: Iterable[str], kind: str, keep: Sequence
     return stack(rows, "column_name", {name: {"value": f"cast({quoted(name)} as {kind})"} for name in columns}, keep)
 
 
+def finite_values(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The long form of numeric columns, without missing and non-finite values."""
+    return long_form(rows, columns, "double").where(is_finite("value"))
+
+
 def finite_value_counts(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """The ``n`` rows of each (``column_name``, ``value``), leaving out missing and non-finite values."""
-    values = long_form(rows, columns, "double").where(is_finite("value"))
-    return count_by(values, "column_name", "value")
+    return count_by(finite_values(rows, columns), "column_name", "value")
 
 
 def count_by(rows: DataFrame, *columns: str) -> DataFrame:

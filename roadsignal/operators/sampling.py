@@ -13,32 +13,40 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadsignal.functions.sql import listed, literal, named, quoted
+from roadsignal.functions.sql import listed, literal, named, quoted, total
 from roadsignal.operators.ordering import window
 from roadsignal.operators.reshape import count_by
 from roadsignal.operators.skew import repeat_rows
-from roadsignal.runtime import measure
+from roadsignal.runtime import Measured, measure
 from roadsignal.schema import KEY, LABEL, SEED
 
 ROW_ID = "row_id"
 TEST_SHARE = 0.2
 MAX_BUCKETS = 2**18
 
-# Aggregates for the sizes of class 0 and class 1.
-CLASS_SIZES = {"n_other": f"count_if({LABEL} = 0)", "n_real": f"count_if({LABEL} = 1)"}
+
+def class_counters(weight: str = "1") -> dict[str, str]:
+    """Aggregates for the sizes of class 0 and class 1."""
+    return {f"class_{value}": total(f"if({LABEL} = {value}, {weight}, 0)") for value in (0, 1)}
+
+
+def _collapse_copies(rows: DataFrame, **aggregates: str) -> Measured:
+    distinct = rows.groupBy(*rows.columns).agg(*named(_copies="count(1)"))
+    return measure(distinct, most_copies="coalesce(max(_copies), 0)", **aggregates)
+
+
+def expand_with_row_ids(stored: DataFrame, weight: str, heaviest: int, keys: Sequence[str]) -> DataFrame:
+    """Turn each counted row back into ``weight`` rows with an identity each."""
+    identity = f"xxhash64({', '.join(map(quoted, keys))}, copy_no) as {ROW_ID}"
+    return repeat_rows(stored, weight, heaviest).selectExpr(f"* except ({weight}, copy_no)", identity)
 
 
 def with_row_ids(rows: DataFrame, key: str = KEY) -> DataFrame:
     """Give rows a repeatable identity, under which copies of a row are drawn independently."""
     if ROW_ID in rows.columns:
         return rows
-    return expand_with_row_ids(rows.groupBy(*rows.columns).agg(*named(_copies="count(1)")), "_copies", [key])
-
-
-def expand_with_row_ids(counted: DataFrame, weight: str, keys: Sequence[str]) -> DataFrame:
-    """Turn each counted row back into ``weight`` rows with an identity each."""
-    identity = f"xxhash64({', '.join(map(quoted, keys))}, _copy_no) as {ROW_ID}"
-    return repeat_rows(counted, weight, "_copy_no").selectExpr(f"* except ({weight}, _copy_no)", identity)
+    distinct = _collapse_copies(rows)
+    return expand_with_row_ids(distinct.rows, "_copies", distinct.figures["most_copies"], [key])
 
 
 def draw(purpose: str, seed: int) -> str:
@@ -52,7 +60,7 @@ def sample_exactly(rows: DataFrame, size: int, seed: int = SEED, key: str = KEY)
 
 
 def class_sizes(rows: DataFrame) -> list[int]:
-    return list(rows.agg(*named(**CLASS_SIZES)).first())
+    return list(rows.agg(*named(**class_counters())).first())
 
 
 def balancing_weights(sizes: Sequence[int]) -> list[float]:
@@ -82,9 +90,14 @@ class Strata:
     """Labelled rows, stored once with their class sizes and ready to be dealt out."""
 
     def __init__(self, rows: DataFrame, seed: int = SEED, key: str = KEY):
-        stored = measure(with_row_ids(rows, key), **CLASS_SIZES)
-        self.rows, self.seed, self.sizes = stored.rows, seed, [stored.figures[name] for name in CLASS_SIZES]
-        if sum(self.sizes) != stored.n_rows:
+        if ROW_ID in rows.columns:
+            stored = measure(rows, n="count(1)", **class_counters())
+            self.rows = stored.rows
+        else:
+            stored = _collapse_copies(rows, n=total("_copies"), **class_counters("_copies"))
+            self.rows = expand_with_row_ids(stored.rows, "_copies", stored.figures["most_copies"], [key])
+        self.seed, self.sizes = seed, [stored.figures[name] for name in class_counters()]
+        if sum(self.sizes) != stored.figures["n"]:
             raise ValueError(f"{LABEL} must be 0 or 1 in every row")
 
     def split(self, test_share: float = TEST_SHARE, purpose: str = "split") -> DataFrame:

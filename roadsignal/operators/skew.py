@@ -43,15 +43,15 @@ def join_back(rows: DataFrame, per_key: DataFrame | Measured, keys: Sequence[str
     )
 
 
-def repeat_rows(rows: DataFrame, times: str, copy_no: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
-    """Repeat each row ``times`` times (at least once), numbering its copies from 1 as ``copy_no``.
+def repeat_rows(stored: DataFrame, times: str, most_times: int, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
+    """Repeat each row ``times`` times, which lies from 1 to ``most_times``, with a ``copy_no`` from 1.
 
     The first ``chunk`` copies are made in place; further chunks are dealt out over the cluster.
     """
-    further = (
-        rows.where(f"{times} > {chunk}")
-        .selectExpr("*", f"explode(sequence({chunk + 1}L, {times}, {chunk})) as _first")
-        .repartition(_shuffle_tasks(rows), "_first", times)
-    )
-    numbers = f"explode(sequence(_first, least(_first + {chunk - 1}, {times}))) as {copy_no}"
-    return rows.selectExpr("*", "1L as _first").union(further).selectExpr("* except (_first)", numbers)
+    chunks = stored.selectExpr("*", "1L as _first")
+    if most_times > chunk:
+        further = stored.where(f"{times} > {chunk}")
+        further = further.selectExpr("*", f"explode(sequence({chunk + 1}L, {times}, {chunk})) as _first")
+        chunks = chunks.union(further.repartition(_shuffle_tasks(stored), "_first", times))
+    numbers = f"explode(sequence(_first, least(_first + {chunk - 1}, {times}))) as copy_no"
+    return chunks.selectExpr("* except (_first)", numbers)

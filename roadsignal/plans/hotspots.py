@@ -41,12 +41,16 @@ def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_positions(tile_positions(projected_reports(spark, data_dir)), HOTSPOT_DENSITY)
 
 
+def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clusters.outcome_positions(projected_reports(spark, data_dir))
+
+
 def locate_hotspots(
     prepared: DataFrame, gazetteer: DataFrame, output_dir: str, density: Density = HOTSPOT_DENSITY
 ) -> DataFrame:
     """Store every report's label, all cluster profiles and the summaries; return the ``top_hotspots``."""
     spark, reports = prepared.sparkSession, CITY.with_metres(prepared)
-    positions = measure(cluster_positions(tile_positions(reports), density))
+    positions = measure(clusters.outcome_positions(reports, density))
     labelled = join_back(reports, positions, POSITION)
 
     def describe() -> DataFrame:
@@ -62,8 +66,8 @@ def locate_hotspots(
     tables = {
         "profiles": describe,
         "labels": lambda: labelled.select(KEY, "cluster_id", "role"),
-        "coverage": lambda: clusters.coverage(labelled),
-        "cluster_vs_noise": lambda: clusters.rates_inside_and_outside(labelled),
+        "coverage": lambda: clusters.coverage(positions.rows),
+        "cluster_vs_noise": lambda: clusters.rates_inside_and_outside(positions.rows),
     }
     largest = top_k(store_all(spark, tables, output_dir)["profiles"], ["n desc", "cluster_id"], N_TOP_HOTSPOTS)
     return store(largest.selectExpr(*_TOP_COLUMNS), f"{output_dir}/top_hotspots")
@@ -115,7 +119,7 @@ def dbscan_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many hotspots there are and what share of incidents they hold."""
-    return clusters.coverage(_labelled(spark, data_dir))
+    return clusters.coverage(_outcomes(spark, data_dir))
 
 
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,9 +145,9 @@ def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_rate_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate hotspots against the outcome they never saw, by the spread of their confirmation rates."""
-    return clusters.rate_spread(_labelled(spark, data_dir), HOTSPOT_DENSITY.min_reports)
+    return clusters.rate_spread(_outcomes(spark, data_dir), HOTSPOT_DENSITY.min_reports)
 
 
 def cluster_vs_noise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the confirmation rate inside hotspots with that of scattered incidents."""
-    return clusters.rates_inside_and_outside(_labelled(spark, data_dir))
+    return clusters.rates_inside_and_outside(_outcomes(spark, data_dir))

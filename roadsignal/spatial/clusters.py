@@ -17,8 +17,8 @@ from roadsignal.operators.skew import join_back
 from roadsignal.runtime import materialize, measure, use_all_cores
 from roadsignal.schema import LABEL, SEED
 from roadsignal.spatial.blocks import coordinates
-from roadsignal.spatial.dbscan import NOISE
-from roadsignal.spatial.density import sample_positions
+from roadsignal.spatial.dbscan import HOTSPOT_DENSITY, NOISE, Density, cluster_positions, tile_positions
+from roadsignal.spatial.density import sample_positions, store_weighted
 from roadsignal.spatial.proximity import with_nearest_place
 
 IS_CLUSTERED = f"cluster_id > {NOISE}"
@@ -45,23 +45,37 @@ MAX_SILHOUETTE_SAMPLE = 500_000
 _TYPICAL = {"alcaldia_catalogo": "borough", "incidente_c4": "dominant_incident", "franja": "peak_band"}
 
 
-def coverage(labelled: DataFrame) -> DataFrame:
-    """How many clusters there are and what share of the located reports they hold."""
+def outcome_positions(reports: DataFrame, density: Density = HOTSPOT_DENSITY) -> DataFrame:
+    """Clustered positions with their ``n_real`` reports, and one row without a cluster for unlocated reports.
+
+    Counts and rates follow from these without joining any label back onto the reports.
+    """
+    located = cluster_positions(tile_positions(reports, n_real=f"sum({LABEL})"), density)
+    unlocated = reports.where("x_m is null").agg(*named(weight="count(1)", n_real=total(LABEL)))
+    return located.unionByName(unlocated, allowMissingColumns=True)
+
+
+def _sum_where(condition: str, amount: str = "weight") -> str:
+    return total(f"if({condition}, {amount}, 0)")
+
+
+def coverage(outcomes: DataFrame) -> DataFrame:
+    """From ``outcome_positions``: how many clusters there are and what share of the located reports they hold."""
     counts = named(
-        n_points="count(cluster_id)",
-        n_unlocated="count_if(cluster_id is null)",
+        n_points=_sum_where("cluster_id is not null"),
+        n_unlocated=_sum_where("cluster_id is null"),
         n_clusters="coalesce(max(cluster_id) + 1, 0)",
-        n_clustered=f"count_if({IS_CLUSTERED})",
-        n_noise=f"count_if({IS_NOISE})",
+        n_clustered=_sum_where(IS_CLUSTERED),
+        n_noise=_sum_where(IS_NOISE),
     )
     shares = named(pct_clustered=percent("n_clustered", "n_points", 1), pct_noise=percent("n_noise", "n_points", 1))
-    return labelled.agg(*counts).select("*", *shares)
+    return outcomes.agg(*counts).select("*", *shares)
 
 
 def role_counts(positions: DataFrame) -> DataFrame:
     """The number of clusters, the reports in each role and the size of the largest cluster."""
     roles = ("core", "border", "noise")
-    sizes = positions.groupBy("cluster_id").agg(*named(**{r: f"sum(if(role = '{r}', weight, 0))" for r in roles}))
+    sizes = positions.groupBy("cluster_id").agg(*named(**{role: _sum_where(f"role = '{role}'") for role in roles}))
     return sizes.selectExpr(
         f"count_if({IS_CLUSTERED}) as n_clusters",
         *[f"{total(role)} as n_{role}" for role in roles],
@@ -69,13 +83,13 @@ def role_counts(positions: DataFrame) -> DataFrame:
     )
 
 
-def rates_inside_and_outside(labelled: DataFrame) -> DataFrame:
-    """The confirmation rate of clustered reports beside that of noise."""
+def rates_inside_and_outside(outcomes: DataFrame) -> DataFrame:
+    """From ``outcome_positions``: the confirmation rate of clustered reports beside that of noise."""
     counts = {
-        area: {"n": f"count_if({inside})", "n_real": f"count_if({inside} and {LABEL} = 1)"}
+        area: {"n": _sum_where(inside), "n_real": _sum_where(inside, "n_real")}
         for area, inside in {"cluster": IS_CLUSTERED, "noise": IS_NOISE}.items()
     }
-    return aggregate_each(labelled, "area", counts).selectExpr("*", f"{percent('n_real', 'n', 1)} as pct_real")
+    return aggregate_each(outcomes, "area", counts).selectExpr("*", f"{percent('n_real', 'n', 1)} as pct_real")
 
 
 def profiles(labelled: DataFrame) -> DataFrame:
@@ -140,11 +154,11 @@ def with_names(described: DataFrame, gazetteer: DataFrame, projection: Projectio
     return matched.selectExpr(*described.columns, "place_id", "distance_m", f"{name} as hotspot_name")
 
 
-def rate_spread(labelled: DataFrame, min_size: int) -> DataFrame:
-    """How the confirmation rates of clusters with at least ``min_size`` reports spread around the overall one."""
+def rate_spread(outcomes: DataFrame, min_size: int) -> DataFrame:
+    """From ``outcome_positions``: how the rates of clusters of ``min_size`` or more spread around the overall one."""
     is_used = f"{IS_CLUSTERED} and n >= {min_size}"
     groups = measure(
-        labelled.groupBy("cluster_id").agg(*named(n="count(1)", n_real=f"sum({LABEL})")),
+        outcomes.groupBy("cluster_id").agg(*named(n="sum(weight)", n_real="sum(n_real)")),
         overall=percent("sum(n_real)", "sum(n)"),
         n_used=f"count_if({is_used})",
     )
@@ -166,8 +180,8 @@ def silhouette(positions: DataFrame, sample_size: int = SILHOUETTE_SAMPLE, seed:
     """
     if sample_size > MAX_SILHOUETTE_SAMPLE:
         raise ValueError(f"a silhouette sample holds at most {MAX_SILHOUETTE_SAMPLE} reports")
-    members = measure(positions.where(IS_CLUSTERED).select("cluster_id", *POSITION, "weight"), n=total("weight"))
-    sample = materialize(sample_positions(members.rows, sample_size, seed))
+    members = store_weighted(positions.where(IS_CLUSTERED).select("cluster_id", *POSITION, "weight"))
+    sample = materialize(sample_positions(members, sample_size, seed))
     shared = positions.sparkSession.sparkContext.broadcast(sample.toArrow().sort_by("cluster_id"))
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,4 +199,4 @@ def silhouette(positions: DataFrame, sample_size: int = SILHOUETTE_SAMPLE, seed:
 
     mean = "if(min(cluster_id) < max(cluster_id), sum(score * n) / sum(n), null)"
     scored = use_all_cores(sample).mapInArrow(scores, "cluster_id long, n long, score double")
-    return scored.agg(*named(n_clustered=f"{members.figures['n']}L", n_sampled=total("n"), silhouette=mean))
+    return scored.agg(*named(n_clustered=f"{members.figures['weight']}L", n_sampled=total("n"), silhouette=mean))

@@ -21,7 +21,7 @@ from roadsignal.runtime import materialize, measure
 from roadsignal.schema import KEY
 from roadsignal.spatial.components import connected_components
 from roadsignal.spatial.neighbors import count_within, distinct_positions, labels_within
-from roadsignal.spatial.tiles import RIM, TILE_CAPACITY, Tiling, in_tiles
+from roadsignal.spatial.tiles import RIM, TILE, TILE_CAPACITY, Tiling, in_tiles
 
 NOISE = -1
 
@@ -47,9 +47,12 @@ class Density:
 HOTSPOT_DENSITY = Density(radius_m=150, min_reports=200)
 
 
-def tile_positions(rows: DataFrame, key: str = KEY, capacity: int = TILE_CAPACITY) -> Tiling:
-    """The rows' distinct positions, each with its lowest key and a negative id; reusable for any density."""
-    positions = distinct_positions(rows, first_key=f"min({key})")
+def tile_positions(rows: DataFrame, key: str = KEY, capacity: int = TILE_CAPACITY, **aggregates: str) -> Tiling:
+    """The rows' distinct positions with their lowest key, a negative id and any further SQL aggregates.
+
+    One such tiling serves clusterings of any density.
+    """
+    positions = distinct_positions(rows, first_key=f"min({key})", **aggregates)
     return Tiling.of(materialize(positions.selectExpr("*", "-1 - monotonically_increasing_id() as point")), capacity)
 
 
@@ -135,8 +138,7 @@ def cluster_positions(tiling: Tiling, density: Density) -> DataFrame:
         .agg(*named(cluster_id="min(cluster_no) - 1"))
     )
     return points.join(measure(of_label).join_side(), "label", "left").selectExpr(
-        *POSITION,
-        "weight",
+        *tiling.points.drop(*TILE, "first_key", "point").columns,
         f"coalesce(cluster_id, {NOISE}) as cluster_id",
         "case when is_core then 'core' when cluster_id is null then 'noise' else 'border' end as role",
     )

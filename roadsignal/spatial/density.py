@@ -16,7 +16,7 @@ from roadsignal.operators.ordering import OrderedRows, top_k
 from roadsignal.operators.reshape import aggregate_each, count_by
 from roadsignal.operators.sampling import expand_with_row_ids, sample_exactly
 from roadsignal.operators.skew import repeat_rows
-from roadsignal.runtime import materialize, measure
+from roadsignal.runtime import Measured, materialize, measure
 from roadsignal.schema import SEED
 from roadsignal.spatial.neighbors import distinct_positions, k_distances
 from roadsignal.spatial.tiles import TILE_CAPACITY, Tiling
@@ -25,10 +25,15 @@ from roadsignal.spatial.tiles import TILE_CAPACITY, Tiling
 PROBES = 20_000
 
 
-def sample_positions(positions: DataFrame, size: int, seed: int = SEED) -> DataFrame:
-    """Draw ``size`` of the rows behind weighted positions; ``n`` tells how many fell on each position."""
-    drawn = sample_exactly(expand_with_row_ids(positions, "weight", POSITION), size, seed)
-    return count_by(drawn, *positions.drop("weight").columns)
+def store_weighted(positions: DataFrame) -> Measured:
+    """Materialize weighted positions with their total ``weight`` and that of the ``heaviest``."""
+    return measure(positions, weight=total("weight"), heaviest="coalesce(max(weight), 0)")
+
+
+def sample_positions(positions: Measured, size: int, seed: int = SEED) -> DataFrame:
+    """Draw ``size`` of the rows behind ``store_weighted`` positions; ``n`` tells how many fell on each."""
+    rows = expand_with_row_ids(positions.rows, "weight", positions.figures["heaviest"], POSITION)
+    return count_by(sample_exactly(rows, size, seed), *positions.rows.drop("weight").columns)
 
 
 def _tiled(rows: DataFrame, capacity: int) -> Tiling:
@@ -44,8 +49,9 @@ def _curve_steps(tiling: Tiling, k: int) -> DataFrame:
 
 def k_distance_curve(rows: DataFrame, k: int, capacity: int = TILE_CAPACITY) -> DataFrame:
     """Every located row's k-distance, numbered in ascending order; nothing for fewer than ``k`` rows."""
-    steps = materialize(_curve_steps(_tiled(rows, capacity), k))
-    return repeat_rows(steps, "n", "copy_no").selectExpr("upto - n + copy_no as position", "k_distance_m")
+    steps = measure(_curve_steps(_tiled(rows, capacity), k), longest="coalesce(max(n), 0)")
+    points = repeat_rows(steps.rows, "n", steps.figures["longest"])
+    return points.selectExpr("upto - n + copy_no as position", "k_distance_m")
 
 
 def dense_shares(rows: DataFrame, k: int, radii: Sequence[int], capacity: int = TILE_CAPACITY) -> DataFrame:
@@ -82,8 +88,8 @@ def estimate_curve(
     rows: DataFrame, k: int, percentiles: Sequence[int], probes: int = PROBES, seed: int = SEED
 ) -> DataFrame:
     """Percentiles of the curve from the exact k-distances of randomly drawn rows, at full density."""
-    points = materialize(distinct_positions(rows))
-    tiling = Tiling.of(points.join(measure(sample_positions(points, probes, seed)).join_side(), POSITION, "left"))
+    points = store_weighted(distinct_positions(rows))
+    tiling = Tiling.of(points.rows.join(measure(sample_positions(points, probes, seed)).join_side(), POSITION, "left"))
     probed = k_distances(tiling, k, asked="n is not null").where(str(tiling.weight >= k))
     return (
         OrderedRows.of(probed, ["k_distance_m", *POSITION], max_rows=probes)

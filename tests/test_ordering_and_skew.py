@@ -44,6 +44,6 @@ def test_a_hot_key_and_null_keys_are_spread_over_tasks(spark, as_if_large):
 
 def test_copies_of_a_heavy_row_are_made_by_many_tasks(spark):
     rows = table(spark, [("once", 1), ("full", 100), ("heavy", 5_001)], "name string, times long")
-    copies = repeat_rows(rows, "times", "no", chunk=100)
+    copies = repeat_rows(rows, "times", 5_001, chunk=100)
     assert_same_rows(copies, [(name, times, no + 1) for name, times in rows.collect() for no in range(times)])
     assert largest_partition(copies) < 2_000
