@@ -129,8 +129,8 @@ class IndexCategoriesModel(Stage, Model):
                 found = f"nullif(array_position(array({listed(texts)}), {quoted(name)}), 0) - 1"
             else:
                 found = f"_slot_{len(lookups)}"
-                lookup = small_table(rows.sparkSession, enumerate(texts), StructType().add(found, "long").add(name, "string"))
-                rows = rows.join(F.broadcast(lookup), name, "left")
+                schema = StructType().add(found, "long").add(name, "string")
+                rows = rows.join(F.broadcast(small_table(rows.sparkSession, enumerate(texts), schema)), name, "left")
                 lookups.append(found)
             slot = f"int(if({quoted(name)} is null, {len(texts) if None in values else 'null'}, {found}))"
             slots[quoted(name)] = F.expr(slot).alias(name, metadata={WIDTH: len(values)})

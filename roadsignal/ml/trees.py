@@ -153,7 +153,8 @@ class Splitter:
         """The nodes that these splits settle, and which of each node's two children stay open."""
         children, exists = 2 * ids[:, None] + [0, 1], (splits != LEAF)[:, None]
         other, real = sides[:, :, 0], sides[:, :, 1]
-        is_open = exists & (other > 0) & (real > 0) & (other + real >= 2 * self.min_leaf) & (children < 2**self.max_depth)
+        is_divisible = (other > 0) & (real > 0) & (other + real >= 2 * self.min_leaf)
+        is_open = exists & is_divisible & (children < 2**self.max_depth)
         done = exists & ~is_open
         settled = [self.nodes(ids, splits, sides[:, 0] + sides[:, 1]), self.nodes(children[done], LEAF, sides[done])]
         return np.concatenate(settled), is_open

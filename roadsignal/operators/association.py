@@ -173,11 +173,15 @@ def rank_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         no: {"x": f"{a}_{scope_of[b]} - {(n + 1) / 2}D", "y": f"{b}_{scope_of[a]} - {(n + 1) / 2}D"}
         for no, ((a, b), n) in enumerate(sizes.items())
     }
-    rho = named(rho="try_divide(sum(x * y), sqrt(sum(x * x) * sum(y * y)))")
+    correlations = (
+        stack(values, "pair", centred)
+        .where("x is not null and y is not null")
+        .groupBy("pair")
+        .agg(*named(rho="try_divide(sum(x * y), sqrt(sum(x * x) * sum(y * y)))"))
+    )
     entries = records(
         {"pair": str(no), "column_a": names[first], "column_b": names[second], "n": f"{n}L"}
         for no, ((a, b), n) in enumerate(sizes.items())
         for first, second in dict.fromkeys([(a, b), (b, a)])
     )
-    matrix = rows.sparkSession.sql(f"select inline({entries})")
-    return matrix.join(stack(values, "pair", centred).groupBy("pair").agg(*rho), "pair", "left").drop("pair")
+    return rows.sparkSession.sql(f"select inline({entries})").join(correlations, "pair", "left").drop("pair")

@@ -10,10 +10,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from roadsignal.functions.sql import group_total, half_even, is_finite, named, percent, quoted
+from roadsignal.functions.sql import group_total, half_even, is_finite, listed, named, percent, quoted
 from roadsignal.operators.categories import MIN_SUPPORT
 from roadsignal.operators.ordering import OrderedRows, rank_categories, top_k, window
 from roadsignal.operators.reshape import count_by, records, stack
+from roadsignal.operators.skew import join_back
 from roadsignal.schema import KEY, LABEL
 
 MODEL = "model_name"
@@ -40,9 +41,14 @@ def valid_scores(log: DataFrame) -> DataFrame:
     return log.where(f"{is_finite('p_real')} and prediction in (0, 1)")
 
 
-def outcomes(prepared: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """Each report once, with its label and the given columns, so that joining it multiplies nothing."""
-    return prepared.select(KEY, LABEL, *columns).distinct()
+def with_outcomes(log: DataFrame, prepared: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Each valid logged score of a prepared report, with that report's label and the given columns.
+
+    Both sides are reduced to one row per folio before they meet, so neither a report that is
+    repeated nor one that is scored very often multiplies rows or overloads a task.
+    """
+    scores, reports = valid_scores(log), prepared.select(KEY, LABEL, *columns).dropDuplicates([KEY])
+    return join_back(scores, count_by(scores, KEY).join(reports, KEY, "left"), [KEY], "n").where(f"{LABEL} is not null")
 
 
 def flag_errors(scored: DataFrame) -> DataFrame:
@@ -154,6 +160,35 @@ def sweep_thresholds(scored: DataFrame) -> DataFrame:
     )
 
 
+def cheapest_thresholds(scored: DataFrame, miss_costs: Sequence[int]) -> DataFrame:
+    """Each model's cheapest threshold if a missed incident costs as much as ``miss_cost`` needless dispatches.
+
+    The lowest threshold wins a tie, since it misses least.
+    """
+    costs = sweep_thresholds(scored).selectExpr("*", f"explode(array({listed(miss_costs)})) as miss_cost")
+    cost = "(fn * miss_cost + fp)"
+    cheapest = top_k(costs, [cost, "threshold_pct"], 1, by=[MODEL, "miss_cost"])
+    return cheapest.selectExpr(MODEL, "miss_cost", "threshold_pct", "fn", "fp", f"{cost} / {N_SCORED} as mean_cost")
+
+
+def abstention_bands(scored: DataFrame, margins_pct: Sequence[int]) -> DataFrame:
+    """The load and the gain of leaving scores within a margin of one half to a person.
+
+    A model calls a report real above 50 % plus the margin, and rejects it up to 50 % minus the margin.
+    """
+    upper, lower = "threshold_pct >= 50", "threshold_pct <= 50"
+    decided = {cell: f"sum(if({upper if called else lower}, {cell}, 0))" for cell, (_, called) in CELLS.items()}
+    figures = named(n_referred=f"n - {N_SCORED}", referred_share=f"1 - {N_SCORED} / n", accuracy=ACCURACY)
+    return (
+        sweep_thresholds(scored)
+        .selectExpr("*", "abs(threshold_pct - 50) as margin_pct", f"{N_SCORED} as n")
+        .where(f"margin_pct in ({listed(margins_pct)})")
+        .groupBy(MODEL, "margin_pct", "n")
+        .agg(*named(**decided))
+        .select(MODEL, "margin_pct", *figures, "fn", "fp")
+    )
+
+
 def error_rates(scored: DataFrame, column: str, min_support: int = MIN_SUPPORT) -> DataFrame:
     """Each model's error rate per well-supported value of ``column``, worst first."""
     groups = (

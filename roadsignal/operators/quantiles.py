@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from roadsignal.functions.sql import double, finite, listed, literal, quoted
+from roadsignal.functions.sql import double, finite, listed, literal, named, quoted
 from roadsignal.operators.ordering import OrderedRows
 from roadsignal.operators.reshape import aggregate_each, finite_value_counts
 
@@ -59,9 +59,8 @@ def exact_quantiles(
     sketches = sketch_quantiles(rows, columns, edges, accuracy).where("n > 0").collect()
     if not sketches:
         return {}
-    narrowed = rows.selectExpr(
-        *[f"{_snap(name, brackets) if n >= accuracy else quoted(name)} as {quoted(name)}" for name, n, brackets in sketches]
-    )
+    snapped = {name: _snap(name, brackets) if n >= accuracy else quoted(name) for name, n, brackets in sketches}
+    narrowed = rows.select(*named(**snapped))
     sizes = {name: n for name, n, _ in sketches}
     max_values = accuracy + 3 * margin * len(probabilities) * max(sizes.values())
     return quantiles_of_counts(finite_value_counts(narrowed, sizes), sizes, probabilities, max_values)

@@ -62,6 +62,16 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.sweep_thresholds(scored_reports(spark, data_dir))
 
 
+def dispatch_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose each model's decision threshold for several costs of a missed incident."""
+    return metrics.cheapest_thresholds(scored_reports(spark, data_dir), miss_costs=(1, 2, 5, 10))
+
+
+def abstention_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much more accurate each model gets as more doubtful reports go to human verification."""
+    return metrics.abstention_bands(scored_reports(spark, data_dir), margins_pct=range(0, 45, 5))
+
+
 def dispatch_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order each model's scored reports from most to least likely real, labelled for dispatchers."""
     scores = metrics.valid_scores(read_table(spark, data_dir, "model_scores"))

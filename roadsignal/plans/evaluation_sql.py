@@ -66,7 +66,8 @@ JOIN (
 
 ERROR_RATE_BY_CHANNEL = f"""
 WITH {SCORED}
-SELECT model_name, row_number() OVER (PARTITION BY model_name ORDER BY n_errors / n DESC, tipo_entrada)::INT AS position,
+SELECT model_name,
+    row_number() OVER (PARTITION BY model_name ORDER BY n_errors / n DESC, tipo_entrada)::INT AS position,
     tipo_entrada, n, n_errors, {percent("n_errors", "n", 1)} AS pct_error
 FROM (SELECT model_name, tipo_entrada, count(*) AS n, count(*) FILTER (is_real <> prediction) AS n_errors
     FROM scored WHERE tipo_entrada IS NOT NULL GROUP BY model_name, tipo_entrada HAVING n >= 100)
@@ -91,7 +92,26 @@ FROM calls GROUP BY model_name, threshold_pct
 """
 
 DISPATCH_PRIORITY = f"""
-SELECT score_id, folio, model_name, row_number() OVER (PARTITION BY model_name ORDER BY p_real DESC, score_id) AS priority,
+SELECT score_id, folio, model_name,
+    row_number() OVER (PARTITION BY model_name ORDER BY p_real DESC, score_id) AS priority,
     {rounded("p_real", 3)} AS p_rounded, CASE prediction WHEN 1 THEN 'REAL' ELSE 'falso/inform.' END AS predicted_class
 FROM model_scores WHERE isfinite(p_real) AND prediction IN (0, 1)
 """
+
+DISPATCH_THRESHOLD = f"""
+SELECT model_name, miss_cost, threshold_pct, fn, fp, (fn * miss_cost + fp) / (tp + fp + fn + tn) AS mean_cost
+FROM ({THRESHOLD_SWEEP}), (VALUES (1), (2), (5), (10)) c(miss_cost)
+QUALIFY row_number() OVER (PARTITION BY model_name, miss_cost ORDER BY mean_cost, threshold_pct) = 1
+"""
+
+ABSTENTION_BAND = f"""
+WITH {SCORED},
+calls AS (
+    SELECT model_name, is_real, m::INT AS margin_pct,
+        CASE WHEN p_real > (50 + m) / 100 THEN 1 WHEN p_real <= (50 - m) / 100 THEN 0 END AS called
+    FROM scored, range(0, 45, 5) t(m))
+SELECT model_name, margin_pct, count(*) - count(called) AS n_referred, n_referred / count(*) AS referred_share,
+    avg((called = is_real)::INT) AS accuracy,
+    count(*) FILTER (called < is_real) AS fn, count(*) FILTER (called > is_real) AS fp
+FROM calls GROUP BY model_name, margin_pct
+"""

@@ -39,7 +39,8 @@ def _borough_rates(prepared: DataFrame) -> DataFrame:
 
 def _band_rates(prepared: DataFrame) -> DataFrame:
     rates = categories.rate_by(prepared, "franja", volume_decimals=1)
-    return in_domain_order(rates, "franja", list(TIME_BANDS)).select("position", "franja", "n", "pct_volume", "pct_real")
+    ordered = in_domain_order(rates, "franja", list(TIME_BANDS))
+    return ordered.select("position", "franja", "n", "pct_volume", "pct_real")
 
 
 def _hours(prepared: DataFrame) -> DataFrame:
@@ -76,6 +77,7 @@ def explore(raw: DataFrame, prepared: DataFrame, output_dir: str) -> DataFrame:
     def figure(table: str, column: str, condition: str = "true") -> Column:
         return tables[table].where(condition).select(column).scalar()
 
+    closing_and_label = f"column_a = '{CLOSING_TIME}' and column_b = '{LABEL}'"
     headlines = (
         tables["class_balance"]
         .agg(*named(prepared_rows=total("n"), real_share=f"sum(share * {LABEL})"))
@@ -89,7 +91,7 @@ def explore(raw: DataFrame, prepared: DataFrame, output_dir: str) -> DataFrame:
             figure("closing_time_outliers", "n_outliers").alias("closing_outliers"),
             figure("rate_by_channel", CHANNEL, "position = 1").alias("top_channel"),
             figure("borough_channel_independence", "cramers_v").alias("cramers_v"),
-            figure("spearman_matrix", "rho", f"column_a = '{CLOSING_TIME}' and column_b = '{LABEL}'").alias("closing_rho"),
+            figure("spearman_matrix", "rho", closing_and_label).alias("closing_rho"),
         )
     )
     return store(headlines, f"{output_dir}/headlines")
@@ -168,7 +170,8 @@ def closing_time_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clip_closing_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cap extreme closing times a little above the outlier fence."""
-    return distributions.clip_tail(prepared_reports(spark, data_dir).select(KEY, CLOSING_TIME), CLOSING_TIME, "clipped_min")
+    times = prepared_reports(spark, data_dir).select(KEY, CLOSING_TIME)
+    return distributions.clip_tail(times, CLOSING_TIME, "clipped_min")
 
 
 def hour_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ from roadsignal.schema import INTAKE_FEATURES, REPORTS
 
 _COLUMN_FIGURES = """
 SELECT {no} AS position, '{name}' AS column_name, typeof(any_value({name})) AS type, count(*) AS n_rows,
-    count({name}) AS n_filled, count(DISTINCT {name}) AS n_distinct, min({name})::VARCHAR AS low, max({name})::VARCHAR AS high
+    count({name}) AS n_filled, count(DISTINCT {name}) AS n_distinct,
+    min({name})::VARCHAR AS low, max({name})::VARCHAR AS high
 FROM prepared"""
 
 DATA_DICTIONARY = f"""
@@ -129,12 +130,14 @@ SELECT bin_no, bin_low, bin_high,
 FROM bins
 """
 
+_VALUE_COUNTS = "SELECT '{name}' AS dimension, {name} AS category, count(*) AS n FROM prepared GROUP BY ALL"
+
 ORDERED_DISTRIBUTION = f"""
 WITH {PREPARED},
 listed AS (
     SELECT 'franja' AS dimension, i::INT AS position, {BANDS}[i] AS category FROM range(1, 5) t(i)
     UNION ALL SELECT 'dia_semana', i::INT, {WEEKDAYS}[i] FROM range(1, 8) t(i)),
-counts AS ({each("SELECT '{name}' AS dimension, {name} AS category, count(*) AS n FROM prepared GROUP BY ALL", ["franja", "dia_semana"])})
+counts AS ({each(_VALUE_COUNTS, ["franja", "dia_semana"])})
 SELECT * FROM listed LEFT JOIN counts USING (dimension, category)
 """
 
@@ -220,8 +223,10 @@ numbered AS MATERIALIZED (SELECT row_number() OVER () AS row_no, * FROM prepared
 long AS ({each(_NUMBERED_VALUES, [*NUMERIC_COLUMNS, "is_real"])}),
 ranks AS (
     SELECT a.name AS column_a, b.name AS column_b,
-        rank() OVER (PARTITION BY a.name, b.name ORDER BY a.v) + count(*) OVER (PARTITION BY a.name, b.name, a.v) / 2 AS x,
-        rank() OVER (PARTITION BY a.name, b.name ORDER BY b.v) + count(*) OVER (PARTITION BY a.name, b.name, b.v) / 2 AS y
+        rank() OVER (PARTITION BY a.name, b.name ORDER BY a.v)
+            + count(*) OVER (PARTITION BY a.name, b.name, a.v) / 2 AS x,
+        rank() OVER (PARTITION BY a.name, b.name ORDER BY b.v)
+            + count(*) OVER (PARTITION BY a.name, b.name, b.v) / 2 AS y
     FROM long a JOIN long b USING (row_no))
 SELECT column_a, column_b, count(*) AS n, CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS rho
 FROM ranks GROUP BY column_a, column_b
@@ -233,7 +238,10 @@ FROM ({_chi_square("{name}", "is_real")}),
     (SELECT min(share) AS min_real_share, max(share) AS max_real_share
     FROM (SELECT avg(is_real) AS share FROM prepared GROUP BY {{name}} HAVING count({{name}}) >= 100))"""
 
-FEATURE_TARGET_ASSOCIATION = f"WITH {PREPARED} {each(_ASSOCIATION, [*INTAKE_FEATURES.categorical, 'clas_con_f_alarma'])}"
+FEATURE_TARGET_ASSOCIATION = f"""
+WITH {PREPARED}
+{each(_ASSOCIATION, [*INTAKE_FEATURES.categorical, "clas_con_f_alarma"])}
+"""
 
 EXPLORATION_HEADLINES = f"""
 WITH {PREPARED}

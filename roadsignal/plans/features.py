@@ -29,7 +29,8 @@ def modelling_table(prepared: DataFrame, features: FeatureSpec = INTAKE_FEATURES
 
 
 def _new_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _typed(read_table(spark, data_dir, "incoming_reports"), INTAKE_FEATURES).select(KEY, *INTAKE_FEATURES.columns)
+    incoming = read_table(spark, data_dir, "incoming_reports")
+    return _typed(incoming, INTAKE_FEATURES).select(KEY, *INTAKE_FEATURES.columns)
 
 
 def _learn(spark: SparkSession, data_dir: str, stages: Sequence[Estimator]) -> PipelineModel:

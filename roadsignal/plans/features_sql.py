@@ -35,7 +35,8 @@ classes AS (
     SELECT is_real, count(*) AS m, sum(count(*)) OVER () AS n, (n + 4) // 5 AS places FROM prepared GROUP BY is_real),
 quotas AS (
     SELECT is_real, m, places * m // n
-        + (row_number() OVER (ORDER BY places * m % n DESC, is_real) <= places - sum(places * m // n) OVER ())::INT AS test
+        + (row_number() OVER (ORDER BY places * m % n DESC, is_real)
+            <= places - sum(places * m // n) OVER ())::INT AS test
     FROM classes)"""
 
 SPLIT_BALANCE = f"""

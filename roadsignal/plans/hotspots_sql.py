@@ -96,7 +96,8 @@ FROM named JOIN shapes USING (cluster_id, n) QUALIFY position <= 12
 """
 
 MAP_POINTS = f"""{labelled()}, {_NAMES}
-SELECT folio, latitud, longitud, cluster_id, cluster_id = -1 AS is_noise, hotspot_name, dominant_incident, borough, pct_real
+SELECT folio, latitud, longitud, cluster_id, cluster_id = -1 AS is_noise,
+    hotspot_name, dominant_incident, borough, pct_real
 FROM labelled LEFT JOIN named USING (cluster_id) WHERE x_m IS NOT NULL
 """
 
@@ -104,7 +105,8 @@ CLUSTER_RATE_SPREAD = f"""{labelled()},
 rates AS (SELECT sum(is_real) / count(*) * 100 AS pct FROM members GROUP BY cluster_id HAVING count(*) >= 200),
 overall AS (SELECT sum(is_real) / count(*) * 100 FROM labelled)
 SELECT count(*) AS n_clusters, (FROM overall) AS global_pct, min(pct) AS min_pct, median(pct) AS median_pct,
-    max(pct) AS max_pct, count(*) FILTER (pct > (FROM overall)) AS n_above, count(*) FILTER (pct < (FROM overall)) AS n_below
+    max(pct) AS max_pct, count(*) FILTER (pct > (FROM overall)) AS n_above,
+    count(*) FILTER (pct < (FROM overall)) AS n_below
 FROM rates
 """
 

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadsignal.functions.geo import CITY
 from roadsignal.operators.cleaning import prepare
-from roadsignal.operators.metrics import outcomes, valid_scores
-from roadsignal.schema import KEY
+from roadsignal.operators.metrics import with_outcomes
 from roadsignal.sources.tables import read_table
 
 
@@ -28,5 +27,4 @@ def projected_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scored_reports(spark: SparkSession, data_dir: str, columns: Sequence[str] = ()) -> DataFrame:
     """Each valid logged score of a prepared report, with that report's label and given columns."""
-    scores = valid_scores(read_table(spark, data_dir, "model_scores"))
-    return scores.join(outcomes(prepared_reports(spark, data_dir), columns), KEY)
+    return with_outcomes(read_table(spark, data_dir, "model_scores"), prepared_reports(spark, data_dir), columns)

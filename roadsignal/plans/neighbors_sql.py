@@ -35,7 +35,8 @@ k_distances AS (SELECT k_distance_m FROM projected JOIN per_position USING (x_m,
 
 K_DISTANCE_CURVE = f"""
 WITH {_K_DISTANCES}
-SELECT row_number() OVER (ORDER BY k_distance_m) AS position, k_distance_m FROM k_distances WHERE k_distance_m IS NOT NULL
+SELECT row_number() OVER (ORDER BY k_distance_m) AS position, k_distance_m
+FROM k_distances WHERE k_distance_m IS NOT NULL
 """
 
 DENSE_SHARE = f"""

@@ -10,7 +10,8 @@ FROM prepared WHERE mes IS NOT NULL AND tipo_entrada IS NOT NULL GROUP BY anio,
 """
 
 DAILY_VOLUME = """
-SELECT fecha_creacion::DATE AS report_day, tipo_entrada, count(DISTINCT folio) AS n, max(received_at) AS last_received_at
+SELECT fecha_creacion::DATE AS report_day, tipo_entrada, count(DISTINCT folio) AS n,
+    max(received_at) AS last_received_at
 FROM incoming_reports WHERE fecha_creacion IS NOT NULL AND tipo_entrada IS NOT NULL GROUP BY ALL
 """
 

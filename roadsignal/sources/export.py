@@ -71,7 +71,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Every line but the headers, with its typed fields and the ``reason`` it is faulty, if any."""
     fields = f"""case
         when not contains(line_text, '"') then split(line_text, ',')
-        when line_text rlike {literal(_LINE)} then regexp_extract_all(line_text || ',', {literal(f"({_FIELD}),")}) end"""
+        when line_text rlike {literal(_LINE)} then regexp_extract_all(line_text || ',', {literal(f"({_FIELD}),")})
+        end"""
     texts = {name: _unquoted(f"get(fields, {no})") for no, name in enumerate(EXPORT_FIELDS.names)}
     reason = f"""case
         when fields is null or size(fields) != {len(EXPORT_FIELDS)} then 'fields'

@@ -1,15 +1,32 @@
-"""Read-only questions to whichever file system a path belongs to."""
+"""Folder operations on whichever file system a path belongs to. Nothing is ever deleted."""
 
 from __future__ import annotations
 
+import uuid
+from datetime import UTC, datetime
+
 from pyspark.sql import SparkSession
 
+# Spark's readers skip folders whose name starts with an underscore.
+REPLACED_FOLDER = "_replaced"
+
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def make_way(spark: SparkSession, path: str) -> None:
+    """Free a path for new output. Whatever was there is kept in the ``_replaced`` folder beside it."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return
+    name = f"{location.getName()}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    _, kept = _resolve(spark, f"{location.getParent().toString() or '.'}/{REPLACED_FOLDER}/{name}")
+    if not (file_system.mkdirs(kept.getParent()) and file_system.rename(location, kept)):
+        raise OSError(f"could not set the earlier {path} aside")
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to this folder ran to its end."""
     file_system, marker = _resolve(spark, f"{folder}/_SUCCESS")

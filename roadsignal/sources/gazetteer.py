@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadsignal.functions.sql import total
 from roadsignal.schema import GAZETTEER
+from roadsignal.sources.files import make_way
 
 BYTES_PER_FILE = 16 * 2**20
 
@@ -22,7 +23,8 @@ def write_places(places: DataFrame, folder: str, bytes_per_file: int = BYTES_PER
         .agg(F.array_join(F.collect_list("record"), ",\n  ").alias("records"))
         .select(F.concat(F.lit("[\n  "), "records", F.lit("\n]")))
     )
-    arrays.write.mode("overwrite").option("maxRecordsPerFile", 1).text(folder)
+    make_way(places.sparkSession, folder)
+    arrays.write.option("maxRecordsPerFile", 1).text(folder)
 
 
 def read_places(spark: SparkSession, path: str) -> DataFrame:

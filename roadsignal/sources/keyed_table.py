@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadsignal.sources.files import child_names, is_complete
+from roadsignal.sources.tables import small_table, write_table
 
 DELETED = "_deleted"
 _VERSION = "_version"
@@ -44,7 +45,7 @@ class KeyedTable:
         if folders and folders[-1].endswith("snapshot"):
             snapshot = self.spark.read.schema(self.schema).parquet(folders.pop())
         else:
-            snapshot = self.spark.createDataFrame([], self.schema).where(F.lit(False))
+            snapshot = small_table(self.spark, [], self.schema)
         if not folders:
             return snapshot
         logged = StructType(list(self.schema)).add(DELETED, "boolean").add(_VERSION, "long")
@@ -81,7 +82,7 @@ class KeyedTable:
         return 0 if version is None else version + 1
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/{version:012d}-{kind}")
+        write_table(rows, f"{self.path}/{version:012d}-{kind}")
 
     def _live_folders(self) -> list[str]:
         """Finished folders, newest first, back to and including the newest snapshot."""

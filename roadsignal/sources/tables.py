@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from roadsignal.functions.sql import quoted
 from roadsignal.runtime import concurrently
 from roadsignal.schema import INCOMING, TABLES
+from roadsignal.sources.files import make_way
 
 
 class SchemaError(ValueError):
@@ -43,11 +44,16 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path).selectExpr(*map(quoted, schema.names))
 
 
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a table in place of its earlier version, marking the folder once it is complete."""
+    make_way(rows.sparkSession, path)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(path, partitionBy=list(partition_by) or None)
+
+
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a result table in place of its earlier version and return the rows as stored."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-        path, partitionBy=list(partition_by)
-    )
+    """Like ``write_table``, returning the rows as stored."""
+    write_table(rows, path, partition_by)
     return read_stored(rows.sparkSession, path, rows.schema)
 
 

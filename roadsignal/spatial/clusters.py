@@ -119,10 +119,11 @@ def shapes(positions: DataFrame) -> DataFrame:
 
     # The eigenvalues of a 2 x 2 covariance matrix are its mean variance plus and minus an offset.
     mean, offset = "(xx + yy) / 2", "hypot((xx - yy) / 2, xy)"
+    major, minor = f"({mean} + {offset})", f"({mean} - {offset})"
     axes = per_cluster(centred, xx="x * x", xy="x * y", yy="y * y").selectExpr(
         "cluster_id",
         "n_positions",
-        f"if({mean} - {offset} >= {FLAT_VARIANCE}, sqrt(({mean} + {offset}) / ({mean} - {offset})), null) as elongation",
+        f"if({minor} >= {FLAT_VARIANCE}, sqrt({major} / {minor}), null) as elongation",
         f"if({offset} > 1e-12 * {mean}, atan2(2 * xy, xx - yy) / 2, 0) as angle",
     )
     along = "x * cos(angle) + y * sin(angle)"
@@ -165,7 +166,8 @@ def rate_spread(outcomes: DataFrame, min_size: int) -> DataFrame:
     rates = groups.rows.where(is_used).selectExpr(f"{percent('n_real', 'n')} as pct")
     overall, n_used, median = double(groups.figures["overall"]), groups.figures["n_used"], None
     if n_used:
-        median = quantiles_of_counts(finite_value_counts(rates, ["pct"]), {"pct": n_used}, [0.5], n_used)["pct"][0].value
+        counts = finite_value_counts(rates, ["pct"])
+        median = quantiles_of_counts(counts, {"pct": n_used}, [0.5], n_used)["pct"][0].value
     return rates.agg(
         *named(n_clusters="count(1)", global_pct=overall, min_pct="min(pct)", median_pct=double(median)),
         *named(max_pct="max(pct)", n_above=f"count_if(pct > {overall})", n_below=f"count_if(pct < {overall})"),

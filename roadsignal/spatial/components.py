@@ -12,7 +12,7 @@ from roadsignal.functions.sql import named
 from roadsignal.runtime import Measured, measure
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _local_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace one task's edges by an edge from each node to the lowest node they connect it with."""
     edges = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
     if not edges:
@@ -31,13 +31,13 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def connected_components(edges: DataFrame) -> Measured:
     """For integer edges (``a``, ``b``), each ``node`` with the lowest node of its ``component``.
 
-    Every task contracts the edges it holds. Where tasks disagree about a node, their answers are
+    Every task solves the edges it holds. Where tasks disagree about a node, their answers are
     linked into a smaller graph, which is solved the same way. A task sees whole neighbourhoods, so
     reach about doubles at each level and even a very long chain needs only a few.
     """
     # Rebalancing merges small partitions and splits that of a node with very many edges.
     both_ways = edges.selectExpr("stack(2, a, b, b, a) as (a, b)").hint("rebalance", "a")
-    stars = measure(both_ways.mapInArrow(_contract, "node long, component long"))
+    stars = measure(both_ways.mapInArrow(_local_components, "node long, component long"))
     if stars.rows.rdd.getNumPartitions() <= 1:
         return stars
 

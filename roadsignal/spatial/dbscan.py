@@ -27,6 +27,7 @@ NOISE = -1
 
 # Cells are numbered row by row on a square grid this wide, which spans far more than the globe.
 _GRID_WIDTH = 2**31
+_GRID_CELLS = _GRID_WIDTH**2
 # Half of the cells that can hold a neighbour; the other half sees this cell the same way.
 _CELLS_AHEAD = [dx * _GRID_WIDTH + dy for dx in range(3) for dy in range(-2, 3) if (dx, dy) > (0, 0)]
 
@@ -61,12 +62,15 @@ def _with_cells(points: DataFrame, radius: float) -> DataFrame:
     x, y = (cell_index(axis, double(radius / math.sqrt(2) / RIM)) for axis in POSITION)
     half = _GRID_WIDTH // 2
     number = f"(bigint({x}) + {half}) * {_GRID_WIDTH} + bigint({y}) + {half}"
-    return points.selectExpr("*", f"if(greatest(abs({x}), abs({y})) < {half - 2}, {number}, {2**62} - point) as cell")
+    on_grid = f"greatest(abs({x}), abs({y})) < {half - 2}"
+    return points.selectExpr("*", f"if({on_grid}, {number}, {_GRID_CELLS} - point) as cell")
 
 
 def _mark_cores(tiling: Tiling, density: Density) -> DataFrame:
     """Add ``is_core`` and a ``label``, which is a core's cell and any other point's own id."""
-    points = _with_cells(tiling.points, density.radius_m).drop("tile_x", "tile_y").withColumnRenamed("tile_level", "level")
+    # A search assigns tiles of its own, so each point only remembers the level of its home tile.
+    points = tiling.points.drop("tile_x", "tile_y").withColumnRenamed("tile_level", "level")
+    points = _with_cells(points, density.radius_m)
 
     def by_search(queries: DataFrame) -> DataFrame:
         counted = count_within(tiling, queries, density.radius_m)
@@ -78,7 +82,8 @@ def _mark_cores(tiling: Tiling, density: Density) -> DataFrame:
         marked = by_cell.where("is_core").unionByName(by_search(by_cell.where("not is_core").drop("is_core")))
     else:
         marked = by_search(points)
-    return materialize(in_tiles(marked, "level").selectExpr("* except (level, cell, point)", "if(is_core, cell, point) as label"))
+    labelled = marked.selectExpr("* except (cell, point)", "if(is_core, cell, point) as label")
+    return materialize(in_tiles(labelled, "level").drop("level"))
 
 
 def _adjacent_cells(cores: DataFrame, radius: float) -> DataFrame:
@@ -109,8 +114,9 @@ def _cells_in_reach(tiling: Tiling, points: DataFrame, radius: float) -> DataFra
     adjacent = materialize(_adjacent_cells(cores, radius))
     doubtful = adjacent.where("not is_linked").selectExpr("label as doubtful", *BOUNDING_BOX)
     may_link = F.expr(f"label = doubtful and {DISTANCE_TO_BOX} <= {double(radius * RIM)}")
-    queries = cores.join(measure(doubtful).join_side(), may_link, "left_semi")
-    searched = labels_within(tiling, queries.union(points.where(f"not is_core or label > {2**62}")), cores, radius, load)
+    linking = cores.join(measure(doubtful).join_side(), may_link, "left_semi")
+    queries = linking.union(points.where(f"not is_core or label > {_GRID_CELLS}"))
+    searched = labels_within(tiling, queries, cores, radius, load)
     certain = adjacent.where("is_linked").select("label", "other_label")
     return searched.union(certain).union(cores.select("label").distinct().select("label", "label"))
 

@@ -70,7 +70,8 @@ def elbow(rows: DataFrame, k: int, capacity: int = TILE_CAPACITY) -> DataFrame:
     There is no row if no k-distance is positive.
     """
     tiling = _tiled(rows, capacity)
-    curve = measure(_curve_steps(tiling, k).where("k_distance_m > 0"), first="min(upto - n)", lowest="min(k_distance_m)")
+    positive = _curve_steps(tiling, k).where("k_distance_m > 0")
+    curve = measure(positive, first="min(upto - n)", lowest="min(k_distance_m)")
     first, lowest = curve.figures["first"] or 0, curve.figures["lowest"]
     last = first + 0.75 * (tiling.weight - first)
     highest = curve.rows.where(f"upto >= {last}").selectExpr("min(k_distance_m)").first()[0]

@@ -83,12 +83,14 @@ def labels_within(tiling: Tiling, queries: DataFrame, points: DataFrame, radius:
 
 
 def nearest_within(
-    tiling: Tiling, queries: DataFrame, key: str, k: int, max_load: int, max_radius: float = math.inf
+    tiling: Tiling, queries: DataFrame, fetch: Sequence[str], k: int, max_load: int, max_radius: float = math.inf
 ) -> DataFrame:
-    """Each distinct query's ``k`` nearest points within its own ``radius``, the lowest ``key`` on ties.
+    """Left-join each distinct query to its ``k`` nearest points within its own ``radius``.
 
-    Gives the query's columns with the point's ``key`` and ``distance_m``. Weights are ignored.
+    Gives the query's columns, the points' ``fetch`` columns, of which the first breaks ties, and
+    ``distance_m``. Weights are ignored.
     """
+    key = fetch[0]
 
     def answer(asked: pa.Table, points: pa.Table) -> pa.Table:
         points, radii = points.sort_by(key), asked["radius"].to_numpy()
@@ -102,13 +104,15 @@ def nearest_within(
                 nearest[q, rank], distances[q, rank] = p[best], block[rows, best]
                 block[rows, best] = np.inf
         kept = distances <= radii[:, None]
-        matches = {key: points[key].take(nearest[kept]), "distance_m": distances[kept]}
-        return _extended(asked.drop_columns("radius").take(kept.nonzero()[0]), **matches)
+        matches = {name: points[name].take(nearest[kept]) for name in fetch}
+        return _extended(asked.drop_columns("radius").take(kept.nonzero()[0]), **matches, distance_m=distances[kept])
 
-    points, own = tiling.points.selectExpr(*TILE, *POSITION, quoted(key)), queries.drop("radius").schema
-    schema = StructType([*own, points.schema[key]]).add("distance_m", "double")
+    points, unmatched = tiling.points.select(*TILE, *POSITION, *fetch), queries.drop("radius")
+    schema = StructType([*unmatched.schema, *[points.schema[name] for name in fetch]]).add("distance_m", "double")
     partial = tiling.search(queries, points, answer, schema, max_radius, max_load)
-    return top_k(partial, ["distance_m", quoted(key)], k, "_rank", own.names).drop("_rank")
+    options = partial.unionByName(unmatched, allowMissingColumns=True)
+    ranked = top_k(options, ["distance_m nulls last", quoted(key)], k, "_rank", unmatched.columns)
+    return ranked.where("distance_m is not null or _rank = 1").drop("_rank")
 
 
 def _smallest_distances(asked: pa.Table, radii: np.ndarray, points: pa.Table, k: int) -> np.ndarray:
@@ -124,19 +128,17 @@ def _smallest_distances(asked: pa.Table, radii: np.ndarray, points: pa.Table, k:
 def _reach_of_light_tiles(tiling: Tiling, k: int) -> DataFrame:
     """For each tile of weight under ``k``, the diagonal of a group of tiles around it that has enough."""
     # Cells are centred on the grid's nodes, so that no border runs through consecutive levels.
-    placed = tiling.tiles.rows.selectExpr("*", f"explode(sequence(tile_level, {tiling.top_level})) as level").selectExpr(
-        "*", *[f"rint({axis}_min / pow(2, level)) as {axis}" for axis in "xy"]
-    )
-    groups = (
-        placed.groupBy("level", "x", "y")
-        .agg(*named(group_weight="sum(tile_weight)", diagonal="hypot(max(x_max) - min(x_min), max(y_max) - min(y_min))"))
-        .where(f"group_weight >= {k}")
-    )
+    levels = tiling.tiles.rows.selectExpr("*", f"explode(sequence(tile_level, {tiling.top_level})) as level")
+    placed = levels.selectExpr("*", *[f"rint({axis}_min / pow(2, level)) as {axis}" for axis in "xy"])
+    figures = named(group_weight="sum(tile_weight)", diagonal="hypot(max(x_max) - min(x_min), max(y_max) - min(y_min))")
+    groups = placed.groupBy("level", "x", "y").agg(*figures).where(f"group_weight >= {k}")
     light = placed.where(f"tile_weight < {k}").join(groups, ["level", "x", "y"])
     return light.groupBy(*TILE).agg(*named(reach=f"min(diagonal) * {double(RIM)}"))
 
 
-def search_radii(tiling: Tiling, k: int, asked: str = "true", limit: float = math.inf) -> tuple[DataFrame, DataFrame, int]:
+def search_radii(
+    tiling: Tiling, k: int, asked: str = "true", limit: float = math.inf
+) -> tuple[DataFrame, DataFrame, int]:
     """For the points meeting the condition ``asked``, a ``radius`` that holds a weight of ``k`` or is ``limit``.
 
     Returns the points whose radius is the smallest such, as their own tile alone could tell, then
@@ -186,7 +188,8 @@ def k_distances(tiling: Tiling, k: int, asked: str = "true", limit: float = math
 
     final, bounded, n_bounded = search_radii(tiling, k, asked, limit)
     own = final.drop("radius").schema
-    schema, load = StructType(list(own)).add("distances", ArrayType(DoubleType())), min(n_bounded, tiling.own_load(limit))
+    schema = StructType(list(own)).add("distances", ArrayType(DoubleType()))
+    load = min(n_bounded, tiling.own_load(limit))
     merged = (
         tiling.search(bounded, _weighted_points(tiling), answer, schema, limit, load)
         .groupBy(own.names)

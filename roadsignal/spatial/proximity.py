@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from roadsignal.functions.geo import POSITION
-from roadsignal.functions.sql import named
+from roadsignal.functions.sql import named, quoted
 from roadsignal.operators.ordering import top_k
 from roadsignal.operators.skew import join_back
 from roadsignal.runtime import materialize, measure
@@ -37,12 +37,11 @@ def with_nearest_place(
 
     Adds the place's own columns and ``distance_m``.
     """
-    sites = Tiling.of(materialize(distinct_positions(places, **{key: f"min({key})"})), capacity)
-    points = measure(distinct_positions(rows))
-    queries = with_radius(points.rows.drop("weight"), max_distance)
-    nearest = nearest_within(sites, queries, key, 1, points.n_rows, max_distance).join(places.drop(*POSITION), key)
-    # Positions without a place are kept, so that a crowded one is still known to be crowded.
-    return join_back(rows, points.rows.join(nearest, POSITION, "left"), POSITION)
+    fetch = [key, *places.drop(key, *POSITION).columns]
+    sites = distinct_positions(places, **{name: f"min_by({quoted(name)}, {key})" for name in fetch})
+    points = measure(with_radius(distinct_positions(rows), max_distance))
+    tiling = Tiling.of(materialize(sites), capacity)
+    return join_back(rows, nearest_within(tiling, points.rows, fetch, 1, points.n_rows, max_distance), POSITION)
 
 
 def nearest_rows(rows: DataFrame, key: str, k: int, capacity: int = TILE_CAPACITY) -> DataFrame:
@@ -53,7 +52,8 @@ def nearest_rows(rows: DataFrame, key: str, k: int, capacity: int = TILE_CAPACIT
     tiling = Tiling.of(materialize(candidates), capacity)
 
     final, bounded, _ = search_radii(tiling, k, asked="place = 1")
-    found = nearest_within(tiling, final.unionByName(bounded).select(*POSITION, "radius"), key, k, tiling.n_points)
+    queries = materialize(final.unionByName(bounded).select(*POSITION, "radius"))
+    found = nearest_within(tiling, queries, [key], k, tiling.n_points)
     lists = found.groupBy(*POSITION).agg(*named(nearest=f"sort_array(collect_list(struct(distance_m, {key})))"))
     others = f"slice(filter(nearest, other -> other.{key} != {key}), 1, {k - 1})"
     return (

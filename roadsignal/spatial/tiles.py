@@ -43,6 +43,24 @@ def _cells_touched(first: str, last: str, side: str) -> str:
     return f"explode(array_distinct(array({cell_index(first, side)}, {cell_index(last, side)})))"
 
 
+def _route_on_plain_grid(queries: DataFrame) -> DataFrame:
+    """Where all tiles have one size and discs are small, arithmetic alone tells the tiles in reach."""
+    routed = queries.selectExpr("*", f"{LARGEST_LEVEL} as tile_level")
+    for axis in "xy":
+        cells = _cells_touched(f"{axis}_m - {REACH}", f"{axis}_m + {REACH}", f"pow(2, {LARGEST_LEVEL})")
+        routed = routed.selectExpr("*", f"{cells} as tile_{axis}")
+    return routed
+
+
+def _salt(routed: DataFrame, points: DataFrame, queries_per_task: int) -> tuple[DataFrame, DataFrame]:
+    """Deal each tile's queries over as many salts as they need, and copy its points to each salt."""
+    salts = measure(routed.groupBy(*TILE).agg(*named(_salts=f"ceil(count(1) / {queries_per_task})"))).join_side()
+    return (
+        routed.join(salts, TILE).selectExpr("* except (_salts)", "pmod(xxhash64(x_m, y_m), _salts) as _salt"),
+        points.join(salts, TILE).selectExpr("* except (_salts)", "explode(sequence(0L, _salts - 1)) as _salt"),
+    )
+
+
 @dataclass(frozen=True)
 class Tiling:
     """Points with their tile, and one row per tile with its ``tile_weight`` and bounding box."""
@@ -117,7 +135,8 @@ class Tiling:
 
         own = f"int(ceil(least(greatest(log2(2.01 * {REACH}), {finest}), {self.top_level})))"
         met = ", ".join(f"greatest(_own, {level})" for level in self.levels)
-        probes = queries.selectExpr("*", f"{own} as _own").selectExpr("*", f"explode(array_distinct(array({met}))) as _level")
+        probes = queries.selectExpr("*", f"{own} as _own")
+        probes = probes.selectExpr("*", f"explode(array_distinct(array({met}))) as _level")
         for axis in "xy":
             cells = _cells_touched(f"greatest({axis}_m - {REACH}, -{span})", f"least({axis}_m + {REACH}, {span})", side)
             probes = probes.selectExpr("*", f"{cells} as _{axis}")
@@ -141,21 +160,14 @@ class Tiling:
         ``max_radius`` and ``max_load`` are known bounds on a query's radius and on the queries per
         tile. If a tile may be overloaded, loads are counted and such tiles are salted.
         """
-        must_count = max_load > QUERY_TILES * self.capacity
         if self._is_plain_grid(max_radius):
-            routed = queries.selectExpr("*", f"{LARGEST_LEVEL} as tile_level")
-            for axis in "xy":
-                cells = _cells_touched(f"{axis}_m - {REACH}", f"{axis}_m + {REACH}", f"pow(2, {LARGEST_LEVEL})")
-                routed = routed.selectExpr("*", f"{cells} as tile_{axis}")
+            routed = _route_on_plain_grid(queries)
         else:
             routed = self.route(queries).selectExpr(*queries.columns, *TILE)
-
         keys = TILE
-        if must_count:
-            routed, keys = materialize(routed), [*TILE, "_salt"]
-            load = measure(routed.groupBy(*TILE).agg(*named(_salts=f"ceil(count(1) / {2 * self.capacity})"))).join_side()
-            routed = routed.join(load, TILE).selectExpr("* except (_salts)", "pmod(xxhash64(x_m, y_m), _salts) as _salt")
-            points = points.join(load, TILE).selectExpr("* except (_salts)", "explode(sequence(0L, _salts - 1)) as _salt")
+        if max_load > QUERY_TILES * self.capacity:
+            routed, points = _salt(materialize(routed), points, 2 * self.capacity)
+            keys = [*TILE, "_salt"]
 
         def answer_tile(asked: pa.Table, found: pa.Table) -> pa.Table:
             return answer(asked.drop_columns(keys), found) if asked.num_rows and found.num_rows else pa.table({})

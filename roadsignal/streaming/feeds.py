@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import re
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from roadsignal.schema import TABLES
+from roadsignal.schema import KEY, TABLES
 from roadsignal.sources.files import child_names
-from roadsignal.sources.tables import read_stored, small_table
+from roadsignal.sources.tables import read_stored, small_table, write_table
 
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
@@ -36,6 +38,18 @@ def read_feed(spark: SparkSession, data_dir: str, name: str, max_bytes: int = MA
     return spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", max_bytes).parquet(pattern)
 
 
+def first_deliveries(reports: DataFrame) -> DataFrame:
+    """Each folio of a stream once, however late it comes again."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[KEY]), batch[KEY]))
+
+    # A stream's dropDuplicates combines nothing before its shuffle, so a flood of one folio would
+    # reach a single task unless it is thinned out where it is read.
+    return reports.mapInArrow(thin_out, reports.schema).dropDuplicates([KEY])
+
+
 def has_started(spark: SparkSession, folder: str) -> bool:
     """Whether a job was ever started on this folder, after which what it relies on must not change."""
     return "checkpoint" in child_names(spark, folder)
@@ -50,7 +64,7 @@ class BatchTable:
     schema: StructType
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        write_table(rows.select(*self.schema.names), f"{self.path}/batch_id={batch_id}")
 
     def read(self) -> DataFrame:
         if not child_names(self.spark, self.path):

@@ -71,6 +71,8 @@ STATED_IN_SQL = {
     evaluation.error_rate_by_channel: evaluation_sql.ERROR_RATE_BY_CHANNEL,
     evaluation.false_negatives_by_channel: evaluation_sql.FALSE_NEGATIVES_BY_CHANNEL,
     evaluation.threshold_sweep: evaluation_sql.THRESHOLD_SWEEP,
+    evaluation.dispatch_threshold: evaluation_sql.DISPATCH_THRESHOLD,
+    evaluation.abstention_band: evaluation_sql.ABSTENTION_BAND,
     evaluation.dispatch_priority: evaluation_sql.DISPATCH_PRIORITY,
     neighbors.project_to_metres: neighbors_sql.PROJECTED_COORDINATES,
     neighbors.radius_neighbor_counts: neighbors_sql.RADIUS_NEIGHBOR_COUNTS,

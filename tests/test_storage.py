@@ -8,7 +8,7 @@ from roadsignal.runtime import fits_broadcast, materialize, measure, shared_fold
 from roadsignal.schema import GAZETTEER
 from roadsignal.sources.gazetteer import read_places, write_places
 from roadsignal.sources.keyed_table import DELETED, KeyedTable
-from roadsignal.sources.tables import small_table
+from roadsignal.sources.tables import small_table, store
 from tests.compare import assert_same_rows, plan_of
 from tests.samples import table
 
@@ -88,3 +88,12 @@ def test_only_tables_within_the_threshold_are_broadcast(spark):
     assert fits_broadcast(spark, 10 * 2**20) and not fits_broadcast(spark, 10 * 2**20 + 1)
     assert "BroadcastHashJoin" in joined(10)
     assert "SortMergeJoin" in joined(1_000_000)
+
+
+def test_a_rerun_replaces_its_output_but_deletes_nothing(spark, tmp_path):
+    (tmp_path / "result").mkdir()
+    (tmp_path / "result" / "notes.txt").write_text("not written by the library")
+    store(spark.range(3), str(tmp_path / "result"))
+    store(spark.range(2), str(tmp_path / "result"))
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 2
+    assert len(list(tmp_path.glob("_replaced/result-*"))) == 2 and list(tmp_path.glob("_replaced/*/notes.txt"))
