@@ -6,12 +6,10 @@ import itertools
 import math
 from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
-from roadsignal.functions.sql import finite, group_total, literal, named, percent, quoted, total
+from roadsignal.functions.sql import double, finite, group_total, literal, named, percent, quoted, total
 from roadsignal.operators.categories import MIN_SUPPORT
 from roadsignal.operators.ordering import OrderedRows, rank_categories, top_k
 from roadsignal.operators.reshape import count_by, in_domain_order, long_form, records, stack
@@ -104,13 +102,9 @@ def chi_square(cells: DataFrame, a: str, b: str, by: Sequence[str] = ()) -> Data
 
 def independence_test(rows: DataFrame, a: str, b: str) -> DataFrame:
     """Whether two categorical columns depend on each other, and how strongly."""
-
-    @F.arrow_udf(DoubleType())
-    def p_value(statistic: pa.Array, dof: pa.Array) -> pa.Array:
-        return pa.array(map(chi_square_tail, statistic.to_pylist(), dof.to_pylist()), pa.float64())
-
-    test = chi_square(pair_counts(rows, a, b), a, b)
-    return test.select("n", "chi2", "dof", p_value("chi2", "dof").alias("p_value"), "cramers_v")
+    test = measure(chi_square(pair_counts(rows, a, b), a, b), statistic="max(chi2)", dof="max(dof)")
+    p_value = chi_square_tail(**test.figures)
+    return test.rows.selectExpr("n", "chi2", "dof", f"{double(p_value)} as p_value", "cramers_v")
 
 
 def screen_against_label(

@@ -48,7 +48,7 @@ class Study:
         if "prepare" not in done:
             self._run_stage("prepare")
         concurrently(self.spark, [partial(self._run_stage, stage) for stage in STAGES[1:] if stage not in done])
-        return self._records(STAGES).drop("data_dir", "seed")
+        return self._records(STAGES).drop("data_dir", "seed").orderBy("stage_no")
 
     def prepare(self, reports: DataFrame, folder: str) -> DataFrame:
         return store_prepared(reports, folder)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from roadsignal.functions.geo import DISTANCE_ACROSS_BOX, POSITION
-from roadsignal.functions.sql import double, named, quoted
+from roadsignal.functions.sql import computed, double, named, quoted
 from roadsignal.operators.ordering import top_k
 from roadsignal.runtime import measure
 from roadsignal.spatial.blocks import coordinates, nearest_candidates, within_radius
@@ -139,26 +139,27 @@ def _reach_of_light_tiles(tiling: Tiling, k: int) -> DataFrame:
 def search_radii(
     tiling: Tiling, k: int, asked: str = "true", limit: float = math.inf
 ) -> tuple[DataFrame, DataFrame, int]:
-    """For the points meeting the condition ``asked``, a ``radius`` that holds a weight of ``k`` or is ``limit``.
+    """For the points meeting the condition ``asked``, the ``radius`` that holds a weight of ``k``.
 
-    Returns the points whose radius is the smallest such, as their own tile alone could tell, then
-    the others, whose radius is an upper bound, and the number of those.
+    Returns three things: the points for which their own tile could tell, with a null radius if it
+    exceeds ``limit``; the others, with a radius that is large enough to search; and their number.
     """
 
     def within_own_tile(tile: pa.Table) -> pa.Table:
         queries = tile.filter(tile["_asked"]).drop_columns("_asked")
-        distances = _smallest_distances(queries, np.full(queries.num_rows, limit), tile, k)
-        return _extended(queries, radius=np.minimum(distances.max(axis=1), limit))
+        radii = _smallest_distances(queries, np.full(queries.num_rows, limit), tile, k).max(axis=1)
+        return _extended(queries, radius=np.minimum(radii, limit), is_full=radii <= limit)
 
     margins = [f"abs({axis}_m - (tile_{axis} + {edge}) * pow(2, tile_level))" for axis in "xy" for edge in (0, 1)]
-    is_final = f"({REACH} <= least({', '.join(margins)}) and radius < {double(limit)})"
-    schema = StructType(list(tiling.points.schema)).add("radius", "double").toNullable()
+    is_final = f"({REACH} <= least({', '.join(margins)}))"
+    schema = StructType(list(tiling.points.schema)).add("radius", "double").add("is_full", "boolean").toNullable()
     local = measure(
         tiling.points.selectExpr("*", f"{asked} as _asked").groupBy(*TILE).applyInArrow(within_own_tile, schema),
         n_bounded=f"count_if(not {is_final})",
         n_stray="count_if(radius = double('inf'))",
     )
-    final, bounded = local.rows.where(is_final).drop(*TILE), local.rows.where(f"not {is_final}")
+    final = local.rows.where(is_final).withColumns(computed(radius="if(is_full, radius, null)")).drop("is_full", *TILE)
+    bounded = local.rows.where(f"not {is_final}").drop("is_full")
     if limit < math.inf:
         return final, bounded.drop(*TILE), local.figures["n_bounded"]
 

@@ -35,7 +35,9 @@ def read_feed(spark: SparkSession, data_dir: str, name: str, max_bytes: int = MA
     """One of the input tables as a stream with its declared schema, in batches of bounded size."""
     # A stream wants a folder or a pattern. As a pattern, the path may be a single file as well.
     pattern = re.sub(r"([\\*?\[\]{}])", r"\\\1", data_dir) + f"/{{{name}.parquet}}"
-    return spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", max_bytes).parquet(pattern)
+    # By default a file is skipped if its time stamp is a week older than the newest one's.
+    reader = spark.readStream.options(maxBytesPerTrigger=max_bytes, maxFileAge="36500d")
+    return reader.schema(TABLES[name]).parquet(pattern)
 
 
 def first_deliveries(reports: DataFrame) -> DataFrame:

@@ -38,5 +38,5 @@ def auc(labels, scores) -> float:
 
 def f1_macro(labels, predictions) -> float:
     labels, predictions = np.asarray(labels), np.asarray(predictions)
-    classes = {*labels, *predictions}
-    return np.mean([2 * ((labels == c) & (predictions == c)).sum() / ((labels == c).sum() + (predictions == c).sum()) for c in classes])
+    classes = [(labels == value, predictions == value) for value in {*labels, *predictions}]
+    return np.mean([2 * (actual & called).sum() / (actual.sum() + called.sum()) for actual, called in classes])

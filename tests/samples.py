@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from datetime import datetime
 from pathlib import Path
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -73,4 +75,34 @@ def awkward_points(seed: int = 0) -> np.ndarray:
 def point_table(spark, points: np.ndarray, unlocated: int = 0):
     """Rows whose folios sort like the points' indexes, followed by some without a position."""
     positions = [*points.tolist(), *[(None, None)] * unlocated]
-    return table(spark, [(f"{no:05d}", x, y) for no, (x, y) in enumerate(positions)], "folio string, x_m double, y_m double")
+    rows = [(f"{no:05d}", x, y) for no, (x, y) in enumerate(positions)]
+    return table(spark, rows, "folio string, x_m double, y_m double")
+
+
+_ODD_VALUES = {
+    pa.string(): [None, "", " ", "a", "ñ'\"\\", "😀", "\uffee"],
+    pa.int32(): [None, -1, 99, 3_000],
+    pa.float64(): [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -7.5, 1_000.0],
+    pa.timestamp("us"): [None, datetime(2023, 3, 12, 2, 30), datetime(1500, 1, 1), datetime(2024, 5, 1, 0, 0, 0, 1)],
+}
+_ALWAYS_FILLED = {"folio", "received_at", "model_name", "file_name", "line_text", "lat", "lon"}
+
+
+def roughen(source_dir: str, target_dir: Path) -> str:
+    """Copy a data folder with odd values in every column and one folio behind a third of the rows."""
+    for name, schema in TABLES.items():
+        rows, arrow_schema = pq.read_table(f"{source_dir}/{name}.parquet").to_pylist(), to_arrow_schema(schema)
+        for row in rows:
+            # Seeding by the key keeps copies of a row equal.
+            lot = Random(row[schema.names[0]])
+            for field in arrow_schema:
+                if field.type in _ODD_VALUES and field.name not in _ALWAYS_FILLED and lot.random() < 0.02:
+                    row[field.name] = lot.choice(_ODD_VALUES[field.type])
+        hot = next(row for row in rows[len(rows) // 2 :] if row.get("codigo_cierre", "A") == "A")
+        if name == "model_scores":
+            rows += [{**row, "score_id": -1 - row["score_id"], "folio": hot["folio"]} for row in rows[::2]]
+        elif "folio" in hot:
+            rows += [hot] * (len(rows) // 2)
+        deliver(target_dir, name, rows[::2])
+        deliver(target_dir, name, rows[1::2])
+    return str(target_dir)

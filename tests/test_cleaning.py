@@ -15,7 +15,9 @@ CLOSURES = [("A", 2022), ("D", 2022), ("F", 2021), ("I", 2023), (None, 2024), ("
 
 @pytest.fixture
 def data_dir(tmp_path):
-    rows = [report(f"r{no}", codigo_cierre=code, anio=year, latitud=math.nan) for no, (code, year) in enumerate(CLOSURES)]
+    rows = [
+        report(f"r{no}", codigo_cierre=code, anio=year, latitud=math.nan) for no, (code, year) in enumerate(CLOSURES)
+    ]
     return deliver(tmp_path / "data", "incident_reports", [*rows, rows[0]])
 
 
@@ -79,7 +81,7 @@ def test_records_become_a_typed_table(spark):
 def test_rules_tell_failures_from_skipped_rows(spark, tmp_path):
     rows = [
         report("sound"),
-        report("wrong", hora=24, codigo_cierre="a", latitud=0.0, longitud=0.0, tiempo_cierre_min=0.0, dia_semana="Lunes"),
+        report("wrong", hora=24, codigo_cierre="a", latitud=0, longitud=0, tiempo_cierre_min=0, dia_semana="Lunes"),
         report("gaps", fecha_creacion=None, latitud=math.inf, longitud=500.0, tiempo_cierre_min=math.nan),
     ]
     checks = preparation.validate_reports(spark, deliver(tmp_path, "incident_reports", rows))

@@ -89,7 +89,8 @@ def test_shapes_of_a_corridor_a_line_a_square_and_a_spot(spark):
     random = np.random.default_rng(0)
     corridor = random.normal(0, [400, 20], (200, 2)) @ np.array([[0.6, 0.8], [-0.8, 0.6]]) + 1e7
     line, square, spot = [[0, 0], [600, -800]], [[0, 0], [0, 2_000], [2_000, 0], [2_000, 2_000]], [[0.1, 0.7]]
-    positions = labelled_positions(spark, [*corridor, *line, *square, *spot], [0] * 200 + [1, 1, 2, 2, 2, 2, 3], weight=3)
+    labels = np.repeat(range(4), [200, 2, 4, 1])
+    positions = labelled_positions(spark, [*corridor, *line, *square, *spot], labels, weight=3)
     (minor, major), axes = np.linalg.eigh(np.cov(corridor.T, bias=True))
     assert_same_rows(
         clusters.shapes(positions),

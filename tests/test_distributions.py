@@ -30,7 +30,8 @@ def test_quantiles_are_exact_however_coarse_the_sketch(spark, either_size):
 
     assert set(found) == {"smooth", "tied", "gaps"}
     for name, quantiles in found.items():
-        assert [quantile.value for quantile in quantiles] == pytest.approx(np.nanquantile(data[name], levels), rel=1e-12)
+        expected = np.nanquantile(data[name], levels)
+        assert [quantile.value for quantile in quantiles] == pytest.approx(expected, rel=1e-12)
 
 
 def test_summary_of_ordinary_constant_single_and_empty_columns(spark):
@@ -55,7 +56,8 @@ def test_only_high_values_are_outliers_and_clipped(spark):
 
 def test_capping_can_move_the_upper_quartile_of_a_box_plot(spark):
     plots = distributions.box_plots(column(spark, 0, 0, 0, 100), "x")
-    assert_same_rows(plots, [("raw", 4, 0, 0, 0, 25, 100, 0, 25, 0, 1), ("clipped", 4, 0, 0, 0, 18.75, 75, 0, 18.75, 0, 1)])
+    expected = [("raw", 4, 0, 0, 0, 25, 100, 0, 25, 0, 1), ("clipped", 4, 0, 0, 0, 18.75, 75, 0, 18.75, 0, 1)]
+    assert_same_rows(plots, expected)
 
 
 @pytest.mark.parametrize("values", [range(24), [0, 3, 3, 6, 12], [7, 7]])
@@ -72,7 +74,8 @@ def test_estimated_quartiles_are_within_a_thousandth_of_their_rank(spark, medium
         values = reports[name].drop_null().to_numpy()
         assert n == len(values) and fence == quartiles[2] + 1.5 * (quartiles[2] - quartiles[0])
         for p, estimate in zip((0.25, 0.5, 0.75), quartiles):
-            assert (values < estimate).sum() <= (p + 0.001) * n + 1 and (values <= estimate).sum() >= (p - 0.001) * n - 1
+            assert (values < estimate).sum() <= (p + 0.001) * n + 1
+            assert (values <= estimate).sum() >= (p - 0.001) * n - 1
 
 
 def test_rates_go_half_to_even_and_count_unnamed_rows_in_the_total(spark):
@@ -83,6 +86,7 @@ def test_rates_go_half_to_even_and_count_unnamed_rows_in_the_total(spark):
 
 def test_ties_go_by_code_point_with_null_last(spark):
     rows = table(spark, [(v, None) for v in ["é", "z", "Z", None, "😀", "\uffee"]], "v string, blank string")
-    assert [row.v for row in sorted(categories.value_counts(rows, "v").collect())] == ["Z", "z", "é", "\uffee", "😀", None]
+    ranked = sorted(categories.value_counts(rows, "v").collect())
+    assert [row.v for row in ranked] == ["Z", "z", "é", "\uffee", "😀", None]
     assert categories.modes(rows, ["v", "blank"]).collect() == [("Z", None)]
     assert_same_rows(categories.top_values(rows, ["v", "blank"], k=1), [("v", 1, "Z", 1, 5), ("blank", 1, None, 6, 0)])

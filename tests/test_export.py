@@ -70,12 +70,17 @@ def test_any_text_survives_csv_quoting(spark):
         writer.writerow([fields.get(name, "") for name in export.EXPORT_FIELDS.names])
         lines.append(buffer.getvalue().removesuffix("\r\n"))
 
-    loaded = export.accepted_reports(parse(spark, lines)).select("line_id", "folio", "incidente_c4", "clas_con_f_alarma")
-    assert_same_rows(loaded, [(no, text + "x", text or None, text or None) for no, text in enumerate(texts)])
+    loaded = export.accepted_reports(parse(spark, lines))
+    expected = [(no, text + "x", text or None, text or None) for no, text in enumerate(texts)]
+    assert_same_rows(loaded.select("line_id", "folio", "incidente_c4", "clas_con_f_alarma"), expected)
 
 
 def test_derived_columns_use_wall_clock_time(spark):
-    lines = [line(), line(fecha_creacion="2023-03-12 02:30:00", codigo_cierre="a"), line(fecha_creacion="2023-12-31 18:00:00")]
+    lines = [
+        line(),
+        line(fecha_creacion="2023-03-12 02:30:00", codigo_cierre="a"),
+        line(fecha_creacion="2023-12-31 18:00:00"),
+    ]
     derived = export.accepted_reports(parse(spark, lines)).orderBy("line_id")
     assert derived.select("hora", "dia_semana", "franja", "cierre_desc", "tiempo_cierre_min").collect() == [
         (1, "Domingo", "Madrugada", "Afirmativo", 90.5),
@@ -89,7 +94,12 @@ def test_derived_columns_use_wall_clock_time(spark):
 def export_files(tmp_path):
     folder = tmp_path / "export"
     folder.mkdir()
-    first = [line(folio="revised", codigo_cierre="D"), line(folio="withdrawn"), "", line(folio="never kept", codigo_cierre="D")]
+    first = [
+        line(folio="revised", codigo_cierre="D"),
+        line(folio="withdrawn"),
+        "",
+        line(folio="never kept", codigo_cierre="D"),
+    ]
     second = [
         line(folio="revised", codigo_cierre=""),
         line(folio="withdrawn", fecha_creacion="2021-12-31 10:00:00"),
@@ -115,9 +125,9 @@ def test_merge_can_be_stopped_and_repeated(spark, export_files, tmp_path, monkey
     def merge():
         return preparation.merge_export_into_prepared(spark, data_dir, str(tmp_path), export_files)
 
-    apply = KeyedTable.apply
+    apply, failing = KeyedTable.apply, "raise_error('power cut') is null"
     with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
-        patch.setattr(KeyedTable, "apply", lambda self, rows: apply(self, rows.where("raise_error('power cut') is null")))
+        patch.setattr(KeyedTable, "apply", lambda self, rows: apply(self, rows.where(failing)))
         merge()
 
     expected = [("revised", None, 0, "updated"), ("untouched", "RADIO", 1, "kept"), ("new", None, 1, "inserted")]

@@ -27,8 +27,9 @@ def test_scaling_uses_the_population_deviation_and_only_centres_constants(spark)
 @pytest.mark.parametrize("max_scanned", [100, 1], ids=["scanned", "joined"])
 def test_indicators_ignore_unseen_values_and_may_count_null(spark, monkeypatch, max_scanned):
     monkeypatch.setattr(features, "MAX_SCANNED_CATEGORIES", max_scanned)
-    training = table(spark, [(0, "é", None), (0, "b", None), (0, None, None)], "no int, text string, blank string")
-    new = table(spark, [(no, text, "x") for no, text in enumerate(["b", "é", "B", None])], "no int, text string, blank string")
+    schema = "no int, text string, blank string"
+    training = table(spark, [(0, "é", None), (0, "b", None), (0, None, None)], schema)
+    new = table(spark, [(no, text, "x") for no, text in enumerate(["b", "é", "B", None])], schema)
 
     def vectors(**settings):
         encoded = IndexCategories(columns=["text", "blank"], **settings).fit(training).transform(new).orderBy("no")

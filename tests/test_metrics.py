@@ -61,7 +61,8 @@ def test_ordered_results_do_not_change_when_cut_into_ranges(spark, small_data, a
 def test_thresholds_are_compared_as_doubles(spark):
     scores = [-3.0, 7.0, *(math.nextafter(pct / 100, side) for pct in range(101) for side in (-1, pct / 100, 2))]
     sweep = metrics.sweep_thresholds(scored(spark, m=[(1, p) for p in scores]))
-    assert_same_rows(sweep.select("threshold_pct", "tp"), [(pct, sum(p > pct / 100 for p in scores)) for pct in range(101)])
+    expected = [(pct, sum(p > pct / 100 for p in scores)) for pct in range(101)]
+    assert_same_rows(sweep.select("threshold_pct", "tp"), expected)
 
 
 def test_estimated_area_holds_for_spread_tied_and_squeezed_scores(spark):
@@ -75,7 +76,8 @@ def test_estimated_area_holds_for_spread_tied_and_squeezed_scores(spark):
 
     assert estimates.pop("one_class") == [0, 1, None]
     for name, values in scores.items():
-        assert estimates[name] == pytest.approx([labels.sum(), (1 - labels).sum(), brute_force.auc(labels, values)], abs=0.002)
+        exact = [labels.sum(), (1 - labels).sum(), brute_force.auc(labels, values)]
+        assert estimates[name] == pytest.approx(exact, abs=0.002)
 
 
 def test_estimated_area_of_the_logged_models(spark, small_data):

@@ -46,8 +46,8 @@ def test_candidates_hold_the_nearest_weighted_points(queries, points, k):
 
 
 def test_projection_of_a_known_place(spark):
-    rows = CITY.with_metres(table(spark, [(19.4326, -99.1332), (19.4, float("inf"))], "latitud double, longitud double"))
-    located, unlocated = rows.selectExpr("x_m", "y_m", CITY.latitude(), CITY.longitude()).collect()
+    rows = table(spark, [(19.4326, -99.1332), (19.4, float("inf"))], "latitud double, longitud double")
+    located, unlocated = CITY.with_metres(rows).selectExpr("x_m", "y_m", CITY.latitude(), CITY.longitude()).collect()
     assert tuple(located) == pytest.approx((-336.081072, 8025.204, 19.4326, -99.1332))
     assert unlocated == (None,) * 4
 
@@ -136,7 +136,8 @@ def test_estimated_curve_and_chosen_radius_lie_on_the_exact_curve(spark, medium_
 
     complete = neighbors.approx_k_distance_curve(spark, medium_data)
     assert_same_rows(complete, [(pct, len(exact), at(pct)) for pct in range(5, 100, 5)])
-    for pct, _, estimate in density.estimate_curve(projected_reports(spark, medium_data), 200, [20, 50, 90], 8_000).collect():
+    probed = density.estimate_curve(projected_reports(spark, medium_data), 200, [20, 50, 90], probes=8_000)
+    for pct, _, estimate in probed.collect():
         assert at(pct - 2) <= estimate <= at(pct + 2)
     choice = neighbors.choose_radius(spark, medium_data).first()
     assert choice.radius_m in exact and choice.dense_share == pytest.approx((exact <= choice.radius_m).mean())

@@ -8,12 +8,13 @@ from tests.samples import table
 
 
 def largest_partition(rows) -> int:
-    return max(row["count"] for row in rows.selectExpr("spark_partition_id() as part").groupBy("part").count().collect())
+    return rows.selectExpr("spark_partition_id() as part").toPandas().part.value_counts().max()
 
 
 def test_running_totals_and_next_values_cross_range_borders(spark, as_if_large):
     random = np.random.default_rng(0)
-    frame = pd.DataFrame({"g": random.choice(list("aaaaabc"), 400), "v": random.permutation(400), "n": random.integers(9, size=400)})
+    groups = random.choice(list("aaaaabc"), 400)
+    frame = pd.DataFrame({"g": groups, "v": random.permutation(400), "n": random.integers(9, size=400)})
     rows = table(spark, frame.to_numpy().tolist(), "g string, v long, n long")
 
     ordered = OrderedRows.of(rows, ["v desc"], by=["g"])
@@ -34,9 +35,10 @@ def test_top_k_is_limited_before_the_shuffle(spark):
 
 
 def test_a_hot_key_and_null_keys_are_spread_over_tasks(spark, as_if_large):
-    rows = spark.range(0, 6_000, numPartitions=16).selectExpr("id", "case id % 3 when 0 then -1 when 1 then id end as key")
-    per_key = rows.where("key is not null").groupBy("key").count().selectExpr("key", "count as weight", "key * 2 as twice")
-    joined = join_back(rows, per_key, ["key"])
+    hot_unique_or_null = "case id % 3 when 0 then -1 when 1 then id end"
+    rows = spark.range(0, 6_000, numPartitions=16).selectExpr("id", f"{hot_unique_or_null} as key")
+    per_key = rows.where("key is not null").groupBy("key").count().selectExpr("*", "key * 2 as twice")
+    joined = join_back(rows, per_key, ["key"], weight="count")
 
     assert_same_rows(joined.select("id", "twice"), rows.selectExpr("id", "key * 2"))
     assert largest_partition(joined) < 2_000

@@ -1,4 +1,4 @@
-"""Every query that SQL can state gives the rows that DuckDB gives for that SQL."""
+"""Every query that SQL can state gives the rows that DuckDB gives for that SQL, on rough data."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -23,6 +23,7 @@ from roadsignal.plans import (
     streams_sql,
 )
 from tests.compare import assert_matches_sql, plan_of
+from tests.samples import roughen
 
 STATED_IN_SQL = {
     preparation.ingest_csv_export: preparation_sql.INGESTED_REPORTS,
@@ -99,13 +100,14 @@ STATED_IN_SQL = {
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, small_data):
+def comparisons(request, spark, small_data, tmp_path_factory):
     """The selected comparisons, run side by side because each one mostly waits for tiny Spark jobs."""
+    data_dir = roughen(small_data, tmp_path_factory.mktemp("rough"))
 
     def compare(query):
-        result = query(spark, small_data)
+        result = query(spark, data_dir)
         assert "CartesianProduct" not in plan_of(result) and "NestedLoopJoin" not in plan_of(result)
-        assert_matches_sql(result, STATED_IN_SQL[query], small_data)
+        assert_matches_sql(result, STATED_IN_SQL[query], data_dir)
 
     selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)

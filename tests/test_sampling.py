@@ -27,7 +27,8 @@ def test_places_go_by_largest_remainder_and_to_class_zero_on_ties():
 
 def test_split_is_exact_and_independent_of_storage(spark):
     split = Strata(table(spark, ROWS, SCHEMA)).split()
-    assert tally(split, "is_real", "split_name") == {(0, "test"): 80, (0, "train"): 320, (1, "test"): 131, (1, "train"): 520}
+    sizes = tally(split, "is_real", "split_name")
+    assert sizes == {(0, "test"): 80, (0, "train"): 320, (1, "test"): 131, (1, "train"): 520}
     assert 40 < tally(split, "folio", "split_name")["copied", "test"] < 100
 
     assert_same_rows(Strata(table(spark, ROWS[::-1], SCHEMA).repartition(7)).split(), split)

@@ -24,7 +24,8 @@ def test_places_survive_json_files(spark, tmp_path):
 
 
 def test_places_without_ids_get_distinct_ones(spark, tmp_path):
-    (tmp_path / "places.json").write_text(json.dumps([{"lat": 19.1, "lon": -99.0}, {"lat": 19.2, "lon": -99.0}], indent=2))
+    places = [{"lat": 19.1, "lon": -99.0}, {"lat": 19.2, "lon": -99.0}]
+    (tmp_path / "places.json").write_text(json.dumps(places, indent=2))
     assert len({row.place_id for row in read_places(spark, str(tmp_path)).collect()} - {None}) == 2
 
 

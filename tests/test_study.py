@@ -40,13 +40,11 @@ def test_a_stopped_study_redoes_only_its_unfinished_stage(spark, small_data, tmp
     predictions = spark.read.parquet(f"{tmp_path}/classify/predictions").toPandas().groupby("model_name")
     comparison = spark.read.parquet(f"{tmp_path}/classify/comparison")
     assert set(predictions.groups) == {"baseline", "forest", "network", "final"}
-    assert_same_rows(
-        comparison.select("model_name", "n_train", "f1_macro", "auc"),
-        [
-            (name, n - len(rows), brute_force.f1_macro(rows.is_real, rows.prediction), brute_force.auc(rows.is_real, rows.p_real))
-            for name, rows in predictions
-        ],
-    )
+    for figures in comparison.collect():
+        rows = predictions.get_group(figures.model_name)
+        assert (figures.n_train, figures.n_test) == (n - len(rows), len(rows))
+        assert figures.f1_macro == pytest.approx(brute_force.f1_macro(rows.is_real, rows.prediction))
+        assert figures.auc == pytest.approx(brute_force.auc(rows.is_real, rows.p_real))
     assert [row.model_name for row in comparison.where("auc < 0.65").collect()] == ["baseline"]
     assert {path.name for path in (tmp_path / "classify" / "models").iterdir()} == {"final", "network"}
 
