@@ -1,0 +1,165 @@
+"""The Spark jobs that grow a forest's trees (after PLANET; Panda et al., 2009).
+
+The upper part of a tree, its crown, has nodes with more rows than one task may hold. They are split
+level by level from histograms that Spark sums over all partitions. Below the crown, each node's
+rows are shuffled to one task, which grows the whole branch.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from roadsignal.functions.sql import named
+from roadsignal.ml.packing import unpack, unpack_in_chunks
+from roadsignal.ml.trees import DEEPEST, NODE, ROOT, Splitter, assemble, descend
+from roadsignal.operators.reshape import union_all
+from roadsignal.runtime import materialize, use_all_cores
+from roadsignal.sources.tables import small_table
+
+# A forest is a table of parts: each branch under the id of its top node, and each crown under 0.
+PARTS = StructType().add("tree", "long").add("top", "long").add("nodes", "binary")
+CROWN = 0
+
+# Trees of a large table are grown in groups. A group's rows are shuffled once per tree and its
+# crowns are broadcast, so both are bounded.
+MAX_TREES_TOGETHER = 60
+MAX_CROWN_NODES = 2_000_000
+
+
+@dataclass
+class _Crown:
+    """A tree's settled nodes, and the number of rows in each node that is still open."""
+
+    open_sizes: dict[int, int]
+    settled: list[np.ndarray] = field(default_factory=lambda: [np.empty(0, NODE)])
+
+    def split(self, splitter: Splitter, node: int, split: int, sides: np.ndarray) -> None:
+        nodes, is_open = splitter.extend(np.array([node]), np.array([split]), sides[None])
+        self.settled.append(nodes)
+        del self.open_sizes[node]
+        self.open_sizes |= {2 * node + side: sides[side].sum() for side in (0, 1) if is_open[0, side]}
+
+
+class _Arrivals(NamedTuple):
+    """The rows of one chunk that a tree draws into some of its ``nodes``; ``at`` indexes those."""
+
+    tree: int
+    nodes: np.ndarray
+    rows: np.ndarray
+    copies: np.ndarray
+    at: np.ndarray
+
+
+def _arrivals(batches: Iterator[pa.RecordBatch], splitter: Splitter, crowns: Broadcast) -> Iterator[_Arrivals]:
+    for rows in unpack_in_chunks(batches, splitter.bins.record, splitter.bins.chunk_rows):
+        turns = splitter.bins.turns(rows["codes"])
+        for tree, (crown, wanted) in crowns.value.items():
+            slots = np.where(np.isin(crown["id"], wanted), wanted.searchsorted(crown["id"]), -1)
+            at, copies = slots[descend(crown, turns, DEEPEST)], splitter.bootstrap(tree, rows)
+            kept = np.flatnonzero((at >= 0) & (copies > 0))
+            yield _Arrivals(tree, wanted, rows.take(kept), copies[kept], at[kept])
+
+
+@dataclass(frozen=True)
+class Growth:
+    """Grows trees from stored ``blocks`` of ``n_rows`` binned rows, with at most ``task_rows`` in a task."""
+
+    splitter: Splitter
+    blocks: DataFrame
+    n_rows: int
+    task_rows: int
+
+    def parts(self, n_trees: int) -> DataFrame:
+        if self.n_rows <= self.task_rows:
+            return materialize(self._without_crowns(n_trees))
+        most_crown_nodes = 4 * self.splitter.max_depth * math.ceil(self.n_rows / self.task_rows)
+        together = min(max(MAX_CROWN_NODES // most_crown_nodes, 1), MAX_TREES_TOGETHER)
+        groups = [range(first, min(first + together, n_trees)) for first in range(0, n_trees, together)]
+        return union_all(materialize(self._with_crowns(trees)) for trees in groups)
+
+    def _without_crowns(self, n_trees: int) -> DataFrame:
+        """The roots already fit a task, so each core gets the rows once for its share of the trees."""
+        n_tasks = min(self.blocks.sparkSession.sparkContext.defaultParallelism, n_trees)
+        shares = self.blocks.selectExpr("block", f"explode(sequence(0, {n_tasks - 1})) as tree", f"{ROOT} as node")
+        trees = f"sequence(tree, {n_trees - 1}, {n_tasks}) as trees"
+        return self._branches(shares.repartitionById(n_tasks, "tree").selectExpr("*", trees))
+
+    def _with_crowns(self, trees: range) -> DataFrame:
+        crowns = {tree: _Crown({ROOT: self.n_rows}) for tree in trees}
+        while (large_nodes := self._share(crowns, larger_than=self.task_rows)).value:
+            # One row per large node, so no more than the crowns have nodes.
+            for tree, node, split, sides in self._best_splits(large_nodes).collect():
+                crowns[tree].split(self.splitter, node, split, np.reshape(sides, (2, 2)))
+            large_nodes.destroy()
+
+        routed = self._rows_by_node(self._share(crowns, larger_than=0)).selectExpr("*", "array(tree) as trees")
+        tops = [(tree, CROWN, np.concatenate(crown.settled).tobytes()) for tree, crown in crowns.items()]
+        return self._branches(routed).union(small_table(self.blocks.sparkSession, tops, PARTS))
+
+    def _share(self, crowns: Mapping[int, _Crown], larger_than: int) -> Broadcast:
+        """Broadcast each crown that has open nodes over the given size, with the ids of those."""
+        shared = {}
+        for tree, crown in crowns.items():
+            if wanted := sorted(node for node, size in crown.open_sizes.items() if size > larger_than):
+                shared[tree] = assemble(crown.settled), np.array(wanted)
+        return self.blocks.sparkSession.sparkContext.broadcast(shared)
+
+    def _best_splits(self, crowns: Broadcast) -> DataFrame:
+        splitter = self.splitter
+
+        def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for tree, nodes, rows, copies, at in _arrivals(batches, splitter, crowns):
+                counts = splitter.histograms(splitter.cells(rows), copies, at, len(nodes)).reshape(len(nodes), -1)
+                slot, cell = counts.nonzero()
+                n = counts[slot, cell].astype(np.int64)
+                yield pa.record_batch({"tree": np.full(len(n), tree), "node": nodes[slot], "cell": cell, "n": n})
+
+        def choose(histogram: pa.Table) -> pa.Table:
+            tree, node = histogram["tree"][0].as_py(), histogram["node"][0].as_py()
+            counts = np.zeros(2 * splitter.bins.size, dtype=np.int64)
+            counts[histogram["cell"].to_numpy()] = histogram["n"].to_numpy()
+            splits, sides = splitter.best_splits(tree, np.array([node]), counts.reshape(1, 2, -1))
+            return pa.table({"tree": [tree], "node": [node], "split": splits, "sides": [sides.ravel()]})
+
+        return (
+            use_all_cores(self.blocks)
+            .mapInArrow(partial_counts, "tree long, node long, cell long, n long")
+            .groupBy("tree", "node", "cell")
+            .agg(*named(n="sum(n)"))
+            .groupBy("tree", "node")
+            .applyInArrow(choose, "tree long, node long, split long, sides array<long>")
+        )
+
+    def _rows_by_node(self, crowns: Broadcast) -> DataFrame:
+        splitter = self.splitter
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for tree, nodes, rows, _, at in _arrivals(batches, splitter, crowns):
+                slots, sizes = np.unique(at, return_counts=True)
+                pieces = np.split(rows.take(at.argsort()), sizes.cumsum())[:-1]
+                blocks = pa.array([piece.tobytes() for piece in pieces], pa.binary())
+                yield pa.record_batch({"tree": np.full(len(slots), tree), "node": nodes[slots], "block": blocks})
+
+        return use_all_cores(self.blocks).mapInArrow(route, "tree long, node long, block binary")
+
+    def _branches(self, routed: DataFrame) -> DataFrame:
+        """From each (``tree``, ``node``) group of blocks, the branch under that node in each of its ``trees``."""
+        splitter = self.splitter
+
+        def grow(group: pa.Table) -> pa.Table:
+            trees, node = group["trees"][0].as_py(), group["node"][0].as_py()
+            rows = unpack(group["block"], splitter.bins.record)
+            cells = splitter.cells(rows)
+            branches = [splitter.grow(tree, node, rows, cells).tobytes() for tree in trees]
+            return pa.table({"tree": trees, "top": [node] * len(trees), "nodes": branches})
+
+        return routed.groupBy("tree", "node").applyInArrow(grow, PARTS)

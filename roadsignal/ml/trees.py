@@ -15,7 +15,11 @@ import numpy as np
 import pyarrow as pa
 
 NODE = np.dtype([("id", "u4"), ("split", "i4"), ("p_real", "f4")])
+ROOT = 1
 LEAF = -1
+DEEPEST = 30
+# Rows descend in chunks whose table of turns (one byte per row and bin) stays within this size.
+TURN_BYTES = 64 * 2**20
 
 _POISSON_STEPS = (np.cumsum([math.exp(-1) / math.factorial(n) for n in range(9)]) * 2.0**64).astype(np.uint64)
 
@@ -52,6 +56,7 @@ class Bins:
             column += [no] * (len(first) - start)
         self.column, self.first, self.feature = np.array(column), np.array(first), np.array(feature)
         self.size, self.n_features = len(column), max(feature) + 1
+        self.chunk_rows = TURN_BYTES // self.size + 1
         self.code = np.min_scalar_type(self.size)
         self.record = np.dtype([("row_id", "i8"), ("label", "u1"), ("codes", self.code, (len(layout),))])
 
@@ -75,8 +80,25 @@ class Bins:
         return turns
 
 
+def _by_id(parts: Sequence[np.ndarray]) -> np.ndarray:
+    nodes = np.concatenate(parts)
+    return nodes.take(nodes["id"].argsort(kind="stable"))
+
+
+def assemble(parts: Sequence[np.ndarray]) -> np.ndarray:
+    """A tree from some of its parts. Each branch that is absent becomes a leaf that votes 0."""
+    nodes = _by_id(parts)
+    inner = nodes["id"][nodes["split"] != LEAF]
+    if len(nodes) == 2 * len(inner) + 1:
+        return nodes
+    absent = np.setdiff1d(np.concatenate([[ROOT], 2 * inner, 2 * inner + 1]), nodes["id"])
+    stubs = np.zeros(len(absent), NODE)
+    stubs["id"], stubs["split"] = absent, LEAF
+    return _by_id([nodes, stubs])
+
+
 def descend(nodes: np.ndarray, turns: np.ndarray, max_depth: int) -> np.ndarray:
-    """The index of the node where each row ends, in a tree whose ``nodes`` are sorted by id."""
+    """The index of the node where each row ends, in an assembled tree."""
     tests, inner = nodes["split"] + 1, nodes["split"] != LEAF
     left = np.where(inner, 2 * inner.cumsum() - 1, np.arange(len(nodes)))
     at, offsets = np.zeros(len(turns), dtype=np.intp), np.arange(len(turns)) * turns.shape[1]
@@ -116,36 +138,46 @@ class Splitter:
         nodes["p_real"] = weighted[:, 1] / np.maximum(weighted[:, 0] + weighted[:, 1], 1e-300)
         return nodes
 
-    def best_splits(self, tree: int, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's split, or ``LEAF``, and the class counts of its two sides."""
-        bins, sides = self.bins, np.zeros((len(ids), 2, 2), dtype=np.int64)
-        classes = sides[:, 1] = counts[:, :, bins.column == 0].sum(axis=2)
-        occupancy = counts[:, 0] + counts[:, 1]
-        varies = (occupancy > 0) & (occupancy < classes.sum(axis=1, keepdims=True, dtype=counts.dtype))
-        node, split = np.divmod(np.flatnonzero(varies & (bins.feature >= 0)), bins.size)
-
-        # Features are drawn by lot. If none of those drawn varies, the next one that does is used.
+    def _candidates(self, tree: int, ids: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The (node index, split) pairs worth trying, in order: the occupied bins of the drawn features.
+
+        Features are drawn by lot. If none of those drawn varies in a node, the next one that does is used.
+        """
+        bins, occupancy = self.bins, counts[:, 0] + counts[:, 1]
+        varies = (occupancy > 0) & (occupancy < sizes.astype(counts.dtype)[:, None]) & (bins.feature >= 0)
+        node, split = np.divmod(np.flatnonzero(varies), bins.size)
+
         lots = _scramble(ids[:, None] * bins.n_features + np.arange(bins.n_features), (self.seed << 32) + 2 * tree + 1)
         lot, first_varying = lots[node, bins.feature[split]], np.full(len(ids), 2**64 - 1, dtype=np.uint64)
         np.minimum.at(first_varying, node, lot)
         last = math.isqrt(bins.n_features) - 1
         drawn = lot <= np.maximum(np.partition(lots, last, axis=1)[:, last], first_varying)[node]
-        node, split = node[drawn], split[drawn]
+        return node[drawn], split[drawn]
+
+    def _purity(self, classes: np.ndarray) -> np.ndarray:
+        """A side's weight less its weighted Gini impurity. The best split has the largest sum of this."""
+        other, real = classes[:, 0] * self.class_weights[0], classes[:, 1] * self.class_weights[1]
+        return (other * other + real * real) / (other + real)
 
+    def best_splits(self, tree: int, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """From (node, class, bin) counts: each node's split or ``LEAF``, and its (node, side, class) counts."""
+        classes = counts[:, :, self.bins.column == 0].sum(axis=2)
+        node, split = self._candidates(tree, ids, counts, classes.sum(axis=1))
+
+        # A split's left side is the running sum of the bins since the first one of its node and feature.
         own = counts[node, :, split]
-        running, feature = own.cumsum(axis=0), node * bins.n_features + bins.feature[split]
-        left = running - (running - own)[feature.searchsorted(feature)]
-        right = classes[node] - left
+        running, feature = own.cumsum(axis=0), node * self.bins.n_features + self.bins.feature[split]
+        left = running - (running - own).take(feature.searchsorted(feature), axis=0)
+        right = classes.take(node, axis=0) - left
+
         allowed = np.flatnonzero(np.minimum(left[:, 0] + left[:, 1], right[:, 0] + right[:, 1]) >= self.min_leaf)
-        purity, purest = np.zeros(len(allowed)), np.zeros(len(ids))
-        for side in (left, right):
-            other, real = (side[allowed] * self.class_weights).T
-            purity += (other * other + real * real) / (other + real)
+        purity = self._purity(left.take(allowed, axis=0)) + self._purity(right.take(allowed, axis=0))
+        purest = np.zeros(len(ids))
         np.maximum.at(purest, node[allowed], purity)
-        best = allowed[purity == purest[node[allowed]]]
-        best = best[np.diff(node[best], prepend=-1) > 0]
+        tied = allowed[purity == purest[node[allowed]]]
+        best = tied[np.diff(node[tied], prepend=-1) > 0]
 
-        splits = np.full(len(ids), LEAF)
+        splits, sides = np.full(len(ids), LEAF), np.stack([np.zeros_like(classes), classes], axis=1)
         splits[node[best]], sides[node[best], 0], sides[node[best], 1] = split[best], left[best], right[best]
         return splits, sides
 
@@ -182,4 +214,4 @@ class Splitter:
 
             staying = np.flatnonzero(is_open.take(child))
             live, at, ids = live[staying], (is_open.cumsum() - 1).take(child[staying]), 2 * ids[parent] + side
-        return np.concatenate(grown)
+        return _by_id(grown)

@@ -54,9 +54,15 @@ def draw(purpose: str, seed: int) -> str:
     return f"xxhash64({literal(purpose)}, {seed}L, {ROW_ID})"
 
 
-def sample_exactly(rows: DataFrame, size: int, seed: int = SEED, key: str = KEY) -> DataFrame:
-    """``size`` rows (all, if there are fewer) drawn uniformly without replacement."""
-    return with_row_ids(rows, key).orderBy(F.expr(draw("sample", seed)), *rows.columns).limit(size)
+def sample_exactly(rows: DataFrame, size: int, seed: int = SEED, n_rows: int | None = None) -> DataFrame:
+    """``size`` rows (all, if there are fewer) drawn uniformly without replacement, from ``n_rows`` if known."""
+    identified, lot = with_row_ids(rows), draw("sample", seed)
+    n_rows = identified.count() if n_rows is None else n_rows
+    # The lowest lots win. Only about twice as many as needed go on to the final ranking; the chance
+    # that too few do is below 1e-200.
+    if (n_candidates := 2 * size + 1_000) < n_rows:
+        identified = identified.where(f"{lot} < {2**64 * n_candidates // n_rows - 2**63}L")
+    return identified.orderBy(F.expr(lot), *rows.columns).limit(size)
 
 
 def class_sizes(rows: DataFrame) -> list[int]:

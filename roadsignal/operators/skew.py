@@ -8,16 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadsignal.functions.sql import quoted, total
-from roadsignal.runtime import Measured, measure
+from roadsignal.runtime import Measured, measure, shuffle_tasks
 
 MAX_HOT_KEYS = 20_000
 COPIES_PER_CHUNK = 20_000
 
 
-def _shuffle_tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def join_back(rows: DataFrame, per_key: DataFrame | Measured, keys: Sequence[str], weight: str = "weight") -> DataFrame:
     """Left-join results computed once per key back onto the rows they were computed from.
 
@@ -28,7 +24,7 @@ def join_back(rows: DataFrame, per_key: DataFrame | Measured, keys: Sequence[str
     if results.is_small:
         return rows.join(F.broadcast(results.rows.drop(weight)), keys, "left")
 
-    n_shares = min(4 * _shuffle_tasks(rows), MAX_HOT_KEYS)
+    n_shares = min(4 * shuffle_tasks(rows), MAX_HOT_KEYS)
     fair_share = results.rows.selectExpr(total(weight)).first()[0] // n_shares + 1
     salted = results.rows.selectExpr("*", f"ceil({weight} / {fair_share}) as _salts").drop(weight)
     # Fewer than n_shares keys can each hold more than a fair share, which bounds this broadcast.
@@ -52,6 +48,6 @@ def repeat_rows(stored: DataFrame, times: str, most_times: int, chunk: int = COP
     if most_times > chunk:
         further = stored.where(f"{times} > {chunk}")
         further = further.selectExpr("*", f"explode(sequence({chunk + 1}L, {times}, {chunk})) as _first")
-        chunks = chunks.union(further.repartition(_shuffle_tasks(stored), "_first", times))
+        chunks = chunks.union(further.repartition(shuffle_tasks(stored), "_first", times))
     numbers = f"explode(sequence(_first, least(_first + {chunk - 1}, {times}))) as copy_no"
     return chunks.selectExpr("* except (_first)", numbers)

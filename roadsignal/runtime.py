@@ -95,6 +95,11 @@ def measure(rows: DataFrame, **aggregates: str) -> Measured:
     return Measured(stored, figures.pop("n_rows"), figures.pop("n_bytes"), figures)
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The session's shuffle width. Asking for it by number stops Spark from merging small but costly tasks."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def use_all_cores(stored: DataFrame) -> DataFrame:
     """Spread a stored table over all cores before heavy per-row work; large tables already are."""
     cores = stored.sparkSession.sparkContext.defaultParallelism

@@ -33,7 +33,8 @@ def store_weighted(positions: DataFrame) -> Measured:
 def sample_positions(positions: Measured, size: int, seed: int = SEED) -> DataFrame:
     """Draw ``size`` of the rows behind ``store_weighted`` positions; ``n`` tells how many fell on each."""
     rows = expand_with_row_ids(positions.rows, "weight", positions.figures["heaviest"], POSITION)
-    return count_by(sample_exactly(rows, size, seed), *positions.rows.drop("weight").columns)
+    drawn = sample_exactly(rows, size, seed, positions.figures["weight"])
+    return count_by(drawn, *positions.rows.drop("weight").columns)
 
 
 def _tiled(rows: DataFrame, capacity: int) -> Tiling:

@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 from roadsignal.functions.geo import DISTANCE_ACROSS_BOX, POSITION
 from roadsignal.functions.sql import computed, double, named, quoted
 from roadsignal.operators.ordering import top_k
-from roadsignal.runtime import measure
+from roadsignal.runtime import measure, shuffle_tasks
 from roadsignal.spatial.blocks import coordinates, nearest_candidates, within_radius
 from roadsignal.spatial.tiles import REACH, RIM, TILE, Tiling
 
@@ -153,8 +153,9 @@ def search_radii(
     margins = [f"abs({axis}_m - (tile_{axis} + {edge}) * pow(2, tile_level))" for axis in "xy" for edge in (0, 1)]
     is_final = f"({REACH} <= least({', '.join(margins)}))"
     schema = StructType(list(tiling.points.schema)).add("radius", "double").add("is_full", "boolean").toNullable()
+    flagged = tiling.points.selectExpr("*", f"{asked} as _asked")
     local = measure(
-        tiling.points.selectExpr("*", f"{asked} as _asked").groupBy(*TILE).applyInArrow(within_own_tile, schema),
+        flagged.repartition(shuffle_tasks(flagged), *TILE).groupBy(*TILE).applyInArrow(within_own_tile, schema),
         n_bounded=f"count_if(not {is_final})",
         n_stray="count_if(radius = double('inf'))",
     )
