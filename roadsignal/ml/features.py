@@ -19,7 +19,7 @@ from roadsignal.ml.stage import Stage, param
 from roadsignal.operators.categories import modes
 from roadsignal.operators.quantiles import exact_quantiles
 from roadsignal.operators.reshape import long_form
-from roadsignal.runtime import concurrently
+from roadsignal.runtime import concurrently, measure
 from roadsignal.sources.tables import SchemaError, small_table
 
 # Categories are part of a model and travel with it, so their number is bounded. A short list of
@@ -56,7 +56,7 @@ class FillMissing(Stage, Estimator):
         medians, typical = concurrently(
             rows.sparkSession,
             [
-                lambda: exact_quantiles(rows, numeric, [0.5]) if numeric else {},
+                lambda: exact_quantiles(rows, numeric, [0.5]),
                 lambda: modes(rows, categorical).first().asDict() if categorical else {},
             ],
         )
@@ -130,7 +130,8 @@ class IndexCategoriesModel(Stage, Model):
             else:
                 found = f"_slot_{len(lookups)}"
                 schema = StructType().add(found, "long").add(name, "string")
-                rows = rows.join(F.broadcast(small_table(rows.sparkSession, enumerate(texts), schema)), name, "left")
+                lookup = measure(small_table(rows.sparkSession, enumerate(texts), schema))
+                rows = rows.join(lookup.join_side(), name, "left")
                 lookups.append(found)
             slot = f"int(if({quoted(name)} is null, {len(texts) if None in values else 'null'}, {found}))"
             slots[quoted(name)] = F.expr(slot).alias(name, metadata={WIDTH: len(values)})

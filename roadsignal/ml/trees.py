@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ LEAF = -1
 DEEPEST = 30
 # Rows descend in chunks whose table of turns (one byte per row and bin) stays within this size.
 TURN_BYTES = 64 * 2**20
+# A level with larger histograms than this is grown in halves, which bounds the memory of a task.
+MAX_HISTOGRAM_CELLS = 1_000_000
 
 _POISSON_STEPS = (np.cumsum([math.exp(-1) / math.factorial(n) for n in range(9)]) * 2.0**64).astype(np.uint64)
 
@@ -107,6 +110,23 @@ def descend(nodes: np.ndarray, turns: np.ndarray, max_depth: int) -> np.ndarray:
     return at
 
 
+class _Level(NamedTuple):
+    """Open nodes with their histograms, and the rows in them with the index of each row's node."""
+
+    ids: np.ndarray
+    counts: np.ndarray
+    live: np.ndarray
+    at: np.ndarray
+
+    def halves(self) -> list[_Level]:
+        middle = len(self.ids) // 2
+        lower = self.at < middle
+        return [
+            _Level(self.ids[:middle], self.counts[:middle], self.live[lower], self.at[lower]),
+            _Level(self.ids[middle:], self.counts[middle:], self.live[~lower], self.at[~lower] - middle),
+        ]
+
+
 @dataclass(frozen=True)
 class Splitter:
     """Gini splits on bootstrap samples, over the square root of the features at each node."""
@@ -191,27 +211,38 @@ class Splitter:
         settled = [self.nodes(ids, splits, sides[:, 0] + sides[:, 1]), self.nodes(children[done], LEAF, sides[done])]
         return np.concatenate(settled), is_open
 
-    def grow(self, tree: int, root: int, rows: np.ndarray, cells: np.ndarray) -> np.ndarray:
-        """All nodes of the branch under ``root``, level by level, from the rows that reach it."""
-        copies, grown = self.bootstrap(tree, rows), []
-        live, ids = np.flatnonzero(copies), np.array([root])
-        at = np.zeros(len(live), dtype=np.intp)
-        counts = self.histograms(cells.take(live, axis=0), copies[live], at, 1)
-        codes = np.ascontiguousarray(rows["codes"])
-        while len(ids):
+    def grow(self, tree: int, top: int, rows: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """All nodes of the branch under ``top``, level by level, from the rows that reach it."""
+        copies = self.bootstrap(tree, rows)
+        codes_by_column = np.ascontiguousarray(rows["codes"].T)
+
+        def count(live: np.ndarray, at: np.ndarray, n_nodes: int) -> np.ndarray:
+            return self.histograms(cells.take(live, axis=0), copies.take(live), at, n_nodes)
+
+        drawn = np.flatnonzero(copies)
+        at_top = np.zeros_like(drawn)
+        pending, grown = [_Level(np.array([top]), count(drawn, at_top, 1), drawn, at_top)], []
+        while pending:
+            ids, counts, live, at = level = pending.pop()
+            if counts.size > MAX_HISTOGRAM_CELLS and len(ids) > 1:
+                pending += level.halves()
+                continue
             splits, sides = self.best_splits(tree, ids, counts)
             settled, is_open = self.extend(ids, splits, sides)
             grown.append(settled)
-            tested = codes.take(live * codes.shape[1] + self.bins.column[splits].take(at))
+            if not is_open.any():
+                continue
+            tested = codes_by_column.take((self.bins.column[splits] * len(rows)).take(at) + live)
             child = 2 * at + self.bins.goes_right(tested, splits.take(at))
 
             # Only the smaller child is counted; its sibling is the parent minus that.
             smaller = (sides[:, 1].sum(axis=1) < sides[:, 0].sum(axis=1))[:, None] == [False, True]
             counted = np.flatnonzero((smaller & (is_open[:, :1] | is_open[:, 1:])).take(child))
-            partial = self.histograms(cells.take(live[counted], axis=0), copies[live[counted]], at[counted], len(ids))
+            partial = count(live.take(counted), at.take(counted), len(ids))
             parent, side = is_open.nonzero()
             counts = np.concatenate([counts - partial, partial]).take(parent + len(ids) * smaller[parent, side], axis=0)
 
-            staying = np.flatnonzero(is_open.take(child))
-            live, at, ids = live[staying], (is_open.cumsum() - 1).take(child[staying]), 2 * ids[parent] + side
+            at = np.where(is_open.ravel(), is_open.cumsum() - 1, -1).take(child)
+            stays = at >= 0
+            pending.append(_Level(2 * ids[parent] + side, counts, live[stays], at[stays]))
         return _by_id(grown)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from roadsignal.functions.sql import array_mean, array_std, literal, named
 from roadsignal.ml.flow import forest_classifier, score
-from roadsignal.ml.forest import DEEPEST
+from roadsignal.ml.trees import DEEPEST
 from roadsignal.operators.metrics import F1_MACRO, N_SCORED, confusion_counts
 from roadsignal.operators.ordering import rank_categories
 from roadsignal.operators.reshape import stack, union_all

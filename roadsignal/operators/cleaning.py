@@ -15,6 +15,11 @@ from roadsignal.schema import CONFIRMED, FIRST_YEAR, LABEL
 # A step is a name and any table-to-table function.
 Step = tuple[str, Callable[[DataFrame], DataFrame]]
 
+# The names of the standard steps in the audit log.
+DROP_DUPLICATES = "quitar_duplicados"
+DROP_YEARS = "quitar_anio_ruido"
+BUILD_TARGET = "construir_target"
+
 _SURVIVED = "_steps_survived"
 
 
@@ -40,16 +45,16 @@ class Derive:
 
 def drop_duplicate_closures() -> Step:
     """Drop reports of an event that was reported before: they say nothing about truthfulness."""
-    return "quitar_duplicados", Keep(f"not {is_duplicate('codigo_cierre')}")
+    return DROP_DUPLICATES, Keep(f"not {is_duplicate('codigo_cierre')}")
 
 
 def drop_boundary_years(first_year: int = FIRST_YEAR) -> Step:
     """Drop the stray reports from before the first fully covered year."""
-    return "quitar_anio_ruido", Keep(f"anio >= {first_year}")
+    return DROP_YEARS, Keep(f"anio >= {first_year}")
 
 
 def build_target(real_codes: Sequence[str] = (CONFIRMED,)) -> Step:
-    return "construir_target", Derive({LABEL: real_flag("codigo_cierre", real_codes)})
+    return BUILD_TARGET, Derive({LABEL: real_flag("codigo_cierre", real_codes)})
 
 
 def standard_steps() -> list[Step]:

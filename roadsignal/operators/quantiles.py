@@ -56,7 +56,7 @@ def exact_quantiles(
     # long as n >= accuracy; shorter columns are ranked whole.
     margin = 3 / accuracy
     edges = [min(max(p + side, 0.0), 1.0) for p in sorted(probabilities) for side in (-margin, margin)]
-    sketches = sketch_quantiles(rows, columns, edges, accuracy).where("n > 0").collect()
+    sketches = sketch_quantiles(rows, columns, edges, accuracy).where("n > 0").collect() if columns else []
     if not sketches:
         return {}
     snapped = {name: _snap(name, brackets) if n >= accuracy else quoted(name) for name, n, brackets in sketches}
@@ -78,11 +78,9 @@ def quantiles_of_counts(
 ) -> dict[str, list[Quantile]]:
     """Quantiles from ``finite_value_counts``, given each column's size and a bound on its distinct values."""
     places = {name: [p * (n - 1) for p in probabilities] for name, n in sizes.items()}
-    wanted = " or ".join(
-        f"(column_name = {literal(name)} and upto > {math.floor(place)} and upto - n <= {math.ceil(place)})"
-        for name in places
-        for place in places[name]
-    )
+    ranks = {name: sorted({*map(math.floor, at), *map(math.ceil, at)}) for name, at in places.items()}
+    of_column = " ".join(f"when {literal(name)} then array({listed(ranks[name])})" for name in ranks)
+    wanted = f"exists(case column_name {of_column} end, place -> upto - n <= place and place < upto)"
     ordered = OrderedRows.of(counts, ["value"], ["column_name"], max_values).running_totals(upto="n")
     # At most two rows per column and probability.
     found = ordered.rows.where(wanted).collect()

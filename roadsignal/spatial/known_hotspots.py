@@ -43,8 +43,10 @@ class KnownHotspots:
     def flag(self, reports: DataFrame) -> DataFrame:
         """Add the lowest ``cluster_id`` with a core in reach, ``in_hotspot`` and ``hotspot_pct_real``."""
         positions = measure(distinct_positions(reports).selectExpr("*", "monotonically_increasing_id() as label"))
+        # With many cores, counting the load also pays for few reports: tiles without any are skipped.
+        load = max(positions.n_rows, self.cores.n_points)
         inside = (
-            labels_within(self.cores, positions.rows, self.cores.points, self.radius_m, positions.n_rows)
+            labels_within(self.cores, positions.rows, self.cores.points, self.radius_m, load)
             .groupBy("label")
             .agg(*named(cluster_id="min(other_label)"))
             .join(self.rates, "cluster_id")

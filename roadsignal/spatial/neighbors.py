@@ -192,6 +192,7 @@ def k_distances(tiling: Tiling, k: int, asked: str = "true", limit: float = math
     own = final.drop("radius").schema
     schema = StructType(list(own)).add("distances", ArrayType(DoubleType()))
     load = min(n_bounded, tiling.own_load(limit))
+    # Each tile in reach of a point sends at most k distances for it.
     merged = (
         tiling.search(bounded, _weighted_points(tiling), answer, schema, limit, load)
         .groupBy(own.names)
