@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -34,6 +35,15 @@ def medium_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="module")
+def side_by_side(request):
+    """Start ``work(query)`` for all selected tests of a module at once, as each mostly waits for tiny jobs."""
+    selected = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
+    queries, pool = [item.callspec.params["query"] for item in selected], ThreadPoolExecutor(4)
+    yield lambda work: {query: pool.submit(work, query) for query in queries}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Make small tables take the paths of large ones: no broadcasts, and many partitions and ranges."""

@@ -1,7 +1,5 @@
 """Every query that SQL can state gives the rows that DuckDB gives for that SQL, on rough data."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from roadsignal.plans import (
@@ -100,7 +98,7 @@ STATED_IN_SQL = {
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, small_data, tmp_path_factory):
+def comparisons(side_by_side, spark, small_data, tmp_path_factory):
     """The selected comparisons, run side by side because each one mostly waits for tiny Spark jobs."""
     data_dir = roughen(small_data, tmp_path_factory.mktemp("rough"))
 
@@ -109,10 +107,7 @@ def comparisons(request, spark, small_data, tmp_path_factory):
         assert "CartesianProduct" not in plan_of(result) and "NestedLoopJoin" not in plan_of(result)
         assert_matches_sql(result, STATED_IN_SQL[query], data_dir)
 
-    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {query: pool.submit(compare, query) for query in selected}
-    pool.shutdown(cancel_futures=True)
+    return side_by_side(compare)
 
 
 @pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
