@@ -94,7 +94,7 @@ class Growth:
         return self._branches(shares.repartitionById(n_tasks, "tree").selectExpr("*", trees))
 
     def _with_crowns(self, trees: range) -> DataFrame:
-        crowns = {tree: _Crown({ROOT: self.n_rows}) for tree in trees}
+        crowns = {tree: _Crown({ROOT: int(self.n_rows * self.splitter.draw_share)}) for tree in trees}
         while (large_nodes := self._share(crowns, larger_than=self.task_rows)).value:
             # One row per large node, so no more than the crowns have nodes.
             for tree, node, split, sides in self._best_splits(large_nodes).collect():

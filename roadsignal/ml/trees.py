@@ -24,8 +24,6 @@ TURN_BYTES = 64 * 2**20
 # A level with larger histograms than this is grown in halves, which bounds the memory of a task.
 MAX_HISTOGRAM_CELLS = 1_000_000
 
-_POISSON_STEPS = (np.cumsum([math.exp(-1) / math.factorial(n) for n in range(9)]) * 2.0**64).astype(np.uint64)
-
 
 def _scramble(values: np.ndarray, stream: int) -> np.ndarray:
     """The SplitMix64 mix (Steele et al., 2014) of 64-bit values, different for each ``stream``."""
@@ -136,11 +134,13 @@ class Splitter:
     max_depth: int
     min_leaf: int
     seed: int
+    draw_share: float = 1.0
 
     def bootstrap(self, tree: int, rows: np.ndarray) -> np.ndarray:
-        """How often a tree draws each row: Poisson with mean 1, the limit of drawing n out of n."""
-        draws = _scramble(rows["row_id"], (self.seed << 32) + 2 * tree)
-        return sum((draws >= step).view(np.uint8) for step in _POISSON_STEPS)
+        """How often a tree draws each row: Poisson, the limit of drawing ``draw_share`` of many rows."""
+        chances = [math.exp(-self.draw_share) * self.draw_share**n / math.factorial(n) for n in range(9)]
+        uniform = (_scramble(rows["row_id"], (self.seed << 32) + 2 * tree) >> np.uint64(11)).view(np.int64) / 2**53
+        return sum((uniform >= step).view(np.uint8) for step in np.cumsum(chances))
 
     def cells(self, rows: np.ndarray) -> np.ndarray:
         """The cells of a node's (class, bin) histogram that each row falls in."""

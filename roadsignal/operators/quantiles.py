@@ -59,18 +59,31 @@ def exact_quantiles(
     sketches = sketch_quantiles(rows, columns, edges, accuracy).where("n > 0").collect() if columns else []
     if not sketches:
         return {}
-    snapped = {name: _snap(name, brackets) if n >= accuracy else quoted(name) for name, n, brackets in sketches}
-    narrowed = rows.select(*named(**snapped))
     sizes = {name: n for name, n, _ in sketches}
+    brackets = {name: _just_outside(estimates) if n >= accuracy else [] for name, n, estimates in sketches}
+    narrowed = rows.select(*named(**{name: _snap(name, brackets[name]) for name in sizes}))
     max_values = accuracy + 3 * margin * len(probabilities) * max(sizes.values())
-    return quantiles_of_counts(finite_value_counts(narrowed, sizes), sizes, probabilities, max_values)
+    found = quantiles_of_counts(finite_value_counts(narrowed, sizes), sizes, probabilities, max_values)
 
+    # A quantile can only land on a bracket's edge if the sketch broke its error bound.
+    if any({q.below, q.above} & {*bracket} for name in found for q in found[name] for bracket in brackets[name]):
+        return quantiles_of_counts(finite_value_counts(rows, sizes), sizes, probabilities)
+    return found
 
-def _snap(name: str, brackets: Sequence[float]) -> str:
+
+def _just_outside(estimates: Sequence[float]) -> list[tuple[float, float]]:
+    """For each low and high estimate, the closest edges that have both strictly between them."""
+    pairs = zip(estimates[::2], estimates[1::2])
+    return [(math.nextafter(low, -math.inf), math.nextafter(high, math.inf)) for low, high in pairs]
+
+
+def _snap(name: str, brackets: Sequence[tuple[float, float]]) -> str:
     """Move values outside all brackets onto a bracket's edge, which changes no rank inside one."""
-    value, edges = quoted(name), [double(edge) for edge in brackets]
-    cases = [f"when {value} <= {high} then greatest({value}, {low})" for low, high in zip(edges[::2], edges[1::2])]
-    return f"case when {finite(name)} is null then null {' '.join(cases)} else {edges[-1]} end"
+    value = quoted(name)
+    if not brackets:
+        return value
+    cases = [f"when {value} <= {double(high)} then greatest({value}, {double(low)})" for low, high in brackets]
+    return f"case when {finite(name)} is null then null {' '.join(cases)} else {double(brackets[-1][1])} end"
 
 
 def quantiles_of_counts(

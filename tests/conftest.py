@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
         # A zone with daylight saving, so that any accidental zone conversion shows.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

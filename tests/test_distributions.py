@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from roadsignal.operators import categories, distributions
+from roadsignal.operators import categories, distributions, quantiles
 from roadsignal.operators.quantiles import exact_quantiles
 from roadsignal.plans import exploration
 from roadsignal.plans.inputs import prepared_reports
@@ -29,9 +29,16 @@ def test_quantiles_are_exact_however_coarse_the_sketch(spark, either_size):
     found = exact_quantiles(rows.repartition(5), list(data), levels, accuracy=100)
 
     assert set(found) == {"smooth", "tied", "gaps"}
-    for name, quantiles in found.items():
+    for name, ours in found.items():
         expected = np.nanquantile(data[name], levels)
-        assert [quantile.value for quantile in quantiles] == pytest.approx(expected, rel=1e-12)
+        assert [quantile.value for quantile in ours] == pytest.approx(expected, rel=1e-12)
+
+
+def test_quantiles_stay_exact_even_if_the_sketch_is_wrong(spark, monkeypatch):
+    sketch = quantiles.sketch_quantiles
+    monkeypatch.setattr(quantiles, "sketch_quantiles", lambda rows, *rest: sketch(rows.selectExpr("-x as x"), *rest))
+    (median,) = exact_quantiles(column(spark, *range(500)), ["x"], [0.5], accuracy=100)["x"]
+    assert median.value == 249.5
 
 
 def test_summary_of_ordinary_constant_single_and_empty_columns(spark):
