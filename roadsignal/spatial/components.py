@@ -1,4 +1,9 @@
-"""Connected components by repeated local contraction."""
+"""Connected components by repeated local contraction (after Łącki, Mirrokni and Włodarczyk, 2018).
+
+A group of connected nodes is led by the one with the lowest hash. Hashes rather than ids decide,
+because ids that rise along a chain would make nearly every node a leader and the graph grow
+instead of shrink. Distinct 64-bit integers have distinct ``xxhash64`` values.
+"""
 
 from __future__ import annotations
 
@@ -13,12 +18,13 @@ from roadsignal.runtime import Measured, measure
 
 
 def _local_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace one task's edges by an edge from each node to the lowest node they connect it with."""
-    edges = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not edges:
+    """Each node of one task's edges with the leader of what those edges connect it to."""
+    if not (batches := list(batches)):
         return
-    nodes, ends = np.unique(np.concatenate(edges, axis=1), return_inverse=True)
-    ends, parent = ends.reshape(2, -1), np.arange(len(nodes))
+    a, b, hash_a, hash_b = (column.to_numpy() for column in pa.Table.from_batches(batches))
+    _, first, ends = np.unique(np.concatenate([hash_a, hash_b]), return_index=True, return_inverse=True)
+    nodes, ends = np.concatenate([a, b])[first], ends.reshape(2, -1)
+    parent = np.arange(len(nodes))
     while ends.size:
         np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(parent, grandparent := parent[parent]):
@@ -28,24 +34,29 @@ def _local_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     yield pa.record_batch({"node": nodes, "component": nodes[parent]})
 
 
+def _by_node(edges: DataFrame) -> DataFrame:
+    """Bring each node's edges together. Adaptive execution splits those of a node with very many."""
+    both_ways = edges.selectExpr("stack(2, a, b, b, a) as (a, b)")
+    is_adaptive = edges.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+    return both_ways.hint("rebalance", "a") if is_adaptive else both_ways.repartition("a")
+
+
 def connected_components(edges: DataFrame) -> Measured:
-    """For integer edges (``a``, ``b``), each ``node`` with the lowest node of its ``component``.
+    """For edges (``a``, ``b``) between long integers, each ``node`` with the leader of its ``component``.
 
-    Every task solves the edges it holds. Where tasks disagree about a node, their answers are
-    linked into a smaller graph, which is solved the same way. A task sees whole neighbourhoods, so
-    reach about doubles at each level and even a very long chain needs only a few.
+    Every task solves the edges it holds. Where tasks disagree about a node, their leaders are linked
+    into a graph a fraction of the size, which is solved the same way.
     """
-    # Rebalancing merges small partitions and splits that of a node with very many edges.
-    both_ways = edges.selectExpr("stack(2, a, b, b, a) as (a, b)").hint("rebalance", "a")
-    stars = measure(both_ways.mapInArrow(_local_components, "node long, component long"))
-    if stars.rows.rdd.getNumPartitions() <= 1:
-        return stars
-
-    lowest = measure(stars.rows.groupBy("node").agg(*named(component="min(component)")))
-    answers = stars.rows.toDF("node", "a").join(lowest.join_side().toDF("node", "b"), "node")
-    links = measure(answers.where("a != b").select("a", "b").distinct())
+    hashed = _by_node(edges).select("*", *named(hash_a="xxhash64(a)", hash_b="xxhash64(b)"))
+    answers = measure(hashed.mapInArrow(_local_components, "node long, component long"))
+    if answers.rows.rdd.getNumPartitions() <= 1:
+        return answers
+
+    agreed = measure(answers.rows.groupBy("node").agg(*named(component="min_by(component, xxhash64(component))")))
+    leaders = answers.rows.toDF("node", "a").join(agreed.join_side().toDF("node", "b"), "node")
+    links = measure(leaders.where("a != b").select("a", "b").distinct())
     if not links.n_rows:
-        return lowest
+        return agreed
     merged = connected_components(links.rows).join_side().toDF("component", "merged")
-    relabelled = lowest.rows.join(merged, "component", "left")
+    relabelled = agreed.rows.join(merged, "component", "left")
     return measure(relabelled.selectExpr("node", "coalesce(merged, component) as component"))

@@ -6,7 +6,7 @@ import pytest
 from roadsignal.functions.geo import CITY
 from roadsignal.plans import hotspots, hotspots_sql
 from roadsignal.plans.inputs import projected_reports
-from roadsignal.spatial import clusters
+from roadsignal.spatial import clusters, components
 from roadsignal.spatial.components import connected_components
 from roadsignal.spatial.dbscan import Density, approximate_dbscan, dbscan
 from roadsignal.spatial.tiles import TILE_CAPACITY
@@ -45,12 +45,19 @@ def test_clusters_match_brute_force_on_the_paths_for_large_dense_data(spark, as_
     assert_exact_clustering(spark, np.concatenate([awkward_points(), *streets]), Density(25, 5), capacity=150)
 
 
-def test_components_of_long_chains_and_a_hub_across_many_tasks(spark, as_if_large):
-    ids = np.random.default_rng(0).permutation(1_200).tolist()
-    chain, star = ids[:600], ids[600:]
-    edges = [*zip(chain, chain[1:]), *[(star[0], node) for node in star], (5_000, 5_000)]
-    expected = [(node, min(group)) for group in (chain, star, [5_000]) for node in group]
-    assert_same_rows(connected_components(table(spark, edges, "a long, b long")).rows, expected)
+def test_components_of_an_ordered_chain_and_a_hub_shrink_at_every_level(spark, as_if_large, monkeypatch):
+    chain, star, n_edges = range(1_000), range(2_000, 2_300), []
+    edges = [*zip(chain, chain[1:]), *[(star[0], node) for node in star], (-5, -5)]
+
+    def counting(level):
+        n_edges.append(level.count())
+        return connected_components(level)
+
+    monkeypatch.setattr(components, "connected_components", counting)
+    found = counting(table(spark, edges, "a long, b long")).rows.toPandas()
+
+    assert sorted(found.groupby("component").node.agg(sorted)) == [[-5], list(chain), list(star)]
+    assert len(n_edges) > 2 and n_edges == sorted(n_edges, reverse=True)
 
 
 def assert_between_tight_and_loose(points, labels, radius, min_reports):
