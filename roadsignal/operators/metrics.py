@@ -15,6 +15,7 @@ from roadsignal.operators.categories import MIN_SUPPORT
 from roadsignal.operators.ordering import OrderedRows, rank_categories, top_k, window
 from roadsignal.operators.reshape import count_by, records, stack
 from roadsignal.operators.skew import join_back
+from roadsignal.runtime import for_sketching
 from roadsignal.schema import KEY, LABEL
 
 MODEL = "model_name"
@@ -128,7 +129,8 @@ def estimate_auc(scored: DataFrame, n_quantiles: int = 1_000) -> DataFrame:
     levels = ", ".join(f"{(no + 0.5) / n_quantiles!r}D" for no in range(n_quantiles))
     sketch = f"percentile_approx(p_real, array({levels}), {4 * n_quantiles})"
     stand_ins = (
-        scored.groupBy(MODEL, LABEL)
+        for_sketching(scored)
+        .groupBy(MODEL, LABEL)
         .agg(*named(n="count(1)", quantiles=sketch))
         .selectExpr(MODEL, f"int({LABEL}) as real", f"1 - {LABEL} as other", "n", "explode(quantiles) as p_real")
     )

@@ -12,6 +12,7 @@ from roadsignal.functions.reports import calendar_parts, time_band
 from roadsignal.functions.sql import listed, named, percent, quoted, total
 from roadsignal.operators.ordering import rank_categories
 from roadsignal.operators.reshape import aggregate_each, count_by, in_domain_order, long_form, stack
+from roadsignal.runtime import for_sketching
 from roadsignal.schema import CLOSURE_TEXTS, INTAKE_FEATURES, FeatureSpec
 
 
@@ -116,5 +117,5 @@ def estimate_cardinalities(rows: DataFrame, precision: int = 14) -> DataFrame:
     # Only a merged sketch estimates from its registers alone, regardless of the order of the rows.
     sketch = f"hll_sketch_agg(value, {precision})"
     estimates = named(n_filled="count(value)", approx_distinct=f"hll_sketch_estimate(hll_union({sketch}, {sketch}))")
-    figures = long_form(hashes, rows.columns, "long").groupBy("column_name").agg(*estimates)
+    figures = long_form(for_sketching(hashes), rows.columns, "long").groupBy("column_name").agg(*estimates)
     return in_domain_order(figures, "column_name", rows.columns).drop("position").fillna(0)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from roadsignal.functions.sql import double, finite, listed, literal, named, quoted
 from roadsignal.operators.ordering import OrderedRows
 from roadsignal.operators.reshape import aggregate_each, finite_value_counts
+from roadsignal.runtime import for_sketching
 
 QUARTILES = (0.25, 0.5, 0.75)
 SKETCH_ACCURACY = 2_000
@@ -45,7 +46,7 @@ def sketch_quantiles(
         name: {"n": f"count({finite(name)})", "estimates": f"percentile_approx({finite(name)}, {levels}, {accuracy})"}
         for name in columns
     }
-    return aggregate_each(rows, "column_name", figures)
+    return aggregate_each(for_sketching(rows), "column_name", figures)
 
 
 def exact_quantiles(

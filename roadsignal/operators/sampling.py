@@ -42,7 +42,11 @@ def expand_with_row_ids(stored: DataFrame, weight: str, heaviest: int, keys: Seq
 
 
 def with_row_ids(rows: DataFrame, key: str = KEY) -> DataFrame:
-    """Give rows a repeatable identity, under which copies of a row are drawn independently."""
+    """Give rows a repeatable identity, under which copies of a row are drawn independently.
+
+    The identity comes from the key alone, so a report is drawn alike whichever columns are kept.
+    Rows that share a key are expected to be copies; any that differ tend to be drawn together.
+    """
     if ROW_ID in rows.columns:
         return rows
     distinct = _collapse_copies(rows)

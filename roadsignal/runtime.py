@@ -21,6 +21,7 @@ T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 6
+MAX_SKETCH_TASKS = 4_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -106,6 +107,11 @@ def use_all_cores(stored: DataFrame) -> DataFrame:
     return stored.repartition(cores) if stored.rdd.getNumPartitions() < cores else stored
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Bound the tasks that sketch ``rows``, since one task merges all their sketches. Nothing is shuffled."""
+    return rows.coalesce(MAX_SKETCH_TASKS)
+
+
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs side by side and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
