@@ -31,13 +31,15 @@ SELECT row_number() OVER (ORDER BY count(*) DESC, codigo_cierre NULLS LAST)::INT
 FROM incident_reports GROUP BY codigo_cierre
 """
 
-TARGET_BALANCES = f"""
-WITH {PREPARED}
-SELECT definition, count(*) FILTER (is_real = 1) AS n_real, count(*) FILTER (is_real = 0) AS n_other,
+_BALANCE = """
+SELECT '{name}' AS definition, count(*) FILTER (is_real = 1) AS n_real, count(*) FILTER (is_real = 0) AS n_other,
     avg(is_real) AS real_share
-FROM (SELECT 'standard' AS definition, is_real FROM prepared
-    UNION ALL SELECT 'duplicates_real', coalesce(codigo_cierre IN ('A', 'D'), false)::INT FROM incident_reports)
-GROUP BY definition
+FROM {name}"""
+
+TARGET_BALANCES = f"""
+WITH {PREPARED}, standard AS (FROM prepared),
+duplicates_real AS (SELECT coalesce(codigo_cierre IN ('A', 'D'), false)::INT AS is_real FROM incident_reports)
+{each(_BALANCE, ["standard", "duplicates_real"])}
 """
 
 CLASS_BALANCE = f"""
@@ -101,9 +103,11 @@ CLIPPED_CLOSING_TIMES = f"WITH {_CLOSING} SELECT folio, v AS tiempo_cierre_min,
 
 CLOSING_TIME_BOXPLOT = f"""
 WITH {_CLOSING},
-variants AS (SELECT 'raw' AS variant, v FROM closing UNION ALL SELECT 'clipped', clipped FROM closing),
+variants AS (
+    SELECT variant, CASE variant WHEN 'raw' THEN v ELSE clipped END AS v
+    FROM (VALUES ('raw'), ('clipped')) t(variant) LEFT JOIN closing ON true),
 boxes AS (
-    SELECT variant, count(*) AS n, min(v) AS min_value, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+    SELECT variant, count(v) AS n, min(v) AS min_value, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
         quantile_cont(v, 0.75) AS q3, max(v) AS max_value
     FROM variants GROUP BY variant),
 whiskers AS (
@@ -215,7 +219,7 @@ FROM prepared WHERE tipo_entrada IS NOT NULL AND list_contains({BANDS}, franja)
 GROUP BY tipo_entrada HAVING count(*) >= 100
 """
 
-_NUMBERED_VALUES = "SELECT row_no, '{name}' AS name, {name}::DOUBLE AS v FROM numbered WHERE {name} IS NOT NULL"
+_NUMBERED_VALUES = "SELECT row_no, '{name}' AS name, {name}::DOUBLE AS v FROM numbered"
 
 SPEARMAN_MATRIX = f"""
 WITH {PREPARED},
@@ -227,9 +231,11 @@ ranks AS (
             + count(*) OVER (PARTITION BY a.name, b.name, a.v) / 2 AS x,
         rank() OVER (PARTITION BY a.name, b.name ORDER BY b.v)
             + count(*) OVER (PARTITION BY a.name, b.name, b.v) / 2 AS y
-    FROM long a JOIN long b USING (row_no))
-SELECT column_a, column_b, count(*) AS n, CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS rho
-FROM ranks GROUP BY column_a, column_b
+    FROM long a JOIN long b USING (row_no) WHERE a.v IS NOT NULL AND b.v IS NOT NULL),
+names AS (SELECT unnest({[*NUMERIC_COLUMNS, "is_real"]}))
+SELECT column_a, column_b, count(x) AS n, CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS rho
+FROM names a(column_a) JOIN names b(column_b) ON true LEFT JOIN ranks USING (column_a, column_b)
+GROUP BY column_a, column_b
 """
 
 _ASSOCIATION = f"""

@@ -31,7 +31,7 @@ _K_DISTANCES = f"""{POSITIONS},
 per_position AS (
     SELECT a.x_m, a.y_m, sqrt(min({SQUARED_DISTANCE}, 200)[200]) AS k_distance_m
     FROM positions a, projected b WHERE b.x_m IS NOT NULL GROUP BY a.x_m, a.y_m),
-k_distances AS (SELECT k_distance_m FROM projected JOIN per_position USING (x_m, y_m))"""
+k_distances AS (SELECT folio, k_distance_m FROM projected JOIN per_position USING (x_m, y_m))"""
 
 K_DISTANCE_CURVE = f"""
 WITH {_K_DISTANCES}
@@ -41,7 +41,7 @@ FROM k_distances WHERE k_distance_m IS NOT NULL
 
 DENSE_SHARE = f"""
 WITH {_K_DISTANCES}
-SELECT radius_m, count(*) AS n_points, count(*) FILTER (k_distance_m <= radius_m) AS n_dense,
-    n_dense / n_points AS dense_share
-FROM k_distances, (VALUES (50), (100), (150), (200), (300)) r(radius_m) GROUP BY radius_m
+SELECT radius_m, count(folio) AS n_points, count(*) FILTER (k_distance_m <= radius_m) AS n_dense,
+    n_dense / nullif(n_points, 0) AS dense_share
+FROM (VALUES (50), (100), (150), (200), (300)) r(radius_m) LEFT JOIN k_distances ON true GROUP BY radius_m
 """
