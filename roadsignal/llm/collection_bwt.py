@@ -2,7 +2,7 @@
 
 This is the construction of Bauer, Cox and Rosone, with the common-prefix update of Cox, Garofalo, Rosone
 and Sciortino. Each round puts one more suffix of every string into the collection's Burrows-Wheeler
-transform, in one pass from the previous round's file to the next. A *pile* is all suffixes that begin with
+transform, in one pass from the previous round's files to new ones. A *pile* is all suffixes that begin with
 the same symbol. Neighbours in different piles have no common prefix, so a pass holds just a page of whole
 piles in memory and carries nothing but symbol counts from page to page.
 """
@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
 
 import numpy as np
@@ -21,18 +21,17 @@ from pyarrow import fs
 
 from roadsignal.llm import arrays
 
-PAGE_ROWS = 1 << 16
+PAGE_ROWS = 1 << 17
 
 _END = 0
 _SYMBOLS = np.arange(256, dtype=np.uint8)
 
 
 class Page(NamedTuple):
-    """Sorted suffixes: the symbol before each, its common prefix with its predecessor, and where it starts."""
+    """Sorted suffixes: the symbol before each, and its common prefix with its predecessor."""
 
     symbols: np.ndarray
     common: np.ndarray
-    starts: np.ndarray
 
 
 @contextmanager
@@ -48,30 +47,14 @@ def _own_folder(parent: str) -> Iterator[fs.FileSystem]:
         system.delete_dir(folder)
 
 
-class _RoundFiles:
-    """One file per field of a page, all written or all read from start to end. Files that were read are removed."""
+def _file_names(column: int) -> list[str]:
+    return [f"{field}-{column}" for field in Page._fields]
 
-    def __init__(self, folder: fs.FileSystem, column: int, types: Page, writing: bool):
-        self.folder, self.types, self.writing = folder, types, writing
-        self.names = [f"{column}-{field}" for field in Page._fields]
-        self.streams = list(map(folder.open_output_stream if writing else folder.open_input_stream, self.names))
 
-    def __enter__(self) -> _RoundFiles:
-        return self
-
-    def __exit__(self, *_) -> None:
-        for name, stream in zip(self.names, self.streams):
-            stream.close()
-            if not self.writing:
-                self.folder.delete_file(name)
-
-    def read(self, n_rows: int) -> Page:
-        fields = zip(self.streams, self.types)
-        return Page(*(np.frombuffer(stream.read_buffer(n_rows * kind.itemsize), kind) for stream, kind in fields))
-
-    def write(self, page: Page) -> None:
-        for stream, values in zip(self.streams, page):
-            stream.write(pa.py_buffer(values))
+@contextmanager
+def _opened(open_file: Callable[[str], pa.NativeFile], column: int) -> Iterator[list[pa.NativeFile]]:
+    with ExitStack() as stack:
+        yield [stack.enter_context(open_file(name)) for name in _file_names(column)]
 
 
 def _inserted(old: Page, new: Page, rows: np.ndarray, is_new: np.ndarray) -> Page:
@@ -103,54 +86,98 @@ def _extended(page: Page, rows: np.ndarray, is_new: np.ndarray, seen: np.ndarray
     return ranks, np.stack([least[:, 0] * has_before, least[:, 1] * has_after])
 
 
-def sorted_suffixes(strings: pa.Array, max_common: int, scratch_dir: str, page_rows: int = PAGE_ROWS) -> Iterator[Page]:
-    """All suffixes of ``strings``, the empty ones first, in pages of whole piles.
-
-    Strings must lack the byte 0xFF, as pieces of UTF-8 do: symbols are bytes plus one, and 0 ends a string.
-    Starts count bytes through all strings, and common prefixes are counted up to ``max_common``.
-    """
-    data, offsets = arrays.flat(strings)
-    text, lengths = data + np.uint8(1), np.diff(offsets)
-    longest = int(lengths.max(initial=0))
-    types = Page(np.dtype(np.uint8), np.min_scalar_type(max_common + 1), np.min_scalar_type(len(text)))
-    sizes, symbols = np.zeros(256, np.int64), np.zeros(0, np.uint8)
-    starts, ranks, common = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((2, 0), types.common)
+class CollectionIndex:
+    """One row per suffix of the strings, in sorted order with the empty ones first, held in a folder."""
+
+    def __init__(self, strings: pa.Array, max_common: int, folder: fs.FileSystem, page_rows: int):
+        data, offsets = arrays.flat(strings)
+        self.folder, self.max_common, self.page_rows = folder, max_common, page_rows
+        self.common_type = np.min_scalar_type(max_common + 1)
+        self.row_type = np.min_scalar_type(len(data) + len(strings))
+        self.n_columns = int(np.diff(offsets).max(initial=0)) + 1
+        self._build(data + np.uint8(1), offsets)
+
+    def pages(self) -> Iterator[Page]:
+        with _opened(self.folder.open_input_stream, 0) as source:
+            for n_rows in self.page_sizes:
+                yield self._read_page(source, n_rows)
+
+    def locate(self, rows: np.ndarray) -> np.ndarray:
+        """Where the suffixes in ``rows`` start, in bytes through all strings, by undoing the rounds one by one."""
+        starts, missing = np.empty(len(rows), np.int64), np.arange(len(rows))
+        for column in range(self.n_columns):
+            if not len(missing):
+                break
+            with self.folder.open_input_stream(f"inserted-{column}") as log:
+                new_rows, new_starts = np.frombuffer(log.read(), self.row_type).reshape(2, -1)
+            n_before = np.searchsorted(new_rows, rows)
+            is_new = new_rows.take(n_before, mode="clip") == rows
+            starts[missing[is_new]] = new_starts[n_before[is_new]]
+            missing, rows = missing[~is_new], (rows - n_before)[~is_new]
+        return starts
+
+    def _read_page(self, source: list[pa.NativeFile], n_rows: int) -> Page:
+        fields = zip(source, (np.dtype(np.uint8), self.common_type))
+        return Page(*(np.frombuffer(stream.read_buffer(n_rows * kind.itemsize), kind) for stream, kind in fields))
 
-    with _own_folder(scratch_dir) as folder:
-        with _RoundFiles(folder, longest + 1, types, writing=True):
-            pass
-        for column in range(longest, -1, -1):
+    def _build(self, text: np.ndarray, offsets: np.ndarray) -> None:
+        lengths, sizes, symbols = np.diff(offsets), np.zeros(256, np.int64), np.zeros(0, np.uint8)
+        starts, ranks, common = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((2, 0), self.common_type)
+        for name in _file_names(self.n_columns):
+            self.folder.open_output_stream(name).close()
+        for column in reversed(range(self.n_columns)):
             # Strings join with their empty suffix when the sweep from right to left reaches their end.
             joining = offsets[1:][lengths == column]
             sizes[_END] = len(starts) + len(joining)
-            piles, order = arrays.offsets_of(sizes), np.argsort(symbols, kind="stable")
-            rows = np.concatenate([np.arange(len(starts), sizes[_END]), (piles.take(symbols) + ranks).take(order)])
+            order, rows = np.argsort(symbols, kind="stable"), arrays.offsets_of(sizes).take(symbols) + ranks
+            rows = np.concatenate([np.arange(len(starts), sizes[_END]), rows.take(order)])
             starts = np.concatenate([joining, starts.take(order) - 1])
-            before, after = np.pad(np.minimum(common.take(order, axis=1) + 1, max_common), [(0, 0), (len(joining), 0)])
+            common = np.pad(np.minimum(common.take(order, axis=1) + 1, self.max_common), [(0, 0), (len(joining), 0)])
             symbols = text.take(starts - 1) if column else np.full(len(starts), _END, np.uint8)
-            ranks, common = np.empty(len(rows), np.int64), np.empty((2, len(rows)), types.common)
-            pages, sizes = list(arrays.portions(sizes, page_rows)), np.zeros(256, np.int64)
-
-            with (
-                _RoundFiles(folder, column + 1, types, writing=False) as source,
-                _RoundFiles(folder, column, types, writing=True) as target,
-            ):
-                for first, last in pages:
-                    top, n_rows = piles[first], piles[last] - piles[first]
-                    new = slice(*np.searchsorted(rows, [top, top + n_rows]))
-                    at, is_new = rows[new] - top, np.zeros(n_rows, bool)
-                    is_new[at] = True
-                    page = _inserted(source.read(n_rows - len(at)), Page(symbols[new], 0, starts[new]), at, is_new)
-                    if len(at):
-                        # What falls off the end lands on the first row, which starts a pile and is reset.
-                        page.common.put(at + 1, after[new], mode="wrap")
-                        page.common[at] = before[new]
-                        page.common.put(piles[first:last] - top, 0, mode="wrap")
-                        ranks[new], common[:, new] = _extended(page, at, is_new, sizes)
-                    else:
-                        sizes += np.bincount(page.symbols, minlength=256)
-                    target.write(page)
-
-        with _RoundFiles(folder, 0, types, writing=False) as source:
-            for first, last in pages:
-                yield source.read(piles[last] - piles[first])
+            with self.folder.open_output_stream(f"inserted-{column}") as log:
+                log.write(np.concatenate([rows, starts], dtype=self.row_type, casting="unsafe"))
+            sizes, ranks, common = self._insert(column, sizes, rows, symbols, *common)
+
+    def _insert(self, column: int, sizes: np.ndarray, rows: np.ndarray, symbols: np.ndarray, before, after):
+        """One round: merge new ``rows``, with their common prefixes on both sides, into piles that reach ``sizes``.
+
+        Returns the next round's pile sizes, and the ranks and common prefixes of the suffixes that it will insert.
+        """
+        piles, pages = arrays.offsets_of(sizes), list(arrays.portions(sizes, self.page_rows))
+        self.page_sizes = [piles[last] - piles[first] for first, last in pages]
+        seen, ranks, common = np.zeros_like(sizes), np.empty_like(rows), np.empty((2, len(rows)), self.common_type)
+        with (
+            _opened(self.folder.open_input_stream, column + 1) as source,
+            _opened(self.folder.open_output_stream, column) as target,
+        ):
+            for (first, last), n_rows in zip(pages, self.page_sizes):
+                new = slice(*np.searchsorted(rows, piles[[first, last]]))
+                at, is_new = rows[new] - piles[first], np.zeros(n_rows, bool)
+                is_new[at] = True
+                page = _inserted(self._read_page(source, n_rows - len(at)), Page(symbols[new], 0), at, is_new)
+                if len(at):
+                    # What falls off the end lands on the first row, which starts a pile and is reset.
+                    page.common.put(at + 1, after[new], mode="wrap")
+                    page.common[at] = before[new]
+                    page.common.put(piles[first:last] - piles[first], 0, mode="wrap")
+                    ranks[new], common[:, new] = _extended(page, at, is_new, seen)
+                else:
+                    seen += np.bincount(page.symbols, minlength=256)
+                for stream, values in zip(target, page):
+                    stream.write(values)
+        for name in _file_names(column + 1):
+            self.folder.delete_file(name)
+        return seen, ranks, common
+
+
+@contextmanager
+def sorted_suffixes(
+    strings: pa.Array, max_common: int, scratch_dir: str, page_rows: int = PAGE_ROWS
+) -> Iterator[CollectionIndex]:
+    """Index ``strings`` in a folder of its own under ``scratch_dir``, for the length of a ``with`` block.
+
+    Strings must lack the byte 0xFF, as pieces of UTF-8 do: symbols are bytes plus one, and 0 ends a string.
+    Common prefixes are counted up to ``max_common``.
+    """
+    with _own_folder(scratch_dir) as folder:
+        yield CollectionIndex(strings, max_common, folder, page_rows)

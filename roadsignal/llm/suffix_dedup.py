@@ -19,17 +19,15 @@ _BYTES = Alphabet(bytes, partial(np.frombuffer, dtype=np.uint8), bytes, b"", rar
 
 def _held_earlier(excerpts: Excerpts, min_bytes: int, scratch_dir: str) -> tuple[np.ndarray, np.ndarray]:
     """Equal windows are neighbours among the sorted suffixes. All but those of the first document go."""
-    offsets = arrays.flat(excerpts.texts)[1]
-    found = [np.zeros((2, 0), np.int64)]
-    for page in sorted_suffixes(excerpts.texts, min_bytes, scratch_dir):
-        continues = page.common >= min_bytes
+    with sorted_suffixes(excerpts.texts, min_bytes, scratch_dir) as index:
+        continues = np.concatenate([page.common >= min_bytes for page in index.pages()])
         rows = np.flatnonzero(continues | np.roll(continues, -1))
-        starts = page.starts[rows].astype(np.int64)
-        numbers = np.searchsorted(offsets, starts, "right") - 1
-        docs, opens = excerpts.first_docs[numbers], ~continues[rows]
-        earliest = np.minimum.reduceat(docs, np.flatnonzero(opens))[np.cumsum(opens) - 1]
-        found.append(np.stack([numbers, starts - offsets[numbers]])[:, docs > earliest])
-    return tuple(np.concatenate(found, axis=1))
+        starts = index.locate(rows)
+    offsets = arrays.flat(excerpts.texts)[1]
+    numbers = np.searchsorted(offsets, starts, "right") - 1
+    docs, opens = excerpts.first_docs[numbers], ~continues[rows]
+    is_later = docs > np.minimum.reduceat(docs, np.flatnonzero(opens))[np.cumsum(opens) - 1]
+    return numbers[is_later], (starts - offsets[numbers])[is_later]
 
 
 def remove_earlier_strings(

@@ -84,8 +84,9 @@ def test_the_texts_are_shuffled_once(spark, small_data):
 @given(st.lists(st.text("ab\0é", max_size=9), max_size=8), st.sampled_from([1, 6, 1000]))
 def test_the_column_wise_construction_sorts_all_suffixes(tmp_path_factory, texts, page_rows):
     strings, folder = [text.encode() for text in texts], tmp_path_factory.mktemp("suffixes")
-    pages = list(sorted_suffixes(pa.array(strings, pa.binary()), 4, str(folder), page_rows))
-    symbols, common, starts = (np.concatenate(field).tolist() for field in zip(*pages))
+    with sorted_suffixes(pa.array(strings, pa.binary()), 4, str(folder), page_rows) as index:
+        symbols, common = (np.concatenate(field).tolist() for field in zip(*index.pages()))
+        starts = index.locate(np.arange(len(symbols))).tolist()
     by_start = [(text[i:], text[i - 1] + 1 if i else 0) for text in strings for i in range(len(text))]
     suffixes = [b""] * len(strings) + [by_start[start][0] for start in starts[len(strings) :]]
 
