@@ -6,6 +6,7 @@ Everything here is Spark SQL, and scoring neither shuffles nor explodes the text
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -14,10 +15,9 @@ from roadsignal.llm.documents import WORD_PATTERN, carried, given, restored, tex
 from roadsignal.operators.ordering import top_k
 from roadsignal.runtime import measure
 
-# A character belongs to the first class that matches it, and to one further class if none does.
+# White space is the first class. Any other character belongs to the first of these that matches it, or to a last one.
 CHARACTER_CLASSES = {
     "plain_letters": r"a-z",
-    "spaces": r"\x20\x09-\x0D",
     "symbols": r"#*$%&|<>",
     "exclamations": r"!?",
     "punctuation": r"\p{P}",
@@ -28,18 +28,9 @@ CHARACTER_CLASSES = {
 N_COMMON_WORDS = 24
 
 _LANGUAGE = "coalesce(string(lang), '') as lang"
-_LETTER_RUNS = f"regexp_extract_all(lower(text), {literal(r'\p{L}+')}, 0)"
-_RESULTS = (
-    "n_words",
-    "word_chars",
-    "n_symbols",
-    "n_dup_lines",
-    "n_repeat_words",
-    "base_failed",
-    "kept",
-    "char_distance",
-    "word_distance",
-)
+# Replacing five characters and splitting at a sixth takes under half the time of matching words.
+_SPACED = reduce(lambda text, code: f"replace({text}, chr({code}), ' ')", range(0x09, 0x0E), "text")
+_WORDS = f"array_remove(split({_SPACED}, ' '), '')"
 
 
 @dataclass(frozen=True)
@@ -48,7 +39,7 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_char_distance: float = 0.22
+    max_char_distance: float = 0.17
     max_word_distance: float = 0.36
     # Histograms of fewer observations than these give no distance and so reject nothing.
     min_chars_judged: int = 200
@@ -63,8 +54,8 @@ def _sum(values: str, zero: str = "0D") -> str:
 
 
 def _class_counts() -> str:
-    """Strips one class after the other, so that only the first step reads the whole text."""
-    steps, rest = {}, "text"
+    """Strips one class after the other, so that only the first steps read much of the text."""
+    steps, rest = {"visible": f"replace({_SPACED}, ' ', '')"}, "visible"
     for name, members in CHARACTER_CLASSES.items():
         steps[f"without_{name}"] = f"regexp_replace({rest}, {literal(f'[{members}]+')}, '')"
         rest = f"without_{name}"
@@ -73,12 +64,12 @@ def _class_counts() -> str:
 
 
 def _common_word_counts() -> str:
-    """The number of all other words, then that of each of the ``common_words``."""
+    """How many of the ``words`` are none of the ``common_words``, then how many are each of these."""
     each = "transform(common_words, (word, i) -> size(hits) - size(array_remove(hits, i + 1)))"
     return given(
         f"array(size(slots) - size(hits)) || {each}",
         listed="array_join(common_words, ',')",
-        slots=f"transform({_LETTER_RUNS}, word -> find_in_set(word, listed))",
+        slots="transform(words, word -> find_in_set(word, listed))",
         hits="array_remove(slots, 0)",
     )
 
@@ -88,19 +79,19 @@ def _repeated_words() -> str:
 
     Sorting longs of half a hash and a position finds the suspects, and only they are compared as text.
     """
-
-    def like_a_neighbour(items: str, part: str) -> str:
-        own, before, after = (part.format(item) for item in ("item", f"get({items}, i - 1)", f"get({items}, i + 1)"))
-        return f"filter({items}, (item, i) -> {own} = {before} or {own} = {after})"
-
-    window = "words[place], words[place + 1], words[place + 2]"
-    window_starts = "slice(words, 1, greatest(size(words) - 2, 0))"
+    window = "concat_ws(' ', words[place], words[place + 1], words[place + 2])"
+    zipped = "arrays_zip(slice(words, 1, n_windows), slice(words, 2, n_windows), slice(words, 3, n_windows))"
+    low = f"{2**31 - 1}L"
+    both_places = f"(a, b) -> if(shiftright(a ^ b, 31) = 0L, shiftleft(a & {low}, 31) | b & {low}, 0L)"
+    like_a_neighbour = "item.content in (get(windows, i - 1).content, get(windows, i + 1).content)"
     return given(
         _sum("transform(places, (place, i) -> least(3, get(places, i + 1) - place))", "0L"),
-        hashed=f"sort_array(transform({window_starts}, (word, place) -> shiftleft(xxhash64({window}), 31) | place))",
-        suspects=f"transform({like_a_neighbour('hashed', 'shiftright({}, 31)')}, item -> int(item & {2**31 - 1}))",
-        windows=f"sort_array(transform(suspects, place -> struct(concat_ws(' ', {window}) as content, place as place)))",
-        places=f"sort_array(transform({like_a_neighbour('windows', '{}.content')}, item -> item.place))",
+        n_windows="greatest(size(words) - 2, 0)",
+        hashed=f"sort_array(transform({zipped}, (three, place) -> shiftleft(xxhash64(three), 31) | place))",
+        alike=f"array_remove(zip_with(hashed, slice(hashed, 2, n_windows), {both_places}), 0L)",
+        suspects=f"array_distinct(flatten(transform(alike, two -> array(int(shiftright(two, 31)), int(two & {low})))))",
+        windows=f"sort_array(transform(suspects, place -> struct({window} as content, place as place)))",
+        places=f"sort_array(filter(windows, (item, i) -> {like_a_neighbour}).place)",
     )
 
 
@@ -114,23 +105,28 @@ def _distance(counts: str, n: str, shares: str) -> str:
 def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Per ``lang``: ``char_shares``, the ``common_words``, and ``word_shares`` with that of all other words first.
 
-    Word shares are pooled over all documents. Character shares are the medians, to a thousandth, over all
-    documents long enough to be judged, which junk or a large group of copies can hardly move. Null is the
-    language '', and a language with too few such documents gets no row.
+    Common words are the most frequent ones without a comma, and their shares are pooled over all documents.
+    Character shares are the medians, to a thousandth, over all documents long enough to be judged, which junk
+    or a large group of copies can hardly move. Null is the language '', and a language with too few such
+    documents gets no row.
     """
-    rows, n_classes = texts(docs, _LANGUAGE), len(CHARACTER_CLASSES) + 1
-    judged = rows.where(f"length(text) >= {max(rules.min_chars_judged, 1)}")
-    counted = judged.selectExpr("lang", "length(text) as n", f"explode(array({_class_counts()})) as counts")
-    medians = f"array({', '.join(f'median(rint(1000D * counts[{i}] / n))' for i in range(n_classes))})"
-    characters = counted.groupBy("lang").agg(*named(n_documents="count(1)", medians=medians))
-
-    occurrences = rows.selectExpr("lang", f"explode({_LETTER_RUNS}) as word")
+    rows, n_classes = texts(docs, _LANGUAGE), len(CHARACTER_CLASSES) + 2
+    counted = rows.selectExpr(
+        "lang",
+        f"size({_WORDS}) as n_words",
+        f"explode(array({_class_counts()})) as counts",
+    ).selectExpr("*", f"{_sum('counts')} as n")
+    is_judged = f"n >= {max(rules.min_chars_judged, 1)}"
+    medians = ", ".join(f"median(if({is_judged}, rint(1000D * counts[{i}] / n), null))" for i in range(n_classes))
+    totals = named(n_documents=f"count_if({is_judged})", n_words="sum(n_words)", medians=f"array({medians})")
+    languages = counted.groupBy("lang").agg(*totals).where(f"n_documents >= {rules.min_reference_documents}")
+
+    occurrences = rows.selectExpr("lang", f"explode({_WORDS}) as word").where("not contains(word, ',')")
     counts = occurrences.groupBy("lang", "word").agg(*named(n="count(1)"))
     leading = top_k(counts, ["n desc", "word"], N_COMMON_WORDS, by=["lang"])
     common = leading.groupBy("lang").agg(*named(common="sort_array(collect_list(struct(position, word, n)))"))
-    words = counts.groupBy("lang").agg(*named(n_words="sum(n)")).join(common, "lang")
 
-    known = characters.where(f"n_documents >= {rules.min_reference_documents}").join(words, "lang", "left")
+    known = languages.join(common, "lang", "left")
     return known.selectExpr(
         "lang",
         "n_documents",
@@ -158,29 +154,40 @@ def judge_quality(
         by_chance = f"(size({counts}) - 1) / (8 * ln(2) * greatest({n}, 1))"
         return f"coalesce(pow({distance}, 2) <= pow({limit}, 2) + {rules.chance_allowance} * {by_chance}, true)"
 
-    classes = list(CHARACTER_CLASSES)
-    verdict = given(
-        f"struct({', '.join(f'{name} as {name}' for name in _RESULTS)})",
-        words=f"regexp_extract_all(text, {WORD_PATTERN}, 0)",
-        worded_lines=f"filter(split(text, '\\n'), line -> line rlike {WORD_PATTERN})",
-        char_counts=_class_counts(),
-        word_counts=_common_word_counts(),
-        n_chars=_sum("char_counts", "0L"),
-        n_counted=_sum("word_counts", "0L"),
-        n_words="bigint(size(words))",
-        word_chars=f"n_chars - char_counts[{classes.index('spaces')}]",
-        n_symbols=f"bigint(char_counts[{classes.index('symbols')}])",
-        n_dup_lines="bigint(size(worded_lines) - size(array_distinct(worded_lines)))",
-        n_repeat_words=_repeated_words(),
-        base_failed=f"n_words < {rules.min_words} or 100 * n_repeat_words > {rules.max_repeat_percent} * n_words",
-        char_distance=f"if(n_chars >= {rules.min_chars_judged}, "
-        f"{_distance('char_counts', 'n_chars', 'char_shares')}, null)",
-        word_distance=f"if(n_counted >= {rules.min_words_judged}, "
-        f"{_distance('word_counts', 'n_counted', 'word_shares')}, null)",
-        kept=f"not base_failed and {within('char_distance', rules.max_char_distance, 'char_counts', 'n_chars')} "
-        f"and {within('word_distance', rules.max_word_distance, 'word_counts', 'n_counted')}",
+    worded_lines = f"filter(split(text, '\\n'), line -> line rlike {WORD_PATTERN})"
+    counts = (
+        "bigint(size(words)) as n_words",
+        f"{_repeated_words()} as n_repeat_words",
+        f"{given('bigint(size(lines) - size(array_distinct(lines)))', lines=worded_lines)} as n_dup_lines",
+        f"{_class_counts()} as char_counts",
+        f"{_common_word_counts()} as word_counts",
+    )
+    # Behind a generator, a later filter on the verdict cannot make Spark count a second time.
+    counted = f"inline(array({given(f'struct({", ".join(counts)})', words=_WORDS)}))"
+    char_distance = _distance("char_counts", "n_chars", "char_shares")
+    word_distance = _distance("word_counts", "n_words", "word_shares")
+    rows = (
+        carried(docs, _LANGUAGE)
+        .join(known.join_side(), "lang", "left")
+        .selectExpr("carried", "text", "length(text) as n_chars", "char_shares", "word_shares", counted)
+        .selectExpr(
+            "*",
+            f"n_words < {rules.min_words} or 100 * n_repeat_words > {rules.max_repeat_percent} * n_words as failed",
+            f"if(n_chars >= {rules.min_chars_judged}, {char_distance}, null) as char_distance",
+            f"if(n_words >= {rules.min_words_judged}, {word_distance}, null) as word_distance",
+        )
+    )
+    return restored(
+        rows,
+        docs,
+        n_words="n_words",
+        word_chars="bigint(n_chars - char_counts[0])",
+        n_symbols=f"bigint(char_counts[{1 + list(CHARACTER_CLASSES).index('symbols')}])",
+        n_dup_lines="n_dup_lines",
+        n_repeat_words="n_repeat_words",
+        base_failed="failed",
+        kept=f"not failed and {within('char_distance', rules.max_char_distance, 'char_counts', 'n_chars')} "
+        f"and {within('word_distance', rules.max_word_distance, 'word_counts', 'n_words')}",
+        char_distance="char_distance",
+        word_distance="word_distance",
     )
-    # Behind a generator, a later filter on the verdict cannot make Spark compute it a second time.
-    rows = carried(docs, _LANGUAGE).join(known.join_side(), "lang", "left")
-    scored = rows.selectExpr("carried", "text", f"explode(array({verdict})) as verdict")
-    return restored(scored, docs, **{name: f"verdict.{name}" for name in _RESULTS})

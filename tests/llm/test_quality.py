@@ -30,7 +30,7 @@ def base_by_brute_force(text):
 
 
 def class_counts(text):
-    patterns = [regex.compile(f"[{members}]") for members in [*CHARACTER_CLASSES.values(), r"\s\S"]]
+    patterns = [regex.compile(f"[{members}]") for members in [" \t-\r", *CHARACTER_CLASSES.values(), r"\s\S"]]
     found = Counter(next(i for i, pattern in enumerate(patterns) if pattern.match(c)) for c in text)
     return [found[i] for i in range(len(patterns))]
 
@@ -89,7 +89,7 @@ def test_labelled_documents_are_told_apart(spark, medium_data):
 def test_a_filter_runs_in_the_jvm_and_computes_the_verdict_once(spark, small_data, capsys):
     judge_quality(spark.read.parquet(f"{small_data}/documents.parquet")).where("kept").explain()
     plan = capsys.readouterr().out
-    assert plan.count("array_distinct") == 1 and not re.search("Python|Arrow|hashpartitioning", plan)
+    assert plan.count("find_in_set") == 1 and not re.search("Python|Arrow|hashpartitioning", plan)
 
 
 def test_an_empty_table_gives_no_rows(spark):
