@@ -6,8 +6,10 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
 from typing import Any, TypeVar
 
@@ -16,36 +18,76 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from roadsignal.functions.sql import named, quoted, total
+from roadsignal.sources.files import is_on_local_disk, release_checkpoint
 
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+RESULTS_FOLDER_SETTING = "spark.roadsignal.results.dir"
 CONCURRENT_JOBS = 6
 MAX_SKETCH_TASKS = 4_000
 
+_temporary_checkpoints: ContextVar[list[DataFrame] | None] = ContextVar("temporary_checkpoints", default=None)
+_verified_folders: set[str] = set()
+
+
+def _refuse_unless_shared(spark: SparkSession, folder: str) -> None:
+    """On a cluster, a ``file:`` path is good only if it is a mount where all tasks' output can be read back."""
+    if folder not in _verified_folders and is_on_local_disk(spark, folder):
+        n_tasks, path = 2 * spark.sparkContext.defaultParallelism, f"{folder}/scratch/{uuid.uuid4().hex}"
+        spark.range(n_tasks, numPartitions=n_tasks).write.parquet(path)
+        if spark.read.schema("id long").parquet(path).count() != n_tasks:
+            raise RuntimeError(f"{SHARED_FOLDER_SETTING} names {folder}, which is local to each machine")
+    _verified_folders.add(folder)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="roadsignal-")
+    if re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
+        folder = folder or tempfile.mkdtemp(prefix="roadsignal-")
+    elif folder:
+        _refuse_unless_shared(spark, folder)
+    else:
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A fresh place in shared storage for a table that only the running job needs."""
+    return f"{shared_folder(spark)}/scratch/{uuid.uuid4().hex}"
+
+
 def output_folder(spark: SparkSession, requested: str | None) -> str:
-    """The folder a job writes to: the requested one, or a fresh one in shared storage."""
-    return requested or f"{shared_folder(spark)}/roadsignal-{uuid.uuid4().hex}"
+    """The folder a job writes to: the requested one, or a fresh one in the session's folder for results."""
+    if requested:
+        return requested
+    results = spark.conf.get(RESULTS_FOLDER_SETTING, None) or f"{shared_folder(spark)}/results"
+    return f"{results}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if (made := _temporary_checkpoints.get()) is not None:
+        made.append(stored)
+    return stored
+
+
+@contextmanager
+def temporary_checkpoints() -> Iterator[None]:
+    """Release what is materialized inside the block when it ends. Results must be stored by then."""
+    token = _temporary_checkpoints.set(made := [])
+    try:
+        yield
+    finally:
+        _temporary_checkpoints.reset(token)
+        for stored in made:
+            release_checkpoint(stored)
 
 
 def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
@@ -112,8 +154,8 @@ def for_sketching(rows: DataFrame) -> DataFrame:
     return rows.coalesce(MAX_SKETCH_TASKS)
 
 
-def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]], at_once: int = CONCURRENT_JOBS) -> list[T]:
     """Submit independent Spark jobs side by side and return their results in order."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    with ThreadPoolExecutor(at_once) as pool:
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]

@@ -1,11 +1,11 @@
-"""Folder operations on whichever file system a path belongs to. Nothing is ever deleted."""
+"""Folder operations on whichever file system a path belongs to."""
 
 from __future__ import annotations
 
 import uuid
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Spark's readers skip folders whose name starts with an underscore.
 REPLACED_FOLDER = "_replaced"
@@ -33,6 +33,23 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(marker)
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    file_system, marker = _resolve(spark, f"{folder}/_SUCCESS")
+    file_system.createNewFile(marker)
+
+
+def is_on_local_disk(spark: SparkSession, path: str) -> bool:
+    return _resolve(spark, path)[0].getUri().getScheme() == "file"
+
+
+def release_checkpoint(stored: DataFrame) -> None:
+    """Remove the files that ``checkpoint()`` wrote for this very table, which can then no longer be read."""
+    written = stored._jdf.queryExecution().logical().rdd().getCheckpointFile()
+    if written.isDefined():
+        file_system, location = _resolve(stored.sparkSession, written.get())
+        file_system.delete(location, True)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of a folder; none if it does not exist."""
     file_system, location = _resolve(spark, folder)

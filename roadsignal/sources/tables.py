@@ -44,14 +44,14 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path).selectExpr(*map(quoted, schema.names))
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_table(rows: DataFrame, path: str, partition_by: Iterable[str] = ()) -> None:
     """Write a table in place of its earlier version, marking the folder once it is complete."""
     make_way(rows.sparkSession, path)
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.parquet(path, partitionBy=list(partition_by) or None)
 
 
-def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def store(rows: DataFrame, path: str, partition_by: Iterable[str] = ()) -> DataFrame:
     """Like ``write_table``, returning the rows as stored."""
     write_table(rows, path, partition_by)
     return read_stored(rows.sparkSession, path, rows.schema)
