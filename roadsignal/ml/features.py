@@ -6,7 +6,7 @@ deviation, so filling and scaling are done here.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.functions import array_to_vector
@@ -18,7 +18,7 @@ from roadsignal.functions.sql import computed, double, finite, listed, literal,
 from roadsignal.ml.stage import Stage, param
 from roadsignal.operators.categories import modes
 from roadsignal.operators.quantiles import exact_quantiles
-from roadsignal.operators.reshape import long_form
+from roadsignal.operators.reshape import count_by, long_form
 from roadsignal.runtime import concurrently, measure
 from roadsignal.sources.tables import SchemaError, small_table
 
@@ -93,6 +93,18 @@ class StandardizeModel(Stage, Model):
         return rows.withColumns(computed(**scaled))
 
 
+def count_categories(rows: DataFrame, columns: Sequence[str]) -> dict[str, dict[str | None, int]]:
+    """How often each column holds each of its values, null included."""
+    counts = {name: {} for name in columns}
+    values = long_form(rows, columns, "string") if columns else None
+    found = count_by(values, "column_name", "value").take(MAX_CATEGORIES + 1) if columns else []
+    if len(found) > MAX_CATEGORIES:
+        raise ValueError(f"{list(columns)} hold over {MAX_CATEGORIES} values, too many for one indicator each")
+    for name, value, n in found:
+        counts[name][value] = n
+    return counts
+
+
 class IndexCategories(Stage, Estimator):
     """Learn each column's categories, in code point order."""
 
@@ -101,16 +113,16 @@ class IndexCategories(Stage, Estimator):
     defaults = {"null_is_category": False}
 
     def _fit(self, rows: DataFrame) -> IndexCategoriesModel:
-        seen = {name: [] for name in self.setting("columns")}
-        found = long_form(rows, list(seen), "string").distinct().take(MAX_CATEGORIES + 1) if seen else []
-        if len(found) > MAX_CATEGORIES:
-            raise ValueError(f"{list(seen)} hold over {MAX_CATEGORIES} values, too many for one indicator each")
-        for name, value in found:
-            if value is not None or self.setting("null_is_category"):
-                seen[name].append(value)
-        return IndexCategoriesModel(
-            categories={name: sorted(values, key=lambda v: (v is None, v)) for name, values in seen.items()}
-        )
+        return self.from_counts(count_categories(rows, self.setting("columns")))
+
+    def from_counts(self, counts: Mapping[str, Mapping[str | None, int]]) -> IndexCategoriesModel:
+        """The model for what ``count_categories`` found."""
+        with_null = self.setting("null_is_category")
+        categories = {
+            name: sorted(values.keys() - {None}) + [None] * (with_null and None in values)
+            for name, values in counts.items()
+        }
+        return IndexCategoriesModel(categories=categories)
 
 
 class IndexCategoriesModel(Stage, Model):

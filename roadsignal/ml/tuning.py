@@ -11,20 +11,21 @@ from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame
 
 from roadsignal.functions.sql import array_mean, array_std, literal, named
-from roadsignal.ml.flow import forest_classifier, score
-from roadsignal.ml.trees import DEEPEST
+from roadsignal.ml.flow import forest_classifier, score_once
 from roadsignal.operators.metrics import F1_MACRO, N_SCORED, confusion_counts
 from roadsignal.operators.ordering import rank_categories
-from roadsignal.operators.reshape import stack, union_all
+from roadsignal.operators.reshape import union_all
 from roadsignal.operators.sampling import Strata
-from roadsignal.runtime import concurrently, materialize, use_all_cores
-from roadsignal.schema import INTAKE_FEATURES, LABEL, SEED, FeatureSpec
+from roadsignal.runtime import concurrently, materialize
+from roadsignal.schema import INTAKE_FEATURES, SEED, FeatureSpec
 
 # The searched settings, where a depth of None means unlimited, and the size of the search.
 DEPTHS = (None, 20)
 LEAF_SIZES = (1, 20)
 N_FOLDS = 3
 TUNING_ROWS = 80_000
+# Each forest that is being fitted lies in the memory of the coordinating JVM.
+FITS_AT_ONCE = 2
 
 _CANDIDATE = ["candidate", "max_depth", "min_leaf"]
 
@@ -40,31 +41,26 @@ def search_forest(
 ) -> DataFrame:
     """Macro F1 of every depth and leaf size on shared stratified folds, with its ``position`` from best.
 
-    Preprocessing and class weights are learned anew for each fold. A forest cut off at some depth
-    is the very forest fitted to that depth, so one fit per leaf size serves all depths.
+    Preprocessing and class weights are learned anew for each fold.
     """
     folded = materialize(Strata(rows, seed=seed).folds(n_folds))
     *preprocessing, forest = forest_classifier(features, seed=seed, **settings).getStages()
-    candidates = list(itertools.product(depths, leaf_sizes))
-    deepest = max(depth or DEEPEST for depth in depths)
+    candidates = enumerate(itertools.product(depths, leaf_sizes), start=1)
 
     def encode(fold: int) -> DataFrame:
         return materialize(Pipeline(stages=preprocessing).fit(folded.where(f"fold != {fold}")).transform(folded))
 
-    def evaluate(fold: int, leaf_size: int) -> DataFrame:
-        grown = {forest.max_depth: deepest, forest.min_leaf: leaf_size}
-        model = forest.fit(encoded[fold].where(f"fold != {fold}"), grown)
-        judged, calls = use_all_cores(encoded[fold].where(f"fold = {fold}")), {}
-        for depth in depths:
-            no = candidates.index((depth, leaf_size)) + 1
-            judged = score(model.copy({model.max_depth: depth or DEEPEST}), judged)
-            judged = judged.withColumnRenamed("prediction", f"call_{no}")
-            calls[no] = {"max_depth": f"int({literal(depth)})", "min_leaf": str(leaf_size), "prediction": f"call_{no}"}
-        return materialize(confusion_counts(stack(judged, "candidate", calls, [LABEL, "fold"]), [*_CANDIDATE, "fold"]))
+    def evaluate(fold: int, no: int, depth: int | None, leaf_size: int) -> DataFrame:
+        tried = {forest.max_depth: depth, forest.min_leaf: leaf_size}
+        model = forest.fit(encoded[fold].where(f"fold != {fold}"), tried)
+        counts = confusion_counts(score_once(model, encoded[fold].where(f"fold = {fold}")), ["fold"])
+        candidate = named(candidate=str(no), max_depth=f"int({literal(depth)})", min_leaf=str(leaf_size))
+        return counts.select("*", *candidate)
 
     spark, folds = rows.sparkSession, range(n_folds)
     encoded = concurrently(spark, [partial(encode, fold) for fold in folds])
-    counts = concurrently(spark, [partial(evaluate, fold, size) for size in leaf_sizes for fold in folds])
+    trials = [partial(evaluate, fold, no, *candidate) for no, candidate in candidates for fold in folds]
+    counts = concurrently(spark, trials, FITS_AT_ONCE)
     results = (
         union_all(counts)
         .groupBy(*_CANDIDATE)

@@ -79,8 +79,10 @@ def balancing_weights(sizes: Sequence[int]) -> list[float]:
     return [sum(sizes) / (n_present * size) if size else 1.0 for size in sizes]
 
 
-def with_balanced_weights(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", f"array({listed(balancing_weights(class_sizes(rows)))})[{LABEL}] as weight")
+def with_balanced_weights(rows: DataFrame, sizes: Sequence[int] | None = None) -> DataFrame:
+    """Add each row's ``weight``, from the class ``sizes`` if they are already known."""
+    weights = balancing_weights(sizes or class_sizes(rows))
+    return rows.selectExpr("*", f"array({listed(weights)})[{LABEL}] as weight")
 
 
 def apportion(sizes: Sequence[int], places: int) -> list[int]:
