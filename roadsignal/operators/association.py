@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 from roadsignal.functions.sql import double, finite, group_total, literal, named, percent, quoted, total
 from roadsignal.operators.categories import MIN_SUPPORT
 from roadsignal.operators.ordering import OrderedRows, rank_categories, top_k
-from roadsignal.operators.reshape import count_by, in_domain_order, long_form, records, stack
+from roadsignal.operators.reshape import count_by, in_domain_order, long_form, records
 from roadsignal.operators.skew import join_back
-from roadsignal.runtime import materialize, measure
+from roadsignal.runtime import Measured, materialize, measure
 from roadsignal.schema import LABEL
 
 SMALLEST_P_VALUE = 1e-300
@@ -127,55 +128,53 @@ def screen_against_label(
     )
 
 
-def _mean_ranks(values: DataFrame, scopes: Mapping[str, str], n_rows: int) -> DataFrame:
-    """Each distinct ``value`` of each column with its rank among the rows in each scope; ties share the mean."""
-    ties = (
-        long_form(values.select("*", *named(**scopes)), values.columns, "double", keep=list(scopes))
-        .where("value is not null")
-        .groupBy("column_name", "value")
-        .agg(*named(weight="count(1)", **{scope: f"count_if({scope})" for scope in scopes}))
-    )
-    ordered = OrderedRows.of(ties, ["value"], ["column_name"], max_rows=n_rows * len(values.columns))
-    return ordered.running_totals(**{f"upto_{scope}": scope for scope in scopes}).rows.selectExpr(
-        "column_name", "value", "weight", *[f"upto_{scope} - ({scope} - 1) / 2 as {scope}" for scope in scopes]
-    )
+def _ties(values: DataFrame) -> DataFrame:
+    """Each distinct ``value`` of each column with, under every column's name, its rows in which that one is filled."""
+    flags = {f"has_{c}": f"{c} is not null" for c in values.columns}
+    cells = long_form(values.select("*", *named(**flags)), values.columns, "double", keep=flags)
+    counts = named(**{c: f"count_if(has_{c})" for c in values.columns})
+    return cells.where("value is not null").groupBy("column_name", "value").agg(*counts)
 
 
 def rank_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Spearman's correlation for every ordered pair of columns, over the rows that have both.
 
-    A value's rank depends on which rows its partner column fills. So each distinct value is ranked
-    once per partner, all in one ordered pass, and the ranks are joined back onto the rows.
+    A value's rank depends on which rows its partner column fills. So the first scan counts each distinct
+    value once per partner, which gives the ranks and their variances. The second looks the ranks up, those
+    that may need a shuffle first, while the rows are still narrow, and sums all products in one aggregate.
     """
     names = {f"c{no}": literal(name) for no, name in enumerate(columns)}
-    pairs = list(itertools.combinations_with_replacement(names, 2))
     values = rows.selectExpr(*[f"{finite(name)} as {c}" for c, name in zip(names, columns)])
-    n_rows, *n_both = values.selectExpr("count(1)", *[f"count({a}, {b})" for a, b in pairs]).first()
-    sizes = dict(zip(pairs, n_both))
-
-    # Partners without gaps select the same rows, so they share one ranking.
-    scope_of = {c: f"with_{c}" if sizes[c, c] < n_rows else "whole" for c in names}
-    scopes = {scope_of[c]: f"{c} is not null" for c in names}
-    ranks = measure(_mean_ranks(values, scopes, n_rows), **{c: f"count_if(column_name = '{c}')" for c in names})
-    for c in names:
-        own = ranks.rows.where(f"column_name = '{c}'")
-        own = own.selectExpr(f"value as {c}", "weight", *[f"{scope} as {c}_{scope}" for scope in scopes])
-        values = join_back(values, ranks.part(own, ranks.figures[c]), [c])
-
-    # Ranks 1 to n have a known mean, so plain sums of centred products are all that is left.
-    centred = {
-        no: {"x": f"{a}_{scope_of[b]} - {(n + 1) / 2}D", "y": f"{b}_{scope_of[a]} - {(n + 1) / 2}D"}
-        for no, ((a, b), n) in enumerate(sizes.items())
-    }
-    correlations = (
-        stack(values, "pair", centred)
-        .where("x is not null and y is not null")
-        .groupBy("pair")
-        .agg(*named(rho="try_divide(sum(x * y), sqrt(sum(x * x) * sum(y * y)))"))
-    )
+    ties = materialize(_ties(values))
+    sums = {c: f"sum({c})" for c in names} | {f"cubes_{c}": f"sum(double({c}) * {c} * {c})" for c in names}
+    per_column = ties.groupBy("column_name").agg(*named(n_distinct="count(1)", **sums)).collect()
+    totals = defaultdict(Counter, {row.column_name: row.asDict() for row in per_column})
+
+    largest_first = sorted(names, key=lambda c: -totals[c]["n_distinct"])
+    ordered = OrderedRows.of(ties, ["value"], ["column_name"], max_rows=totals[largest_first[0]]["n_distinct"])
+    ranks = measure(ordered.running_totals(**{f"upto_{c}": c for c in names}).rows)
+
+    def scope(a: str, b: str) -> str:
+        """Partners that are filled wherever a column is share its own ranking."""
+        return a if totals[a][b] == totals[a][a] else b
+
+    for a in largest_first:
+        scopes = dict.fromkeys(scope(a, b) for b in names if b != a)
+        centred = [f"upto_{b} - ({b} + {totals[a][b]}L) / 2 as {a}_{b}" for b in scopes]
+        own = ranks.rows.where(f"column_name = '{a}'").selectExpr(f"value as {a}", f"{a} as weight", *centred)
+        n_distinct = totals[a]["n_distinct"]
+        values = join_back(values, Measured(own, n_distinct, 8 * (len(own.columns) + 1) * n_distinct, {}), [a]).drop(a)
+
+    def spread(a: str, b: str) -> float:
+        n = float(totals[a][b])
+        return max(n * n * n - totals[a][f"cubes_{b}"], 0) / 12
+
+    def rho(a: str, b: str) -> str:
+        products = double(spread(a, a)) if a == b else f"sum({a}_{scope(a, b)} * {b}_{scope(b, a)})"
+        return f"try_divide({products}, {double(math.sqrt(spread(a, b) * spread(b, a)))})"
+
     entries = records(
-        {"pair": str(no), "column_a": names[first], "column_b": names[second], "n": f"{n}L"}
-        for no, ((a, b), n) in enumerate(sizes.items())
-        for first, second in dict.fromkeys([(a, b), (b, a)])
+        {"column_a": names[a], "column_b": names[b], "n": f"{totals[a][b]}L", "rho": rho(*sorted([a, b]))}
+        for a, b in itertools.product(names, names)
     )
-    return rows.sparkSession.sql(f"select inline({entries})").join(correlations, "pair", "left").drop("pair")
+    return values.agg(*named(entries=entries)).selectExpr("inline(entries)")

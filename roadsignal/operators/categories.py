@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from roadsignal.functions.sql import group_total, listed, literal, named, percent, quoted
 from roadsignal.operators.ordering import rank_categories, top_k
-from roadsignal.operators.reshape import aggregate_each, count_by, long_form, records
+from roadsignal.operators.reshape import aggregate_each, count_by, long_form, records, row_weight
 from roadsignal.schema import LABEL
 
 # Rates of groups with fewer rows than this are too noisy to act on.
@@ -55,7 +55,7 @@ def ordered_counts(rows: DataFrame, domains: Mapping[str, Sequence[str]]) -> Dat
             "dimension": literal(column),
             "position": literal(position),
             "category": literal(value),
-            "n": f"sum(if({quoted(column)} = {literal(value)}, 1, null))",
+            "n": f"sum(if({quoted(column)} = {literal(value)}, {row_weight(rows)}, null))",
         }
         for column, domain in domains.items()
         for position, value in enumerate(domain, start=1)
@@ -85,7 +85,8 @@ def rate_by(rows: DataFrame, column: str, label: str = LABEL, volume_decimals: i
 
     Rows without a value get no row of their own but count in the overall figures.
     """
-    counts = rows.groupBy(column).agg(*named(n="count(1)", n_real=f"sum({quoted(label)})"))
+    weight = row_weight(rows)
+    counts = rows.groupBy(column).agg(*named(n=f"sum({weight})", n_real=f"sum({quoted(label)} * {weight})"))
     rates = named(
         pct_volume=percent("n", group_total("n"), volume_decimals),
         pct_real=percent("n_real", "n", 1),
@@ -102,5 +103,9 @@ def share_profile(
     ``shares`` maps each of those values to the name of its percentage column.
     """
     counted = rows.where(f"{quoted(group)} is not null and {quoted(column)} in ({listed(shares)})")
-    parts = {name: percent(f"count_if({quoted(column)} = {literal(v)})", "count(1)") for v, name in shares.items()}
-    return counted.groupBy(group).agg(*named(n="count(1)", **parts)).where(f"n >= {min_support}")
+    weight = row_weight(rows)
+    parts = {
+        name: percent(f"sum(if({quoted(column)} = {literal(value)}, {weight}, 0))", f"sum({weight})")
+        for value, name in shares.items()
+    }
+    return counted.groupBy(group).agg(*named(n=f"sum({weight})", **parts)).where(f"n >= {min_support}")

@@ -10,10 +10,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from roadsignal.functions.sql import double, finite, is_finite, named, percent, quoted
-from roadsignal.operators.quantiles import QUARTILES, Quantile, exact_quantiles, quantiles_of_counts, sketch_quantiles
-from roadsignal.operators.reshape import aggregate_each, finite_value_counts, finite_values, in_domain_order
-from roadsignal.runtime import measure
+from roadsignal.functions.sql import double, finite, is_finite, listed, named, percent, quoted
+from roadsignal.operators.quantiles import (
+    QUARTILES,
+    Quantile,
+    bracket_levels,
+    exact_quantiles,
+    quantiles_of_counts,
+    refine_quantiles,
+    sketch_quantiles,
+)
+from roadsignal.operators.reshape import aggregate_each, finite_value_counts
+from roadsignal.runtime import materialize, measure
 
 # Fences lie this many interquartile ranges outside the quartiles; long tails are capped at this
 # multiple of the upper fence.
@@ -44,22 +52,25 @@ def _tail_cap(quartiles: Sequence[Quantile], factor: float) -> float:
 
 def summarize(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, range, exact quartiles, skewness and excess kurtosis per column."""
-    quartiles = exact_quantiles(rows, columns, QUARTILES)
-    varies = "min(value) < max(value)"
-    moments = named(
-        n="count(1)",
-        mean="avg(value)",
-        std=f"case when {varies} then stddev_samp(value) when count(1) > 1 then 0D end",
-        min_value="min(value)",
-        max_value="max(value)",
-        skewness=f"if({varies}, skewness(value), null)",
-        kurtosis=f"if({varies}, kurtosis(value), null)",
-    )
-    figures = finite_values(rows, columns).groupBy("column_name").agg(*moments)
+
+    def moments(value: str) -> dict[str, str]:
+        varies = f"min({value}) < max({value})"
+        return {
+            "mean": f"avg({value})",
+            "std": f"case when {varies} then stddev_samp({value}) when count({value}) > 1 then 0D end",
+            "min_value": f"min({value})",
+            "max_value": f"max({value})",
+            "skewness": f"if({varies}, skewness({value}), null)",
+            "kurtosis": f"if({varies}, kurtosis({value}), null)",
+        }
+
+    figures = materialize(sketch_quantiles(rows, columns, bracket_levels(QUARTILES), more=moments))
+    quartiles = refine_quantiles(rows, figures.collect(), QUARTILES)
     by_quartile = zip(*[_literals(quartiles.get(name, [])) for name in columns])
-    known = [f"array({', '.join(values)})[position - 1] as {q}" for q, values in zip(_QUARTILE_NAMES, by_quartile)]
-    return in_domain_order(figures, "column_name", columns).selectExpr(
-        "column_name", "coalesce(n, 0) as n", "mean", "std", "min_value", *known, "max_value", "skewness", "kurtosis"
+    own = f"int(array_position(array({listed(columns)}), column_name)) - 1"
+    known = [f"array({', '.join(values)})[{own}] as {q}" for q, values in zip(_QUARTILE_NAMES, by_quartile)]
+    return figures.selectExpr(
+        "column_name", "n", "mean", "std", "min_value", *known, "max_value", "skewness", "kurtosis"
     )
 
 
@@ -70,9 +81,12 @@ def estimate_quartiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return estimates.selectExpr("*", f"{_fences('q1', 'q3')[1]} as upper_fence")
 
 
-def upper_outliers(rows: DataFrame, column: str) -> DataFrame:
-    """How many values lie strictly above the upper fence. Low values are never outliers."""
-    q1, _, q3 = _literals(_quartiles(rows, column))
+def upper_outliers(rows: DataFrame, column: str, summary: DataFrame | None = None) -> DataFrame:
+    """How many values lie strictly above the upper fence. A result of ``summarize`` saves finding the quartiles."""
+    if summary is None:
+        q1, _, q3 = _literals(_quartiles(rows, column))
+    else:
+        q1, q3 = map(double, summary.where(summary.column_name == column).select("q1", "q3").first())
     _, fence = _fences(q1, q3)
     n, n_outliers = f"count({finite(column)})", f"count_if({finite(column)} > {fence})"
     return rows.agg(

@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType, FractionalType, IntegralType, NumericTyp
 from roadsignal.functions.reports import calendar_parts, time_band
 from roadsignal.functions.sql import listed, named, percent, quoted, total
 from roadsignal.operators.ordering import rank_categories
-from roadsignal.operators.reshape import aggregate_each, count_by, in_domain_order, long_form, stack
+from roadsignal.operators.reshape import aggregate_each, count_by, in_domain_order, long_form, row_weight, stack
 from roadsignal.runtime import for_sketching
 from roadsignal.schema import CLOSURE_TEXTS, INTAKE_FEATURES, FeatureSpec
 
@@ -55,7 +55,11 @@ def check_rules(rows: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
 
 def missing_values(rows: DataFrame) -> DataFrame:
     """The columns that have nulls, worst first."""
-    nulls = {name: {"n_missing": f"count(1) - count({quoted(name)})", "n": "count(1)"} for name in rows.columns}
+    weight = row_weight(rows)
+    nulls = {
+        name: {"n_missing": f"sum(if({quoted(name)} is null, {weight}, 0))", "n": f"sum({weight})"}
+        for name in rows.columns
+    }
     missing = aggregate_each(rows, "column_name", nulls).where("n_missing > 0")
     return rank_categories(missing, ["n_missing desc", "column_name"]).selectExpr(
         "position", "column_name", "n_missing", f"{percent('n_missing', 'n', 3)} as pct_missing"

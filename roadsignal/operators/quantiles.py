@@ -7,10 +7,10 @@ brackets each wanted rank, and a second pass counts and orders only the values i
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from roadsignal.functions.sql import double, finite, listed, literal, named, quoted
 from roadsignal.operators.ordering import OrderedRows
@@ -19,6 +19,9 @@ from roadsignal.runtime import for_sketching
 
 QUARTILES = (0.25, 0.5, 0.75)
 SKETCH_ACCURACY = 2_000
+# A bracket reaches this many sketch errors to each side. One is the error itself, and the rest covers
+# the two neighbouring ranks as long as n >= accuracy; shorter columns are ranked whole.
+_MARGIN = 3
 
 
 class Quantile(NamedTuple):
@@ -38,32 +41,49 @@ class Quantile(NamedTuple):
 
 
 def sketch_quantiles(
-    rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float], accuracy: int = SKETCH_ACCURACY
+    rows: DataFrame,
+    columns: Sequence[str],
+    probabilities: Sequence[float],
+    accuracy: int = SKETCH_ACCURACY,
+    more: Callable[[str], Mapping[str, str]] = lambda value: {},
 ) -> DataFrame:
-    """Per ``column_name``, its ``n`` finite values and ``estimates`` within ``n / accuracy`` ranks."""
+    """Per ``column_name``, its ``n`` finite values and ``estimates`` within ``n / accuracy`` ranks.
+
+    ``more`` gives further aggregates of a value, which are taken in the same pass.
+    """
     levels = f"array({listed(probabilities)})"
     figures = {
-        name: {"n": f"count({finite(name)})", "estimates": f"percentile_approx({finite(name)}, {levels}, {accuracy})"}
-        for name in columns
+        name: {"n": f"count({value})", "estimates": f"percentile_approx({value}, {levels}, {accuracy})", **more(value)}
+        for name, value in zip(columns, map(finite, columns))
     }
     return aggregate_each(for_sketching(rows), "column_name", figures)
 
 
+def bracket_levels(probabilities: Sequence[float], accuracy: int = SKETCH_ACCURACY) -> list[float]:
+    """The levels to sketch, a low and a high one around each wanted quantile."""
+    margin = _MARGIN / accuracy
+    return [min(max(p + side, 0.0), 1.0) for p in sorted(probabilities) for side in (-margin, margin)]
+
+
 def exact_quantiles(
     rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float], accuracy: int = SKETCH_ACCURACY
 ) -> dict[str, list[Quantile]]:
     """Linearly interpolated quantiles of each column's finite values; empty columns are left out."""
-    # One third of the margin is the sketch's error. The rest covers the two neighbouring ranks as
-    # long as n >= accuracy; shorter columns are ranked whole.
-    margin = 3 / accuracy
-    edges = [min(max(p + side, 0.0), 1.0) for p in sorted(probabilities) for side in (-margin, margin)]
-    sketches = sketch_quantiles(rows, columns, edges, accuracy).where("n > 0").collect() if columns else []
-    if not sketches:
+    levels = bracket_levels(probabilities, accuracy)
+    sketches = sketch_quantiles(rows, columns, levels, accuracy).collect() if columns else []
+    return refine_quantiles(rows, sketches, probabilities, accuracy)
+
+
+def refine_quantiles(
+    rows: DataFrame, sketches: Sequence[Row], probabilities: Sequence[float], accuracy: int = SKETCH_ACCURACY
+) -> dict[str, list[Quantile]]:
+    """The second pass of ``exact_quantiles``, given the sketches of the ``bracket_levels``."""
+    sizes = {name: n for name, n, *_ in sketches if n}
+    if not sizes:
         return {}
-    sizes = {name: n for name, n, _ in sketches}
-    brackets = {name: _just_outside(estimates) if n >= accuracy else [] for name, n, estimates in sketches}
+    brackets = {name: _just_outside(estimates) if n >= accuracy else [] for name, n, estimates, *_ in sketches}
     narrowed = rows.select(*named(**{name: _snap(name, brackets[name]) for name in sizes}))
-    max_values = accuracy + 3 * margin * len(probabilities) * max(sizes.values())
+    max_values = accuracy + 3 * _MARGIN / accuracy * len(probabilities) * max(sizes.values())
     found = quantiles_of_counts(finite_value_counts(narrowed, sizes), sizes, probabilities, max_values)
 
     # A quantile can only land on a bracket's edge if the sketch broke its error bound.

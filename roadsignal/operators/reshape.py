@@ -7,11 +7,19 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from roadsignal.functions.sql import is_finite, listed, literal, named, quoted
+from roadsignal.functions.sql import is_finite, listed, literal, named, quoted, total
 
 # For each key, the expressions of that key's row by column name.
 Variants = Mapping[str | int, Mapping[str, str]]
 
+# In a table that was already counted, the number of rows that each row stands for.
+ROW_COUNT = "_row_count"
+
+
+def row_weight(rows: DataFrame) -> str:
+    """What each row counts for, so that an operator gives the same on rows and on their counts."""
+    return ROW_COUNT if ROW_COUNT in rows.columns else "1"
+
 
 def records(rows: Iterable[Mapping[str, str]]) -> str:
     """An array of structs, each given as expressions by field name."""
@@ -23,7 +31,7 @@ def _keyed_records(name: str, variants: Variants) -> str:
     return records({name: literal(key), **fields} for key, fields in variants.items())
 
 
-def stack(rows: DataFrame, name: str, variants: Variants, keep: Sequence[str] = ()) -> DataFrame:
+def stack(rows: DataFrame, name: str, variants: Variants, keep: Iterable[str] = ()) -> DataFrame:
     """Turn each row into one row per variant, with the variant's key under ``name``."""
     return rows.selectExpr(*map(quoted, keep), f"inline({_keyed_records(name, variants)})")
 
@@ -33,23 +41,20 @@ def aggregate_each(rows: DataFrame, name: str, variants: Variants) -> DataFrame:
     return rows.selectExpr(f"{_keyed_records(name, variants)} as variants").selectExpr("inline(variants)")
 
 
-def long_form(rows: DataFrame, columns: Iterable[str], kind: str, keep: Sequence[str] = ()) -> DataFrame:
+def long_form(rows: DataFrame, columns: Iterable[str], kind: str, keep: Iterable[str] = ()) -> DataFrame:
     """One (``column_name``, ``value``) row per row and column, with values cast to ``kind``."""
     return stack(rows, "column_name", {name: {"value": f"cast({quoted(name)} as {kind})"} for name in columns}, keep)
 
 
-def finite_values(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """The long form of numeric columns, without missing and non-finite values."""
-    return long_form(rows, columns, "double").where(is_finite("value"))
-
-
 def finite_value_counts(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-    return count_by(finite_values(rows, columns), "column_name", "value")
+    """The ``n`` rows of each finite ``value`` of each numeric column."""
+    values = long_form(rows, columns, "double", keep={ROW_COUNT} & set(rows.columns))
+    return count_by(values.where(is_finite("value")), "column_name", "value")
 
 
 def count_by(rows: DataFrame, *columns: str) -> DataFrame:
     """The ``n`` rows of each combination of values that occurs."""
-    return rows.groupBy(*columns).agg(*named(n="count(1)"))
+    return rows.groupBy(*columns).agg(*named(n=total(ROW_COUNT) if ROW_COUNT in rows.columns else "count(1)"))
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

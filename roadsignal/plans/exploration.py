@@ -10,10 +10,10 @@ from roadsignal.functions.sql import named, total
 from roadsignal.operators import association, categories, distributions, quality
 from roadsignal.operators.cleaning import null_non_finite, survives_preparation
 from roadsignal.operators.ordering import rank_categories
-from roadsignal.operators.reshape import in_domain_order
+from roadsignal.operators.reshape import ROW_COUNT, in_domain_order
 from roadsignal.operators.sampling import sample_exactly
 from roadsignal.plans.inputs import prepared_reports, raw_reports
-from roadsignal.runtime import output_folder
+from roadsignal.runtime import materialize, output_folder
 from roadsignal.schema import CONFIRMED, DUPLICATE, EMERGENCY_LINE, INTAKE_FEATURES, KEY, LABEL, TIME_BANDS, WEEKDAYS
 from roadsignal.sources.tables import read_table, store, store_all
 
@@ -53,26 +53,40 @@ def _channel_mix(prepared: DataFrame) -> DataFrame:
     return mix.withColumnsRenamed({"group_position": "borough_position", "value_position": "channel_position"})
 
 
-def explore(raw: DataFrame, prepared: DataFrame, output_dir: str) -> DataFrame:
-    """Store every table of the analysis, and return the ``headlines`` read back from those tables."""
+def _counted(prepared: DataFrame) -> DataFrame:
+    """The reports counted by their few-valued columns. Of the other columns, only whether they are null is kept."""
+    tabulated = {CHANNEL, BOROUGH, "hora", LABEL, *CALENDAR_DOMAINS}
+    groups = named(**{name: name if name in tabulated else f"nvl2({name}, true, null)" for name in prepared.columns})
+    return materialize(prepared.groupBy(*groups).agg(*named(**{ROW_COUNT: "count(1)"})))
+
+
+def store_tables(prepared: DataFrame, output_dir: str) -> dict[str, DataFrame]:
+    """Store the tables that need only prepared reports. One scan feeds all counts, rates and shares."""
+    counts = _counted(prepared)
     analyses = {
-        "closure_code_mix": lambda: categories.value_counts(raw, "codigo_cierre"),
         "spearman_matrix": lambda: association.rank_correlations(prepared, [*NUMERIC_COLUMNS, LABEL]),
         "numeric_summary": lambda: distributions.summarize(prepared, NUMERIC_COLUMNS),
-        "closing_time_outliers": lambda: distributions.upper_outliers(prepared, CLOSING_TIME),
-        "class_balance": lambda: categories.class_counts(prepared),
-        "missing_report": lambda: quality.missing_values(prepared),
         "duplicate_report": lambda: quality.repeats(prepared, KEY, {"prepared": "true"}),
-        "hour_histogram": lambda: _hours(prepared),
-        "ordered_distribution": lambda: categories.ordered_counts(prepared, CALENDAR_DOMAINS),
-        "rate_by_channel": lambda: _channel_rates(prepared),
-        "rate_by_borough": lambda: _borough_rates(prepared),
-        "rate_by_time_band": lambda: _band_rates(prepared),
-        "borough_channel_independence": lambda: association.independence_test(prepared, BOROUGH, CHANNEL),
-        "channel_mix": lambda: _channel_mix(prepared),
-        "channel_time_profile": lambda: categories.share_profile(prepared, CHANNEL, "franja", BAND_SHARES),
+        "class_balance": lambda: categories.class_counts(counts),
+        "missing_report": lambda: quality.missing_values(counts),
+        "hour_histogram": lambda: _hours(counts),
+        "ordered_distribution": lambda: categories.ordered_counts(counts, CALENDAR_DOMAINS),
+        "rate_by_channel": lambda: _channel_rates(counts),
+        "rate_by_borough": lambda: _borough_rates(counts),
+        "rate_by_time_band": lambda: _band_rates(counts),
+        "borough_channel_independence": lambda: association.independence_test(counts, BOROUGH, CHANNEL),
+        "channel_mix": lambda: _channel_mix(counts),
+        "channel_time_profile": lambda: categories.share_profile(counts, CHANNEL, "franja", BAND_SHARES),
     }
-    tables = store_all(raw.sparkSession, analyses, output_dir)
+    tables = store_all(prepared.sparkSession, analyses, output_dir)
+    outliers = distributions.upper_outliers(prepared, CLOSING_TIME, tables["numeric_summary"])
+    return tables | {"closing_time_outliers": store(outliers, f"{output_dir}/closing_time_outliers")}
+
+
+def explore(raw: DataFrame, prepared: DataFrame, output_dir: str) -> DataFrame:
+    """Store every table of the analysis, and return the ``headlines`` read back from those tables."""
+    tables = store_tables(prepared, output_dir)
+    tables["closure_code_mix"] = store(categories.value_counts(raw, "codigo_cierre"), f"{output_dir}/closure_code_mix")
 
     def figure(table: str, column: str, condition: str = "true") -> Column:
         return tables[table].where(condition).select(column).scalar()

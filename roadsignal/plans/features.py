@@ -7,8 +7,17 @@ from collections.abc import Sequence
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from roadsignal.ml.features import FillMissing, IndexCategories, SelectFeatures, Standardize, feature_array, slot_width
-from roadsignal.ml.flow import forest_columns, forest_preprocessing, network_preprocessing
+from roadsignal.ml.features import (
+    FillMissing,
+    FillMissingModel,
+    IndexCategories,
+    SelectFeatures,
+    Standardize,
+    count_categories,
+    feature_array,
+    slot_width,
+)
+from roadsignal.ml.flow import forest_columns
 from roadsignal.ml.tuning import N_FOLDS, TUNING_ROWS
 from roadsignal.operators import sampling
 from roadsignal.operators.reshape import stack
@@ -99,13 +108,19 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn new reports into the full feature vectors of the forest and of the network."""
-    for_forest, for_network = concurrently(
+    table, numeric = select_features(spark, data_dir), INTAKE_FEATURES.numeric
+    # Both encodings rest on the same medians and categories, so these are learned once.
+    medians, scales, counts = concurrently(
         spark,
         [
-            lambda: _learn(spark, data_dir, forest_preprocessing(INTAKE_FEATURES)),
-            lambda: _learn(spark, data_dir, network_preprocessing(INTAKE_FEATURES)),
+            lambda: FillMissing(numeric=numeric).fit(table),
+            lambda: Standardize(columns=numeric).fit(table),
+            lambda: count_categories(table, INTAKE_FEATURES.categorical),
         ],
     )
+    modes = {name: max(sorted(seen.keys() - {None}), key=seen.get, default=None) for name, seen in counts.items()}
+    for_forest = PipelineModel([medians, FillMissingModel(fills=modes), IndexCategories().from_counts(counts)])
+    for_network = PipelineModel([medians, scales, IndexCategories(null_is_category=True).from_counts(counts)])
     rows = for_forest.transform(_new_reports(spark, data_dir).selectExpr("*", "struct(*) as report"))
     forest_vector = feature_array(rows, forest_columns(INTAKE_FEATURES)).alias("forest_vector")
     rows = for_network.transform(rows.select("report.*", forest_vector))
