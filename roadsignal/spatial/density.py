@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from roadsignal.functions.geo import POSITION
-from roadsignal.functions.sql import double, listed, named, total
+from roadsignal.functions.sql import listed, named, total
 from roadsignal.operators.ordering import OrderedRows, top_k
 from roadsignal.operators.reshape import aggregate_each, count_by
 from roadsignal.operators.sampling import expand_with_row_ids, sample_exactly
@@ -23,6 +23,8 @@ from roadsignal.spatial.tiles import TILE_CAPACITY, Tiling
 
 # With this many probes, an estimated percentile is off by two points with a chance under 1e-6.
 PROBES = 20_000
+# Added to the share that a doubled radius gains, so that an empty stretch is not infinitely steep.
+LEAST_GAIN = 0.05
 
 
 def store_weighted(positions: DataFrame) -> Measured:
@@ -65,22 +67,22 @@ def dense_shares(rows: DataFrame, k: int, radii: Sequence[int], capacity: int =
 def elbow(rows: DataFrame, k: int, capacity: int = TILE_CAPACITY) -> DataFrame:
     """The radius at which the curve takes off, and the share of rows that it makes cores.
 
-    The elbow lies farthest below the curve's chord (Satopää et al., 2011). The chord starts at the
-    first positive distance, since a stack of rows on one position says nothing about a radius, and
-    ends at the third quartile, since a few stray positions far away would flatten all the rest.
-    There is no row if no k-distance is positive.
+    Past the elbow, doubling the radius gains few cores. So every point of the curve is scored by the share of
+    rows that are cores at its radius, times the share that even twice the radius leaves out, over the share
+    in between. Only shares enter, so strays weigh by their number and not by how far away they are. Rows at
+    distance 0 say nothing about a radius and are not counted; there is no row if all are.
     """
     tiling = _tiled(rows, capacity)
-    positive = _curve_steps(tiling, k).where("k_distance_m > 0")
-    curve = measure(positive, first="min(upto - n)", lowest="min(k_distance_m)")
-    first, lowest = curve.figures["first"] or 0, curve.figures["lowest"]
-    last = first + 0.75 * (tiling.weight - first)
-    highest = curve.rows.where(f"upto >= {last}").selectExpr("min(k_distance_m)").first()[0]
-
-    rise = f"nvl(try_divide(k_distance_m - {double(lowest)}, {double(highest)} - {double(lowest)}), 0)"
-    depth = f"(least(upto, {double(last)}) - {first}) / {double(last - first)} - {rise}"
-    deepest = top_k(curve.rows.where(f"k_distance_m <= {double(highest)}"), [f"{depth} desc", "k_distance_m"], 1)
-    return deepest.select(
+    curve = measure(_curve_steps(tiling, k).where("k_distance_m > 0"), size=total("n"))
+    size = max(curve.figures["size"], 1)
+    marks = "stack(2, k_distance_m, false, n, 2 * k_distance_m, true, 0L) as (distance, is_doubled, gained)"
+    ordered = OrderedRows.of(curve.rows.selectExpr("*", marks), ["distance", "is_doubled"], max_rows=2 * curve.n_rows)
+    doubled = ordered.running_totals(reached="gained").rows.where("is_doubled")
+
+    dense, reached = f"((upto - {tiling.weight - size}) / {size})", f"(reached / {size})"
+    sharpness = f"{dense} * (1 - {reached}) / ({reached} - {dense} + {LEAST_GAIN})"
+    sharpest = top_k(doubled, [f"{sharpness} desc", "k_distance_m desc"], 1)
+    return sharpest.select(
         *named(min_reports=str(k), radius_m="k_distance_m", n_points=f"{tiling.weight}L"),
         *named(n_dense="upto", dense_share=f"upto / {tiling.weight}"),
     )

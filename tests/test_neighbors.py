@@ -128,6 +128,15 @@ def test_the_elbow_separates_hotspots_from_background(spark):
     assert choice.n_dense == pytest.approx(550, abs=20)
 
 
+@pytest.mark.parametrize("n_clustered", [240, 900, 1_890])
+def test_the_elbow_is_found_anywhere_on_the_curve_despite_far_strays(spark, n_clustered):
+    random = np.random.default_rng(1)
+    blobs = [random.normal(centre, 10, (n_clustered // 3, 2)) for centre in (-2_000, 0, 2_000)]
+    background, strays = random.uniform(-5_000, 5_000, (1_985 - n_clustered, 2)), random.uniform(1e6, 1e7, (15, 2))
+    choice = density.elbow(point_table(spark, np.concatenate([*blobs, background, strays])), 20).first()
+    assert choice.n_dense == pytest.approx(n_clustered, abs=8)
+
+
 def test_estimated_curve_and_chosen_radius_lie_on_the_exact_curve(spark, medium_data):
     exact = np.sort(neighbors.k_distance_curve(spark, medium_data).toArrow()["k_distance_m"].to_numpy())
 
