@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -35,14 +38,15 @@ def ingest(lines: DataFrame, output_dir: str) -> DataFrame:
     return reports
 
 
-def store_prepared(reports: DataFrame, output_dir: str) -> DataFrame:
-    """Store the ``prepared`` table, partitioned by year, and its ``audit`` log; return the stored rows."""
+def store_prepared(reports: DataFrame, output_dir: str, steps: Sequence[cleaning.Step] | None = None) -> DataFrame:
+    """Store the ``prepared`` table, partitioned by year, and the ``audit`` log of its steps; return the stored rows."""
     reports = conform(reports, REPORTS)
+    prepared = cleaning.prepare(reports, steps)
     stored, log = concurrently(
         reports.sparkSession,
         [
-            lambda: store(cleaning.prepare(reports), f"{output_dir}/prepared", partition_by=["anio"]),
-            lambda: store(cleaning.audit(reports), f"{output_dir}/audit").collect(),
+            lambda: store(prepared, f"{output_dir}/prepared", partition_by={"anio"} & set(prepared.columns)),
+            lambda: store(cleaning.audit(reports, steps), f"{output_dir}/audit").collect(),
         ],
     )
     n_stored, n_logged = stored.count(), max(log).rows_after
@@ -52,7 +56,7 @@ def store_prepared(reports: DataFrame, output_dir: str) -> DataFrame:
 
 
 def refreshable_table(spark: SparkSession, path: str) -> KeyedTable:
-    """A prepared table with one row per folio, whose ``origin`` tells how each row last got there."""
+    """A prepared table with one row per folio, whose ``origin`` compares each row with the starting table."""
     return KeyedTable(spark, path, StructType(list(PREPARED)).add("origin", "string"), [KEY])
 
 
@@ -60,7 +64,7 @@ def merge_export(table: KeyedTable, lines: DataFrame) -> None:
     """Apply each folio's last sound line: upsert it if it passes preparation, else delete the folio."""
     reports = export.accepted_reports(export.parse_lines(lines))
     latest = reports.groupBy(KEY).agg(*named(last="max_by(struct(*), line_id)")).select("last.*")
-    known = table.read().select(KEY, F.lit("updated").alias("origin"))
+    known = table.read().selectExpr(KEY, "if(origin = 'inserted', origin, 'updated') as origin")
     table.apply(
         cleaning.prepare(latest, [cleaning.build_target()])
         .selectExpr("*", f"not {cleaning.survives_preparation()} as {DELETED}")
@@ -85,9 +89,30 @@ def export_quarantine(
     return store(export.rejected_lines(parsed), f"{output_folder(spark, output_dir)}/quarantine")
 
 
-def prepare_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the working table: no duplicate closures, no boundary years, and a 0/1 target."""
-    return store_prepared(raw_reports(spark, data_dir), output_folder(spark, output_dir))
+def strict_steps() -> list[cleaning.Step]:
+    """The standard steps, with two more that drop repeated rows and reports without a position."""
+    located = "latitud is not null and longitud is not null and (latitud != 0 or longitud != 0)"
+    return [
+        ("drop_repeats", lambda rows: rows.distinct()),
+        cleaning.drop_boundary_years(),
+        cleaning.drop_duplicate_closures(),
+        ("drop_unlocated", cleaning.Keep(located)),
+        cleaning.build_target(),
+    ]
+
+
+def prepare_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, steps: Sequence[cleaning.Step] | None = None
+) -> DataFrame:
+    """Store the working table: by default no duplicate closures, no boundary years, and a 0/1 target."""
+    return store_prepared(raw_reports(spark, data_dir), output_folder(spark, output_dir), steps)
+
+
+def prepare_with_user_steps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the strictly prepared table after a user's own step that tidies the spelling of closure codes."""
+    tidied = f"translate(trim(codigo_cierre), '{ascii_lowercase}', '{ascii_uppercase}')"
+    tidy_codes = ("tidy_codes", cleaning.Derive({"original_code": "codigo_cierre", "codigo_cierre": tidied}))
+    return prepare_reports(spark, data_dir, output_dir, [tidy_codes, *strict_steps()])
 
 
 def merge_export_into_prepared(
@@ -109,15 +134,7 @@ def preparation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def custom_step_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit a stricter preparation that also drops repeated rows and reports without a position."""
-    located = "latitud is not null and longitud is not null and (latitud != 0 or longitud != 0)"
-    steps = [
-        ("drop_repeats", lambda rows: rows.distinct()),
-        cleaning.drop_boundary_years(),
-        cleaning.drop_duplicate_closures(),
-        ("drop_unlocated", cleaning.Keep(located)),
-        cleaning.build_target(),
-    ]
-    return cleaning.audit(raw_reports(spark, data_dir), steps)
+    return cleaning.audit(raw_reports(spark, data_dir), strict_steps())
 
 
 def validate_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The preparation queries in DuckDB SQL."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from roadsignal.plans.inputs_sql import BANDS, FINITE_REPORTS, PREPARED, WEEKDAYS, metres
 from roadsignal.sources.export import HEADER
 
@@ -49,6 +51,17 @@ QUARANTINED_LINES = f"WITH {_EXPORT} SELECT line_id, file_name, line_text, reaso
 
 PREPARED_REPORTS = f"WITH {PREPARED} SELECT * FROM prepared"
 
+STRICTLY_PREPARED_REPORTS = f"""
+WITH {FINITE_REPORTS},
+tidied AS (
+    SELECT DISTINCT * REPLACE (
+        translate(trim(codigo_cierre, ' '), '{ascii_lowercase}', '{ascii_uppercase}') AS codigo_cierre),
+        codigo_cierre AS original_code
+    FROM finite_reports)
+SELECT *, (codigo_cierre IS NOT DISTINCT FROM 'A')::TINYINT AS is_real FROM tidied
+WHERE anio >= 2022 AND codigo_cierre IS DISTINCT FROM 'D' AND abs(latitud) + abs(longitud) > 0
+"""
+
 MERGED_REPORTS = f"""
 WITH {PREPARED}, {_EXPORT},
 latest AS (SELECT * EXCLUDE (line_id) FROM accepted QUALIFY line_id = max(line_id) OVER (PARTITION BY folio))

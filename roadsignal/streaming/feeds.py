@@ -9,13 +9,15 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from roadsignal.runtime import temporary_checkpoints
 from roadsignal.schema import KEY, TABLES
 from roadsignal.sources.files import child_names
-from roadsignal.sources.tables import read_stored, small_table, write_table
+from roadsignal.sources.tables import SchemaError, conform, read_stored, small_table, write_table
 
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
@@ -28,16 +30,40 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Per type, an arbitrary value that no feed holds. The reader puts it where a file lacks a column.
+_ABSENT = {
+    "string": "'absent-5f0c9e1b7a'",
+    "int": "-2147410593",
+    "bigint": "-9223372036854410593L",
+    "double": "-1.7410593E308D",
+    "timestamp_ntz": "timestamp_ntz'0001-01-01 04:10:59.300007'",
+}
+_LACKS_COLUMN = "a file of the feed lacks the column "
+
 _starting = threading.Lock()
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str, max_bytes: int = MAX_BYTES_PER_BATCH) -> DataFrame:
-    """One of the input tables as a stream with its declared schema, in batches of bounded size."""
+    """One of the input tables as a stream with its declared schema, in batches of bounded size.
+
+    The feed's own schema is checked at once. A single file that lacks a column stops the stream as soon as
+    that column is read from it, rather than passing for a file of nulls.
+    """
     # A stream wants a folder or a pattern. As a pattern, the path may be a single file as well.
-    pattern = re.sub(r"([\\*?\[\]{}])", r"\\\1", data_dir) + f"/{{{name}.parquet}}"
+    pattern = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir)) + f"/{{{name}.parquet}}"
+    try:
+        conform(spark.read.parquet(pattern), TABLES[name])
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+    schema, checked = StructType(), []
+    for field in TABLES[name]:
+        column, absent = field.name, _ABSENT[field.dataType.simpleString()]
+        schema.add(column, field.dataType, metadata={"EXISTS_DEFAULT": absent})
+        checked.append(f"if({column} = {absent}, raise_error('{_LACKS_COLUMN}{column}'), {column}) as {column}")
     # By default a file is skipped if its time stamp is a week older than the newest one's.
     reader = spark.readStream.options(maxBytesPerTrigger=max_bytes, maxFileAge="36500d")
-    return reader.schema(TABLES[name]).parquet(pattern)
+    return reader.schema(schema).parquet(pattern).selectExpr(*checked)
 
 
 def first_deliveries(reports: DataFrame) -> DataFrame:
@@ -88,7 +114,12 @@ class StreamJob:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the stream with a trigger such as ``processingTime="1 minute"``."""
-        writer = self.stream.writeStream.outputMode("update").foreachBatch(self.write_batch)
+
+        def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with temporary_checkpoints():
+                self.write_batch(batch, batch_id)
+
+        writer = self.stream.writeStream.outputMode("update").foreachBatch(write_and_tidy)
         writer = writer.trigger(**trigger) if trigger else writer
         conf = self.stream.sparkSession.conf
         # A query copies the session's settings as it starts. Settings the user chose are kept.
@@ -104,5 +135,10 @@ class StreamJob:
 
     def catch_up(self) -> DataFrame:
         """Process all files that have arrived, stop, and return the stored table."""
-        self.start(availableNow=True).awaitTermination()
+        try:
+            self.start(availableNow=True).awaitTermination()
+        except StreamingQueryException as error:
+            if fault := re.search(rf"USER_RAISED_EXCEPTION\] ({_LACKS_COLUMN}\w+)", str(error)):
+                raise SchemaError(fault[1]) from error
+            raise
         return self.read()

@@ -131,5 +131,6 @@ def test_merge_can_be_stopped_and_repeated(spark, export_files, tmp_path, monkey
         merge()
 
     expected = [("revised", None, 0, "updated"), ("untouched", "RADIO", 1, "kept"), ("new", None, 1, "inserted")]
-    assert_same_rows(merge().select("folio", "tipo_entrada", "is_real", "origin"), expected)
-    assert_same_rows(merge().select("folio", "tipo_entrada", "is_real"), [row[:3] for row in expected])
+    first = merge()
+    assert_same_rows(first.select("folio", "tipo_entrada", "is_real", "origin"), expected)
+    assert_same_rows(merge(), first)
