@@ -5,24 +5,41 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadsignal.functions.geo import Projection
 from roadsignal.plans import (
     classification,
     evaluation,
     exploration,
     features,
+    followups,
     hotspots,
+    monitoring,
     neighbors,
     preparation,
     streams,
     study,
 )
+from roadsignal.plans.inputs import WithPrepared
 from roadsignal.session import build_session
 from roadsignal.sources.tables import store
 
-_MODULES = (study, preparation, exploration, features, classification, evaluation, neighbors, hotspots, streams)
+_MODULES = (
+    study,
+    preparation,
+    exploration,
+    features,
+    classification,
+    evaluation,
+    monitoring,
+    neighbors,
+    hotspots,
+    followups,
+    streams,
+)
 
 # Optional parameters that only some analyses have: their flag, type and meaning.
 _OPTIONS = {
@@ -33,6 +50,23 @@ _OPTIONS = {
 }
 
 
+def radius(text: str) -> float | None:
+    return None if text == "auto" else float(text)
+
+
+def origin(text: str) -> Projection:
+    return Projection(*map(float, text.split(",")))
+
+
+# The same for the fields of an analysis' clustering settings.
+_CLUSTERING_OPTIONS = {
+    "radius_m": ("--radius", radius, "clustering radius in metres, or 'auto' to read it from the k-distance curve"),
+    "min_reports": ("--min-reports", int, "reports within the radius that make a point a core"),
+    "origin": ("--origin", origin, "latitude,longitude of the map projection's origin"),
+    "labels_path": ("--labels", str, "stored cluster labels to use instead of clustering"),
+}
+
+
 def analyses() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the plan modules that turn a session and a data folder into a table."""
     found = {}
@@ -52,12 +86,16 @@ def build_parser() -> argparse.ArgumentParser:
         purpose = inspect.getdoc(function)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("--data", required=True, help="folder that holds the input tables")
+        command.add_argument("--prepared", help="a stored prepared table to read instead of preparing again")
         command.add_argument("--output", help="folder to store the results in")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default 20)")
         for parameter in inspect.signature(function).parameters.keys() & _OPTIONS.keys():
             flag, kind, meaning = _OPTIONS[parameter]
             command.add_argument(flag, dest=parameter, type=kind, help=meaning)
+        if "clustering" in inspect.signature(function).parameters:
+            for field, (flag, kind, meaning) in _CLUSTERING_OPTIONS.items():
+                command.add_argument(flag, dest=field, type=kind, help=meaning, default=argparse.SUPPRESS)
     return parser
 
 
@@ -65,10 +103,14 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = build_parser().parse_args(arguments)
     function, spark = analyses()[options.analysis], spark or build_session(options.master)
     given = {name: value for name, value in vars(options).items() if name in _OPTIONS and value is not None}
-    if "output_dir" in inspect.signature(function).parameters:
-        result = function(spark, options.data, output_dir=options.output, **given)
+    parameters = inspect.signature(function).parameters
+    if chosen := {name: value for name, value in vars(options).items() if name in _CLUSTERING_OPTIONS}:
+        given["clustering"] = replace(parameters["clustering"].default, **chosen)
+    data = WithPrepared(options.data, options.prepared) if options.prepared else options.data
+    if "output_dir" in parameters:
+        result = function(spark, data, output_dir=options.output, **given)
     else:
-        result = function(spark, options.data, **given)
+        result = function(spark, data, **given)
         if options.output:
             result = store(result, f"{options.output}/{options.analysis}")
     if options.show:

@@ -5,84 +5,89 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from roadsignal.functions.geo import CITY, POSITION
-from roadsignal.operators.ordering import top_k
+from roadsignal.functions.geo import POSITION, Projection
+from roadsignal.functions.sql import double
+from roadsignal.operators.ordering import number_rows, top_k
 from roadsignal.operators.reshape import union_all
 from roadsignal.operators.skew import join_back
 from roadsignal.plans.inputs import prepared_reports, projected_reports
 from roadsignal.runtime import concurrently, materialize, measure, output_folder
 from roadsignal.schema import KEY
-from roadsignal.sources.tables import read_table, store, store_all
+from roadsignal.sources.tables import read_table, small_table, store, store_all, write_table
 from roadsignal.spatial import clusters
-from roadsignal.spatial.dbscan import (
-    HOTSPOT_DENSITY,
-    Density,
-    approximate_dbscan,
-    cluster_positions,
-    dbscan,
-    tile_positions,
-)
+from roadsignal.spatial.dbscan import HOTSPOT_DENSITY, Density, approximate_dbscan, cluster_positions, tile_positions
+from roadsignal.spatial.settings import STANDARD, Clustering
 
 N_TOP_HOTSPOTS = 12
 # From corridors with critical mass down to single junctions.
 SWEPT_DENSITIES = (HOTSPOT_DENSITY, Density(100, 100), Density(50, 50))
+# An example of a user's own settings: another origin, smaller hotspots, and the radius from the curve.
+TUNED = Clustering(radius_m=None, min_reports=100, origin=Projection(lat=19.40, lon=-99.10))
 
-_TOP_COLUMNS = (
-    "position cluster_id hotspot_name n pct_real centroid_lat centroid_lon borough dominant_incident peak_band shape"
-).split()
-
-
-def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dbscan(projected_reports(spark, data_dir))
-
-
-def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cluster_positions(tile_positions(projected_reports(spark, data_dir)), HOTSPOT_DENSITY)
-
-
-def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clusters.outcome_positions(projected_reports(spark, data_dir))
+_DESCRIPTION = "hotspot_name n pct_real centroid_lat centroid_lon borough dominant_incident peak_band shape".split()
+_RANKING = (
+    "position int, cluster_id long, min_reports int, radius_m double, hotspot_name string, n long, pct_real double, "
+    "centroid_lat double, centroid_lon double, borough string, dominant_incident string, peak_band string, shape string"
+)
 
 
 def locate_hotspots(
-    prepared: DataFrame, gazetteer: DataFrame, output_dir: str, density: Density = HOTSPOT_DENSITY
+    prepared: DataFrame, gazetteer: DataFrame, output_dir: str, clustering: Clustering = STANDARD
 ) -> DataFrame:
-    """Store every report's label, all cluster profiles and the summaries; return the ``top_hotspots``."""
-    spark, reports = prepared.sparkSession, CITY.with_metres(prepared)
-    positions = measure(clusters.outcome_positions(reports, density))
-    labelled = join_back(reports, positions, POSITION)
+    """Store every report's label, all cluster profiles, the summaries and the settings; return the ``top_hotspots``."""
+    spark, clustering = prepared.sparkSession, clustering.with_radius(prepared)
+    positions = measure(clustering.outcomes(prepared))
+
+    def profile() -> DataFrame:
+        labelled = join_back(clustering.origin.with_metres(prepared), positions, POSITION)
+        labels = store(labelled.select(KEY, "cluster_id", "role", *clusters.PROFILED_COLUMNS), f"{output_dir}/labels")
+        return clusters.with_names(clusters.profiles(labels), gazetteer, clustering.origin)
 
     def describe() -> DataFrame:
-        named, shaped = concurrently(
-            spark,
-            [
-                lambda: clusters.with_names(clusters.profiles(labelled), gazetteer),
-                lambda: clusters.shapes(positions.rows).drop("n"),
-            ],
-        )
+        named, shaped = concurrently(spark, [profile, lambda: clusters.shapes(positions.rows).drop("n")])
         return named.join(shaped, "cluster_id")
 
     tables = {
         "profiles": describe,
-        "labels": lambda: labelled.select(KEY, "cluster_id", "role"),
         "coverage": lambda: clusters.coverage(positions.rows),
         "cluster_vs_noise": lambda: clusters.rates_inside_and_outside(positions.rows),
+        "settings": lambda: clustering.as_table(spark),
     }
     largest = top_k(store_all(spark, tables, output_dir)["profiles"], ["n desc", "cluster_id"], N_TOP_HOTSPOTS)
-    return store(largest.selectExpr(*_TOP_COLUMNS), f"{output_dir}/top_hotspots")
+    return store(largest.select("position", "cluster_id", *_DESCRIPTION), f"{output_dir}/top_hotspots")
 
 
-def find_hotspots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def find_hotspots(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, clustering: Clustering = STANDARD
+) -> DataFrame:
     """Cluster all reports by density, then profile, shape and name the twelve largest hotspots."""
     gazetteer = read_table(spark, data_dir, "gazetteer")
-    return locate_hotspots(prepared_reports(spark, data_dir), gazetteer, output_folder(spark, output_dir))
+    return locate_hotspots(prepared_reports(spark, data_dir), gazetteer, output_folder(spark, output_dir), clustering)
 
 
-def hotspot_map_points(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def tuned_hotspot_study(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, clustering: Clustering = TUNED
+) -> DataFrame:
+    """Rank all hotspots under a user's own settings; there are none if the curve is asked and suggests no radius."""
+    folder, clustering = output_folder(spark, output_dir), clustering.with_radius(prepared_reports(spark, data_dir))
+    if clustering.radius_m is None and not clustering.labels_path:
+        write_table(clustering.as_table(spark), f"{folder}/settings")
+        return store(small_table(spark, [], StructType.fromDDL(_RANKING)), f"{folder}/ranking")
+    find_hotspots(spark, data_dir, folder, clustering)
+    ranked = number_rows(spark.read.parquet(f"{folder}/profiles"), ["n desc", "cluster_id"], "position")
+    settings = [f"{clustering.min_reports} as min_reports", f"{double(clustering.radius_m)} as radius_m"]
+    ranking = ranked.selectExpr("int(position) as position", "cluster_id", *settings, *_DESCRIPTION)
+    return store(ranking, f"{folder}/ranking")
+
+
+def hotspot_map_points(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, clustering: Clustering = STANDARD
+) -> DataFrame:
     """Store the data behind the hotspot map: each located report with its cluster's description."""
-    labelled = _labelled(spark, data_dir)
-    named = clusters.with_names(clusters.profiles(labelled), read_table(spark, data_dir, "gazetteer"))
+    labelled, places = clustering.labelled(prepared_reports(spark, data_dir)), read_table(spark, data_dir, "gazetteer")
+    named = clusters.with_names(clusters.profiles(labelled), places, clustering.origin)
     shown = ["hotspot_name", "dominant_incident", "borough", "pct_real"]
     points = labelled.where("x_m is not null").selectExpr(
         KEY,
@@ -96,14 +101,16 @@ def hotspot_map_points(spark: SparkSession, data_dir: str, output_dir: str | Non
     return store(described.drop("hotspot"), f"{output_folder(spark, output_dir)}/map_points")
 
 
-def dbscan_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def dbscan_labels(spark: SparkSession, data_dir: str, clustering: Clustering = STANDARD) -> DataFrame:
     """Label every report with its exact density cluster, or as noise."""
-    return _labelled(spark, data_dir).select(KEY, "cluster_id", "role")
+    return clustering.labelled(prepared_reports(spark, data_dir)).select(KEY, "cluster_id", "role")
 
 
-def approx_dbscan_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_dbscan_labels(spark: SparkSession, data_dir: str, clustering: Clustering = STANDARD) -> DataFrame:
     """Label located reports faster on very dense data, with ten percent of slack in the radius."""
-    return approximate_dbscan(projected_reports(spark, data_dir).where("x_m is not null")).select(KEY, "cluster_id")
+    prepared = prepared_reports(spark, data_dir)
+    located = clustering.origin.with_metres(prepared).where("x_m is not null")
+    return approximate_dbscan(located, clustering.density(prepared)).select(KEY, "cluster_id")
 
 
 def dbscan_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,37 +124,38 @@ def dbscan_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(concurrently(spark, [partial(summarize, density) for density in SWEPT_DENSITIES]))
 
 
-def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_summary(spark: SparkSession, data_dir: str, clustering: Clustering = STANDARD) -> DataFrame:
     """Tell how many hotspots there are and what share of incidents they hold."""
-    return clusters.coverage(_outcomes(spark, data_dir))
+    return clusters.coverage(clustering.outcomes(prepared_reports(spark, data_dir)))
 
 
-def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_profiles(spark: SparkSession, data_dir: str, clustering: Clustering = STANDARD) -> DataFrame:
     """Describe every hotspot: size, centre, confirmation rate, borough, dominant incident and peak band."""
-    return clusters.profiles(_labelled(spark, data_dir))
+    return clusters.profiles(clustering.labelled(prepared_reports(spark, data_dir)))
 
 
-def cluster_morphology(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_morphology(spark: SparkSession, data_dir: str, clustering: Clustering = STANDARD) -> DataFrame:
     """Tell corridors, which need patrols, from junctions, which a fixed unit covers."""
-    return clusters.shapes(materialize(_positions(spark, data_dir)))
+    return clusters.shapes(materialize(clustering.outcomes(prepared_reports(spark, data_dir))))
 
 
-def name_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+def name_hotspots(spark: SparkSession, data_dir: str, clustering: Clustering = STANDARD) -> DataFrame:
     """Name every hotspot after the nearest road, or after its borough rather than risk a wrong name."""
-    named = clusters.with_names(cluster_profiles(spark, data_dir), read_table(spark, data_dir, "gazetteer"))
+    profiles = cluster_profiles(spark, data_dir, clustering)
+    named = clusters.with_names(profiles, read_table(spark, data_dir, "gazetteer"), clustering.origin)
     return named.select("cluster_id", "place_id", "distance_m", "hotspot_name")
 
 
-def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_silhouette(spark: SparkSession, data_dir: str, clustering: Clustering = STANDARD) -> DataFrame:
     """Measure how cohesive and separate the hotspots are."""
-    return clusters.silhouette(_positions(spark, data_dir))
+    return clusters.silhouette(clustering.outcomes(prepared_reports(spark, data_dir)))
 
 
-def cluster_rate_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_rate_spread(spark: SparkSession, data_dir: str, clustering: Clustering = STANDARD) -> DataFrame:
     """Validate hotspots against the outcome they never saw, by the spread of their confirmation rates."""
-    return clusters.rate_spread(_outcomes(spark, data_dir), HOTSPOT_DENSITY.min_reports)
+    return clusters.rate_spread(clustering.outcomes(prepared_reports(spark, data_dir)), clustering.min_reports)
 
 
-def cluster_vs_noise(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_vs_noise(spark: SparkSession, data_dir: str, clustering: Clustering = STANDARD) -> DataFrame:
     """Compare the confirmation rate inside hotspots with that of scattered incidents."""
-    return clusters.rates_inside_and_outside(_outcomes(spark, data_dir))
+    return clusters.rates_inside_and_outside(clustering.outcomes(prepared_reports(spark, data_dir)))

@@ -3,26 +3,45 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadsignal.functions.geo import CITY
+from roadsignal.functions.geo import CITY, Projection
 from roadsignal.operators.cleaning import prepare
 from roadsignal.operators.metrics import with_outcomes
-from roadsignal.sources.tables import read_table
+from roadsignal.schema import PREPARED
+from roadsignal.sources.tables import conform, read_stored, read_table
+
+
+@dataclass(frozen=True)
+class WithPrepared:
+    """Pass this as any job's ``data_dir`` to have it read a stored prepared table instead of preparing again."""
+
+    data_dir: str
+    prepared_path: str
+
+    def __str__(self) -> str:
+        return self.data_dir
 
 
 def raw_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "incident_reports")
 
 
-def prepared_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare(raw_reports(spark, data_dir))
+def prepared_reports(spark: SparkSession, data_dir: str | WithPrepared) -> DataFrame:
+    if not isinstance(data_dir, WithPrepared):
+        return prepare(raw_reports(spark, data_dir))
+    stored = read_stored(spark, data_dir.prepared_path, PREPARED)
+    # An empty partitioned table has no file whose columns could be checked.
+    if stored.inputFiles():
+        conform(spark.read.parquet(data_dir.prepared_path), PREPARED)
+    return stored
 
 
-def projected_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def projected_reports(spark: SparkSession, data_dir: str, origin: Projection = CITY) -> DataFrame:
     """Prepared reports with ``x_m`` and ``y_m``, which are null for a report without a position."""
-    return CITY.with_metres(prepared_reports(spark, data_dir))
+    return origin.with_metres(prepared_reports(spark, data_dir))
 
 
 def scored_reports(spark: SparkSession, data_dir: str, columns: Sequence[str] = ()) -> DataFrame:

@@ -4,59 +4,67 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadsignal.functions.geo import CITY, POSITION
+from roadsignal.functions.geo import POSITION
 from roadsignal.functions.sql import half_even, named
 from roadsignal.plans.inputs import projected_reports
 from roadsignal.schema import KEY
 from roadsignal.sources.tables import read_table
 from roadsignal.spatial import density, proximity
 from roadsignal.spatial.clusters import with_road
-from roadsignal.spatial.dbscan import HOTSPOT_DENSITY
+from roadsignal.spatial.settings import STANDARD, Clustering
 
 CANDIDATE_RADII_M = (50, 100, 150, 200, 300)
 
 
-def project_to_metres(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_to_metres(spark: SparkSession, data_dir: str, clustering: Clustering = STANDARD) -> DataFrame:
     """Project report coordinates to local metres, and back to degrees."""
-    degrees = named(lat_back=half_even(CITY.latitude(), 9), lon_back=half_even(CITY.longitude(), 9))
-    return projected_reports(spark, data_dir).select(KEY, *POSITION, *degrees)
+    reports = projected_reports(spark, data_dir, clustering.origin)
+    lat, lon = clustering.origin.latitude(), clustering.origin.longitude()
+    degrees = named(lat_back=half_even(lat, 9), lon_back=half_even(lon, 9))
+    return reports.select(KEY, *POSITION, *degrees)
 
 
-def radius_neighbor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def radius_neighbor_counts(spark: SparkSession, data_dir: str, clustering: Clustering = STANDARD) -> DataFrame:
     """Measure local density: count the reports within the hotspot radius of every report."""
-    counted = proximity.with_neighbor_counts(
-        projected_reports(spark, data_dir), HOTSPOT_DENSITY.radius_m, position=["latitud", "longitud"]
-    )
-    is_core = f"n_neighbors >= {HOTSPOT_DENSITY.min_reports}"
+    reports = projected_reports(spark, data_dir, clustering.origin)
+    radius = clustering.density(reports).radius_m
+    counted = proximity.with_neighbor_counts(reports, radius, position=["latitud", "longitud"])
+    is_core = f"n_neighbors >= {clustering.min_reports}"
     return counted.selectExpr(KEY, "n_neighbors", "n_positions", f"{is_core} as is_core")
 
 
-def nearest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_reports(spark: SparkSession, data_dir: str, clustering: Clustering = STANDARD) -> DataFrame:
     """Find each report's five nearest reports, itself first, however far away they are."""
-    return proximity.nearest_rows(projected_reports(spark, data_dir), KEY, k=5)
+    reports = projected_reports(spark, data_dir, clustering.origin)
+    return proximity.nearest_rows(reports, KEY, k=5)
 
 
-def nearest_place(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_place(spark: SparkSession, data_dir: str, clustering: Clustering = STANDARD) -> DataFrame:
     """Give every report the nearest geocoded place within a kilometre, and so its road."""
-    matched = with_road(projected_reports(spark, data_dir), read_table(spark, data_dir, "gazetteer"))
+    reports = projected_reports(spark, data_dir, clustering.origin)
+    matched = with_road(reports, read_table(spark, data_dir, "gazetteer"), clustering.origin)
     return matched.select(KEY, "place_id", "road", "distance_m")
 
 
-def k_distance_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the sorted distances of all reports to their 200th neighbour."""
-    return density.k_distance_curve(projected_reports(spark, data_dir), HOTSPOT_DENSITY.min_reports)
+def k_distance_curve(spark: SparkSession, data_dir: str, clustering: Clustering = STANDARD) -> DataFrame:
+    """Give the sorted distances of all reports to their k-th neighbour, by default the 200th."""
+    reports = projected_reports(spark, data_dir, clustering.origin)
+    return density.k_distance_curve(reports, clustering.min_reports)
 
 
-def approx_k_distance_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_k_distance_curve(spark: SparkSession, data_dir: str, clustering: Clustering = STANDARD) -> DataFrame:
     """Outline that curve by every fifth percentile, at a fraction of the cost."""
-    return density.estimate_curve(projected_reports(spark, data_dir), HOTSPOT_DENSITY.min_reports, range(5, 100, 5))
+    reports = projected_reports(spark, data_dir, clustering.origin)
+    return density.estimate_curve(reports, clustering.min_reports, range(5, 100, 5))
 
 
-def dense_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def dense_share(spark: SparkSession, data_dir: str, clustering: Clustering = STANDARD) -> DataFrame:
     """For candidate clustering radii, give the share of reports that would be hotspot cores."""
-    return density.dense_shares(projected_reports(spark, data_dir), HOTSPOT_DENSITY.min_reports, CANDIDATE_RADII_M)
+    reports = projected_reports(spark, data_dir, clustering.origin)
+    return density.dense_shares(reports, clustering.min_reports, CANDIDATE_RADII_M)
 
 
-def choose_radius(spark: SparkSession, data_dir: str) -> DataFrame:
+def choose_radius(spark: SparkSession, data_dir: str, clustering: Clustering = STANDARD) -> DataFrame:
     """Suggest the clustering radius at the elbow of the full k-distance curve."""
-    return density.elbow(projected_reports(spark, data_dir), HOTSPOT_DENSITY.min_reports)
+    reports = projected_reports(spark, data_dir, clustering.origin)
+    return density.elbow(reports, clustering.min_reports)

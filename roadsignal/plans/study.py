@@ -37,7 +37,7 @@ class Study:
     """Each stage replaces its own folder under ``output_dir`` and is recorded only once it is done."""
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str, seed: int = SEED):
-        self.spark, self.data_dir, self.output_dir, self.seed = spark, data_dir.rstrip("/"), output_dir, seed
+        self.spark, self.data_dir, self.output_dir, self.seed = spark, str(data_dir).rstrip("/"), output_dir, seed
 
     def run(self) -> DataFrame:
         """Run the stages that are not recorded yet, and return the rows that each read and stored."""

@@ -12,10 +12,10 @@ from roadsignal.functions.geo import CITY, POSITION, Projection
 from roadsignal.functions.sql import double, literal, named, percent, total
 from roadsignal.operators.categories import modes
 from roadsignal.operators.quantiles import quantiles_of_counts
-from roadsignal.operators.reshape import aggregate_each, finite_value_counts
+from roadsignal.operators.reshape import aggregate_each, count_by, finite_value_counts
 from roadsignal.operators.skew import join_back
 from roadsignal.runtime import materialize, measure, use_all_cores
-from roadsignal.schema import LABEL, SEED
+from roadsignal.schema import KEY, LABEL, SEED
 from roadsignal.spatial.blocks import coordinates
 from roadsignal.spatial.dbscan import HOTSPOT_DENSITY, NOISE, Density, cluster_positions, tile_positions
 from roadsignal.spatial.density import sample_positions, store_weighted
@@ -41,8 +41,10 @@ NAME_WITHOUT_PLACE = "Zona densa (%s)"
 
 SILHOUETTE_SAMPLE = 20_000
 MAX_SILHOUETTE_SAMPLE = 500_000
+_DISTANCES_AT_ONCE = MAX_SILHOUETTE_SAMPLE
 
 _TYPICAL = {"alcaldia_catalogo": "borough", "incidente_c4": "dominant_incident", "franja": "peak_band"}
+PROFILED_COLUMNS = ("latitud", "longitud", LABEL, *_TYPICAL)
 
 
 def outcome_positions(reports: DataFrame, density: Density = HOTSPOT_DENSITY) -> DataFrame:
@@ -155,6 +157,28 @@ def with_names(described: DataFrame, gazetteer: DataFrame, projection: Projectio
     return matched.selectExpr(*described.columns, "place_id", "distance_m", f"{name} as hotspot_name")
 
 
+def changes(old_labels: DataFrame, new_labels: DataFrame) -> DataFrame:
+    """One row per old and new cluster that share a folio, and one per cluster without a partner, which is then -1.
+
+    Sizes count distinct folios. A pair ``stayed`` if each is the other's only partner, and else ``regrouped``.
+    """
+    old, new = ids = ("old_cluster_id", "new_cluster_id")
+    earlier = old_labels.where(IS_CLUSTERED).selectExpr(KEY, f"cluster_id as {old}")
+    later = new_labels.where(IS_CLUSTERED).selectExpr(KEY, f"cluster_id as {new}")
+    both = earlier.unionByName(later, allowMissingColumns=True)
+    moves = materialize(count_by(both.groupBy(KEY).agg(*named(**{side: f"min({side})" for side in ids})), *ids))
+
+    def side(own: str, other: str, name: str) -> DataFrame:
+        figures = named(**{f"n_{name}": "sum(n)", f"{name}_partners": f"count({other})"})
+        return moves.where(f"{own} is not null").groupBy(own).agg(*figures)
+
+    status = f"""case when {old} = {NOISE} then 'appeared' when {new} = {NOISE} then 'vanished'
+        when old_partners = 1 and new_partners = 1 then 'stayed' else 'regrouped' end"""
+    pairs = moves.dropna().join(side(old, new, "old"), old, "full").join(side(new, old, "new"), new, "full")
+    filled = pairs.fillna(NOISE, list(ids)).fillna(0)
+    return filled.selectExpr(*ids, f"{status} as status", "n_old", "n_new", "n as n_shared")
+
+
 def rate_spread(outcomes: DataFrame, min_size: int) -> DataFrame:
     """From ``outcome_positions``: how the rates of clusters of ``min_size`` or more spread around the overall one."""
     is_used = f"{IS_CLUSTERED} and n >= {min_size}"
@@ -189,15 +213,17 @@ def silhouette(positions: DataFrame, sample_size: int = SILHOUETTE_SAMPLE, seed:
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (xs, ys), weights = coordinates(shared.value), shared.value["n"].to_numpy().astype(float)
         clusters, starts = np.unique(shared.value["cluster_id"].to_numpy(), return_index=True)
-        for batch in batches:
-            sizes, values = np.add.reduceat(weights, starts), []
-            for own, x, y in zip(clusters.searchsorted(batch["cluster_id"].to_numpy()), *coordinates(batch)):
-                sums = np.add.reduceat(np.sqrt((xs - x) ** 2 + (ys - y) ** 2) * weights, starts)
-                inside = sums[own] / max(sizes[own] - 1, 1)
-                outside = np.delete(sums / sizes, own).min(initial=np.inf)
-                is_defined = sizes[own] > 1 and 0 < max(inside, outside) < np.inf
-                values.append((outside - inside) / max(inside, outside) if is_defined else 0.0)
-            yield batch.select(["cluster_id", "n"]).append_column("score", pa.array(values, pa.float64()))
+        sizes, n_at_once = np.add.reduceat(weights, starts), _DISTANCES_AT_ONCE // max(len(xs), 1)
+        for block in (batch[start:][:n_at_once] for batch in batches for start in range(0, len(batch), n_at_once)):
+            (x, y), own = coordinates(block), clusters.searchsorted(block["cluster_id"].to_numpy())
+            distances = np.sqrt((xs - x[:, None]) ** 2 + (ys - y[:, None]) ** 2)
+            sums, is_own = np.add.reduceat(distances * weights, starts, axis=1), own[:, None] == np.arange(len(sizes))
+            inside = sums[is_own] / np.maximum(sizes[own] - 1, 1)
+            outside = np.where(is_own, np.inf, sums / sizes).min(axis=1)
+            larger = np.maximum(inside, outside)
+            is_defined = (sizes[own] > 1) & (larger > 0) & (larger < np.inf)
+            values = np.divide(outside - inside, larger, out=np.zeros(len(block)), where=is_defined)
+            yield block.select(["cluster_id", "n"]).append_column("score", pa.array(values))
 
     mean = "if(min(cluster_id) < max(cluster_id), sum(score * n) / sum(n), null)"
     scored = use_all_cores(sample).mapInArrow(scores, "cluster_id long, n long, score double")

@@ -13,6 +13,8 @@ from roadsignal.plans import (
     features_sql,
     hotspots,
     hotspots_sql,
+    monitoring,
+    monitoring_sql,
     neighbors,
     neighbors_sql,
     preparation,
@@ -88,6 +90,8 @@ STATED_IN_SQL = {
     hotspots.name_hotspots: hotspots_sql.HOTSPOT_NAMES,
     hotspots.cluster_rate_spread: hotspots_sql.CLUSTER_RATE_SPREAD,
     hotspots.cluster_vs_noise: hotspots_sql.CLUSTER_VS_NOISE,
+    preparation.prepare_with_user_steps: preparation_sql.STRICTLY_PREPARED_REPORTS,
+    monitoring.feature_drift: monitoring_sql.FEATURE_DRIFT,
     streams.stream_prepare_reports: preparation_sql.PREPARED_REPORTS,
     streams.stream_channel_rates: streams_sql.MONTHLY_CHANNEL_RATES,
     streams.stream_daily_volume: streams_sql.DAILY_VOLUME,
