@@ -8,7 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
 from typing import Any, TypeVar
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from roadsignal.functions.sql import named, quoted, total
-from roadsignal.sources.files import is_on_local_disk, release_checkpoint
+from roadsignal.sources.files import is_on_local_disk, release_checkpoint, temporary_folder
 
 T = TypeVar("T")
 
@@ -34,10 +34,11 @@ _verified_folders: set[str] = set()
 def _refuse_unless_shared(spark: SparkSession, folder: str) -> None:
     """On a cluster, a ``file:`` path is good only if it is a mount where all tasks' output can be read back."""
     if folder not in _verified_folders and is_on_local_disk(spark, folder):
-        n_tasks, path = 2 * spark.sparkContext.defaultParallelism, f"{folder}/scratch/{uuid.uuid4().hex}"
-        spark.range(n_tasks, numPartitions=n_tasks).write.parquet(path)
-        if spark.read.schema("id long").parquet(path).count() != n_tasks:
-            raise RuntimeError(f"{SHARED_FOLDER_SETTING} names {folder}, which is local to each machine")
+        n_tasks = 2 * spark.sparkContext.defaultParallelism
+        with temporary_folder(spark, folder) as trial:
+            spark.range(n_tasks, numPartitions=n_tasks).write.parquet(f"{trial}/rows")
+            if spark.read.schema("id long").parquet(f"{trial}/rows").count() != n_tasks:
+                raise RuntimeError(f"{SHARED_FOLDER_SETTING} names {folder}, which is local to each machine")
     _verified_folders.add(folder)
 
 
@@ -56,9 +57,9 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A fresh place in shared storage for a table that only the running job needs."""
-    return f"{shared_folder(spark)}/scratch/{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A folder in shared storage that lasts for a ``with`` block, for tables that only the running job needs."""
+    return temporary_folder(spark, f"{shared_folder(spark)}/scratch")
 
 
 def output_folder(spark: SparkSession, requested: str | None) -> str:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +44,18 @@ def is_on_local_disk(spark: SparkSession, path: str) -> bool:
     return _resolve(spark, path)[0].getUri().getScheme() == "file"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder in ``parent``, and remove it with all that was put there when the block ends."""
+    folder = f"{parent}/{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def release_checkpoint(stored: DataFrame) -> None:
     """Remove the files that ``checkpoint()`` wrote for this very table, which can then no longer be read."""
     written = stored._jdf.queryExecution().logical().rdd().getCheckpointFile()

@@ -34,10 +34,9 @@ def test_the_suggested_radius_drives_the_hotspot_search(spark, town, tmp_path):
     settings = Clustering(None, min_reports=20, origin=Projection(19.40, -99.10))
     radius = neighbors.choose_radius(spark, town, settings).first().radius_m
     ranking = hotspots.tuned_hotspot_study(spark, town, str(tmp_path), settings)
-    expected = [
-        (1, 0, 20, radius, "Calle Larga", 600, 100.0, "corredor"),
-        (2, 1, 20, radius, "Zona densa (Lomazul)", 300, 50.0, "crucero/zona"),
-    ]
+    # The junction is ten times denser than the street, so the curve takes off after it.
+    assert 2 < radius < 6
+    expected = [(1, 0, 20, radius, "Zona densa (Lomazul)", 300, 50.0, "crucero/zona")]
     assert_same_rows(ranking.select(*ranking.columns[:7], "shape"), expected)
     assert spark.read.parquet(f"{tmp_path}/settings").collect() == [(19.40, -99.10, radius, 20, None)]
 

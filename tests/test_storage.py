@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from roadsignal import runtime
 from roadsignal.runtime import fits_broadcast, materialize, measure, shared_folder
 from roadsignal.schema import GAZETTEER
 from roadsignal.sources.gazetteer import read_places, write_places
@@ -80,6 +81,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_mount_that_all_tasks_share_is_accepted_and_left_as_it_was(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not written by the library")
+    runtime._refuse_unless_shared(spark, f"file://{tmp_path}")
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
 def test_only_tables_within_the_threshold_are_broadcast(spark):
     def joined(text_length):
         lookup = measure(spark.range(20).selectExpr("id", f"repeat('x', {text_length}) as text"), top="max(id)")
