@@ -10,14 +10,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from roadsignal.functions.sql import literal, named
+from roadsignal.functions.sql import computed, literal, named
 from roadsignal.llm.documents import WORD_PATTERN, carried, given, restored, texts
 from roadsignal.operators.ordering import top_k
 from roadsignal.runtime import measure
 
-# White space is the first class. Any other character belongs to the first of these that matches it, or to a last one.
+# The space is the first class. Any other character belongs to the first of these that matches it, or to a last one.
 CHARACTER_CLASSES = {
     "plain_letters": r"a-z",
+    "breaks": r"\x09-\x0D",
     "symbols": r"#*$%&|<>",
     "exclamations": r"!?",
     "punctuation": r"\p{P}",
@@ -27,6 +28,8 @@ CHARACTER_CLASSES = {
 }
 N_COMMON_WORDS = 24
 
+_SHORT_WORD_BYTES = 5
+_LONG_WORD_BUCKETS = 4096
 _LANGUAGE = "coalesce(string(lang), '') as lang"
 # Replacing five characters and splitting at a sixth takes under half the time of matching words.
 _SPACED = reduce(lambda text, code: f"replace({text}, chr({code}), ' ')", range(0x09, 0x0E), "text")
@@ -55,7 +58,7 @@ def _sum(values: str, zero: str = "0D") -> str:
 
 def _class_counts() -> str:
     """Strips one class after the other, so that only the first steps read much of the text."""
-    steps, rest = {"visible": f"replace({_SPACED}, ' ', '')"}, "visible"
+    steps, rest = {"without_spaces": "replace(text, ' ', '')"}, "without_spaces"
     for name, members in CHARACTER_CLASSES.items():
         steps[f"without_{name}"] = f"regexp_replace({rest}, {literal(f'[{members}]+')}, '')"
         rest = f"without_{name}"
@@ -63,38 +66,61 @@ def _class_counts() -> str:
     return given("transform(lengths, (n, i) -> n - coalesce(get(lengths, i + 1), 0))", **steps, lengths=lengths)
 
 
-def _common_word_counts() -> str:
-    """How many of the ``words`` are none of the ``common_words``, then how many are each of these."""
-    each = "transform(common_words, (word, i) -> size(hits) - size(array_remove(hits, i + 1)))"
-    return given(
-        f"array(size(slots) - size(hits)) || {each}",
-        listed="array_join(common_words, ',')",
-        slots="transform(words, word -> find_in_set(word, listed))",
-        hits="array_remove(slots, 0)",
-    )
-
-
 def _repeated_words() -> str:
-    """How many of the ``words`` lie in a three-word window that the text holds twice.
-
-    Sorting longs of half a hash and a position finds the suspects, and only they are compared as text.
-    """
+    """How many ``words`` lie in a repeated window. Only windows with equal ``hashed`` neighbours are compared."""
     window = "concat_ws(' ', words[place], words[place + 1], words[place + 2])"
-    zipped = "arrays_zip(slice(words, 1, n_windows), slice(words, 2, n_windows), slice(words, 3, n_windows))"
     low = f"{2**31 - 1}L"
     both_places = f"(a, b) -> if(shiftright(a ^ b, 31) = 0L, shiftleft(a & {low}, 31) | b & {low}, 0L)"
-    like_a_neighbour = "item.content in (get(windows, i - 1).content, get(windows, i + 1).content)"
+    like_a_neighbour = "item.content = get(windows, i - 1).content or item.content = get(windows, i + 1).content"
     return given(
         _sum("transform(places, (place, i) -> least(3, get(places, i + 1) - place))", "0L"),
-        n_windows="greatest(size(words) - 2, 0)",
-        hashed=f"sort_array(transform({zipped}, (three, place) -> shiftleft(xxhash64(three), 31) | place))",
-        alike=f"array_remove(zip_with(hashed, slice(hashed, 2, n_windows), {both_places}), 0L)",
+        alike=f"array_remove(zip_with(hashed, slice(hashed, 2, size(hashed)), {both_places}), 0L)",
         suspects=f"array_distinct(flatten(transform(alike, two -> array(int(shiftright(two, 31)), int(two & {low})))))",
         windows=f"sort_array(transform(suspects, place -> struct({window} as content, place as place)))",
         places=f"sort_array(filter(windows, (item, i) -> {like_a_neighbour}).place)",
     )
 
 
+def _counted(rows: DataFrame) -> DataFrame:
+    """The counts of each text, where ``word_counts`` has that of all other words and then those of the ``listed``.
+
+    Spark compiles array functions only outside lambdas, so the long arrays are made in steps of their own.
+    """
+    threes = ", ".join(f"slice(words, {start}, greatest(size(words) - 2, 0))" for start in (1, 2, 3))
+    hash_and_place = "(three, place) -> shiftleft(xxhash64(three), 31) | place"
+    of_each = ", ".join(f"size(hits) - size(array_remove(hits, {slot + 1}))" for slot in range(N_COMMON_WORDS))
+    worded_lines = f"filter(split(text, '\\n'), line -> line rlike {WORD_PATTERN})"
+    counts = computed(
+        n_chars="length(text)",
+        n_words="bigint(size(words))",
+        n_repeat_words=_repeated_words(),
+        n_dup_lines=given("bigint(size(lines) - size(array_distinct(lines)))", lines=worded_lines),
+        char_counts=_class_counts(),
+        word_counts=f"slice(array(size(words) - size(hits), {of_each}), 1, array_size(word_shares))",
+    )
+    steps = computed(
+        hashed=f"sort_array(transform(arrays_zip({threes}), {hash_and_place}))",
+        hits="array_remove(transform(words, word -> find_in_set(word, listed)), 0)",
+    )
+    rows = rows.withColumns(computed(words=_WORDS)).withColumns(steps).withColumns(counts)
+    # Behind a generator, a later filter on the verdict cannot make Spark count a second time.
+    return rows.selectExpr("carried", "text", "char_shares", "word_shares", f"inline(array(({', '.join(counts)})))")
+
+
+def _common_words(rows: DataFrame, is_lumped: str) -> DataFrame:
+    """Per ``lang``, its ``n_words`` and its ``common`` words. Lumped words are counted by hash, with a null word."""
+    entries = rows.selectExpr("lang", f"explode({_WORDS}) as word").selectExpr(
+        "lang",
+        "contains(word, ',') as has_comma",
+        f"if(has_comma or {is_lumped}, null, word) as entry",
+        f"if(entry is null, pmod(hash(word), {_LONG_WORD_BUCKETS}), 0) as bucket",
+    )
+    counts = entries.groupBy(*entries.columns).agg(*named(n="count(1)"))
+    leading = top_k(counts, ["has_comma", "n desc", "entry"], N_COMMON_WORDS, by=["lang"]).where("not has_comma")
+    common = leading.groupBy("lang").agg(*named(common="sort_array(collect_list(struct(position, entry as word, n)))"))
+    return counts.groupBy("lang").agg(*named(n_words="sum(n)")).join(common, "lang")
+
+
 def _distance(counts: str, n: str, shares: str) -> str:
     """The Jensen-Shannon distance between a histogram of ``n`` observations and reference shares."""
     term = "if(p > 0, p * log2(2 * p / (p + q)), 0) + if(q > 0, q * log2(2 * q / (p + q)), 0)"
@@ -111,22 +137,22 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
     documents gets no row.
     """
     rows, n_classes = texts(docs, _LANGUAGE), len(CHARACTER_CLASSES) + 2
-    counted = rows.selectExpr(
-        "lang",
-        f"size({_WORDS}) as n_words",
-        f"explode(array({_class_counts()})) as counts",
-    ).selectExpr("*", f"{_sum('counts')} as n")
+    counted = rows.selectExpr("lang", f"explode(array({_class_counts()})) as counts")
+    counted = counted.selectExpr("*", f"{_sum('counts')} as n")
     is_judged = f"n >= {max(rules.min_chars_judged, 1)}"
     medians = ", ".join(f"median(if({is_judged}, rint(1000D * counts[{i}] / n), null))" for i in range(n_classes))
-    totals = named(n_documents=f"count_if({is_judged})", n_words="sum(n_words)", medians=f"array({medians})")
+    totals = named(n_documents=f"count_if({is_judged})", medians=f"array({medians})")
     languages = counted.groupBy("lang").agg(*totals).where(f"n_documents >= {rules.min_reference_documents}")
 
-    occurrences = rows.selectExpr("lang", f"explode({_WORDS}) as word").where("not contains(word, ',')")
-    counts = occurrences.groupBy("lang", "word").agg(*named(n="count(1)"))
-    leading = top_k(counts, ["n desc", "word"], N_COMMON_WORDS, by=["lang"])
-    common = leading.groupBy("lang").agg(*named(common="sort_array(collect_list(struct(position, word, n)))"))
+    # Long words are many and rare, so they are told apart only in a language where a whole lump of them is common.
+    unsure = "exists(common, item -> item.word is null)"
+    first = measure(_common_words(rows, f"octet_length(word) > {_SHORT_WORD_BYTES}"), n_unsure=f"count_if({unsure})")
+    words = first.rows.where(f"not {unsure}")
+    if first.figures["n_unsure"]:
+        again = rows.join(first.join_side().where(unsure), "lang", "left_semi")
+        words = words.hint("rebalance").unionByName(_common_words(again, "false"))
 
-    known = languages.join(common, "lang", "left")
+    known = languages.join(words, "lang", "left")
     return known.selectExpr(
         "lang",
         "n_documents",
@@ -148,41 +174,28 @@ def judge_quality(
     language has no reference. ``references`` default to the ``language_references`` of ``docs`` themselves.
     Result columns replace input columns of the same name.
     """
-    known = measure(language_references(docs, rules) if references is None else references)
+    references = language_references(docs, rules) if references is None else references
+    known = measure(references.selectExpr("*", "array_join(common_words, ',') as listed"))
 
     def within(distance: str, limit: float, counts: str, n: str) -> str:
         by_chance = f"(size({counts}) - 1) / (8 * ln(2) * greatest({n}, 1))"
         return f"coalesce(pow({distance}, 2) <= pow({limit}, 2) + {rules.chance_allowance} * {by_chance}, true)"
 
-    worded_lines = f"filter(split(text, '\\n'), line -> line rlike {WORD_PATTERN})"
-    counts = (
-        "bigint(size(words)) as n_words",
-        f"{_repeated_words()} as n_repeat_words",
-        f"{given('bigint(size(lines) - size(array_distinct(lines)))', lines=worded_lines)} as n_dup_lines",
-        f"{_class_counts()} as char_counts",
-        f"{_common_word_counts()} as word_counts",
-    )
-    # Behind a generator, a later filter on the verdict cannot make Spark count a second time.
-    counted = f"inline(array({given(f'struct({", ".join(counts)})', words=_WORDS)}))"
     char_distance = _distance("char_counts", "n_chars", "char_shares")
     word_distance = _distance("word_counts", "n_words", "word_shares")
-    rows = (
-        carried(docs, _LANGUAGE)
-        .join(known.join_side(), "lang", "left")
-        .selectExpr("carried", "text", "length(text) as n_chars", "char_shares", "word_shares", counted)
-        .selectExpr(
-            "*",
-            f"n_words < {rules.min_words} or 100 * n_repeat_words > {rules.max_repeat_percent} * n_words as failed",
-            f"if(n_chars >= {rules.min_chars_judged}, {char_distance}, null) as char_distance",
-            f"if(n_words >= {rules.min_words_judged}, {word_distance}, null) as word_distance",
-        )
+    rows = _counted(carried(docs, _LANGUAGE).join(known.join_side(), "lang", "left")).selectExpr(
+        "*",
+        f"n_words < {rules.min_words} or 100 * n_repeat_words > {rules.max_repeat_percent} * n_words as failed",
+        f"if(n_chars >= {rules.min_chars_judged}, {char_distance}, null) as char_distance",
+        f"if(n_words >= {rules.min_words_judged}, {word_distance}, null) as word_distance",
     )
+    n_in = {name: f"char_counts[{place}]" for place, name in enumerate(["spaces", *CHARACTER_CLASSES])}
     return restored(
         rows,
         docs,
         n_words="n_words",
-        word_chars="bigint(n_chars - char_counts[0])",
-        n_symbols=f"bigint(char_counts[{1 + list(CHARACTER_CLASSES).index('symbols')}])",
+        word_chars=f"bigint(n_chars - {n_in['spaces']} - {n_in['breaks']})",
+        n_symbols=f"bigint({n_in['symbols']})",
         n_dup_lines="n_dup_lines",
         n_repeat_words="n_repeat_words",
         base_failed="failed",

@@ -30,7 +30,7 @@ def base_by_brute_force(text):
 
 
 def class_counts(text):
-    patterns = [regex.compile(f"[{members}]") for members in [" \t-\r", *CHARACTER_CLASSES.values(), r"\s\S"]]
+    patterns = [regex.compile(f"[{members}]") for members in [" ", *CHARACTER_CLASSES.values(), r"\s\S"]]
     found = Counter(next(i for i, pattern in enumerate(patterns) if pattern.match(c)) for c in text)
     return [found[i] for i in range(len(patterns))]
 
@@ -69,6 +69,11 @@ def test_distances_match_brute_force_and_reject_just_the_junk(spark):
         assert not row.base_failed and row.kept == (row.doc_id < 200)
 
 
+def test_a_long_word_can_be_common(spark):
+    docs = table(spark, [(i, text.replace(" of ", " notwithstanding ")) for i, text in CLEAN])
+    assert "notwithstanding" in language_references(docs).first().common_words[:8]
+
+
 def test_short_texts_and_unknown_languages_get_no_distance(spark):
     references = language_references(table(spark, CLEAN))
     docs = table(spark, [(1, "$$$ ### %%%"), (None, JUNK[0][1]), JUNK[0]])
@@ -81,7 +86,8 @@ def test_short_texts_and_unknown_languages_get_no_distance(spark):
 
 def test_labelled_documents_are_told_apart(spark, medium_data):
     docs, labels = (spark.read.parquet(f"{medium_data}/{name}.parquet") for name in ("documents", "labels"))
-    counts = bag(judge_quality(docs).join(labels, "doc_id").where("not base_failed").select("quality", "kept").collect())
+    judged = judge_quality(docs).join(labels, "doc_id").where("not base_failed")
+    counts = bag(judged.select("quality", "kept").collect())
     assert counts[1, True] > 0.99 * (counts[1, True] + counts[1, False])
     assert counts[0, False] > 0.9 * (counts[0, True] + counts[0, False])
 
