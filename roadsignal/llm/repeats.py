@@ -54,6 +54,10 @@ class Alphabet:
     separator: bytes
     rarely_repeated_length: int
 
+    def reach(self, window: int) -> int:
+        """How many sub-windows a window has, and so how many windows an excerpt has at most."""
+        return min(max(window - self.rarely_repeated_length + 1, 1), _MAX_EXCERPT_WINDOWS)
+
 
 @dataclass(frozen=True)
 class Excerpts:
@@ -100,6 +104,12 @@ def _anchor_changes(codes: np.ndarray, window: int, reach: int) -> tuple[np.ndar
     return np.concatenate(places), np.concatenate(anchors)
 
 
+def anchors_at(codes: np.ndarray, starts: np.ndarray, window: int, reach: int) -> np.ndarray:
+    """The anchors of the windows at ``starts``."""
+    changes, anchors = _anchor_changes(codes, window, reach)
+    return anchors[np.searchsorted(changes, starts, "right") - 1]
+
+
 def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     compress = zstandard.ZstdCompressor(level=1).compress
     return pa.array([compress(values[start:end].tobytes()) for start, end in pairwise(offsets.tolist())], pa.binary())
@@ -130,7 +140,7 @@ class _Block:
         self.units = list(map(alphabet.split, docs["text"].cast(pa.large_binary()).to_pylist()))
         self.offsets = arrays.offsets_of(list(map(len, self.units)))
 
-        reach = min(max(window - alphabet.rarely_repeated_length + 1, 1), _MAX_EXCERPT_WINDOWS)
+        reach = alphabet.reach(window)
         changes, anchors = _anchor_changes(np.concatenate(list(map(alphabet.codes, self.units))), window, reach)
         window_ends = np.maximum(self.offsets[1:] - window + 1, self.offsets[:-1])
         cuts = np.sort(np.concatenate([changes, self.offsets, window_ends]), kind="stable")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from roadsignal.llm import arrays
 from roadsignal.llm.collection_bwt import sorted_suffixes
-from roadsignal.llm.repeats import Alphabet, Excerpts, remove_repeats
+from roadsignal.llm.repeats import Alphabet, Excerpts, anchors_at, remove_repeats
 from roadsignal.runtime import shared_folder
 
 MIN_BYTES = 50
@@ -19,15 +19,21 @@ _BYTES = Alphabet(bytes, partial(np.frombuffer, dtype=np.uint8), bytes, b"", rar
 
 def _held_earlier(excerpts: Excerpts, min_bytes: int, scratch_dir: str) -> tuple[np.ndarray, np.ndarray]:
     """Equal windows are neighbours among the sorted suffixes. All but those of the first document go."""
-    with sorted_suffixes(excerpts.texts, min_bytes, scratch_dir) as index:
+    data, offsets = arrays.flat(excerpts.texts)
+    anchors = anchors_at(data, offsets[:-1], min_bytes, _BYTES.reach(min_bytes))
+    _, which, counts = np.unique(anchors, return_inverse=True, return_counts=True)
+    # Once copies are merged, an excerpt that has its anchor to itself can match no other.
+    rivals = np.flatnonzero(counts[which] > 1)
+    strings = excerpts.texts.take(rivals)
+    with sorted_suffixes(strings, min_bytes, scratch_dir) as index:
         continues = np.concatenate([page.common >= min_bytes for page in index.pages()])
         rows = np.flatnonzero(continues | np.roll(continues, -1))
         starts = index.locate(rows)
-    offsets = arrays.flat(excerpts.texts)[1]
+    offsets = arrays.flat(strings)[1]
     numbers = np.searchsorted(offsets, starts, "right") - 1
-    docs, opens = excerpts.first_docs[numbers], ~continues[rows]
+    docs, opens = excerpts.first_docs[rivals[numbers]], ~continues[rows]
     is_later = docs > np.minimum.reduceat(docs, np.flatnonzero(opens))[np.cumsum(opens) - 1]
-    return numbers[is_later], (starts - offsets[numbers])[is_later]
+    return rivals[numbers[is_later]], (starts - offsets[numbers])[is_later]
 
 
 def remove_earlier_strings(
