@@ -43,7 +43,7 @@ def restored(rows: DataFrame, docs: DataFrame, **results: str) -> DataFrame:
 def given(body: str, **values: str) -> str:
     """A SQL expression in which each named value, which may use the earlier ones, is computed exactly once.
 
-    Spark's overhead per row doubles with each further value, so more than about ten need another ``select``.
+    Spark's overhead per row doubles with each further value, so more than a few need another ``select``.
     """
     for name, value in reversed(values.items()):
         body = f"transform(array({value}), {name} -> {body})[0]"

@@ -7,13 +7,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
 from roadsignal.functions.sql import computed, literal, named
 from roadsignal.llm.documents import WORD_PATTERN, carried, given, restored, texts
 from roadsignal.operators.ordering import top_k
-from roadsignal.runtime import measure
+from roadsignal.runtime import Measured, materialize, measure
 
 # The space is the first class. Any other character belongs to the first of these that matches it, or to a last one.
 CHARACTER_CLASSES = {
@@ -57,13 +58,15 @@ def _sum(values: str, zero: str = "0D") -> str:
 
 
 def _class_counts() -> str:
-    """Strips one class after the other, so that only the first steps read much of the text."""
-    steps, rest = {"without_spaces": "replace(text, ' ', '')"}, "without_spaces"
-    for name, members in CHARACTER_CLASSES.items():
-        steps[f"without_{name}"] = f"regexp_replace({rest}, {literal(f'[{members}]+')}, '')"
-        rest = f"without_{name}"
-    lengths = f"array({', '.join(f'length({name})' for name in ['text', *steps])})"
-    return given("transform(lengths, (n, i) -> n - coalesce(get(lengths, i + 1), 0))", **steps, lengths=lengths)
+    """Strips ever more classes and takes the differences in length. Little is left after the first two."""
+    first, *others = CHARACTER_CLASSES.values()
+    stripped = [f"regexp_replace(rest, {literal(f'[{members}]+')}, '')" for members in accumulate(others)]
+    return given(
+        "transform(lengths, (n, i) -> n - coalesce(get(lengths, i + 1), 0))",
+        unspaced="replace(text, ' ', '')",
+        rest=f"regexp_replace(unspaced, '[{first}]+', '')",
+        lengths=f"array({', '.join(f'length({text})' for text in ['text', 'unspaced', 'rest', *stripped])})",
+    )
 
 
 def _repeated_words() -> str:
@@ -81,8 +84,8 @@ def _repeated_words() -> str:
     )
 
 
-def _counted(rows: DataFrame) -> DataFrame:
-    """The counts of each text, where ``word_counts`` has that of all other words and then those of the ``listed``.
+def _counted(docs: DataFrame, vocabularies: DataFrame) -> DataFrame:
+    """The counts of each text. ``word_counts`` has that of all other words, then those of the ``common_words``.
 
     Spark compiles array functions only outside lambdas, so the long arrays are made in steps of their own.
     """
@@ -96,15 +99,17 @@ def _counted(rows: DataFrame) -> DataFrame:
         n_repeat_words=_repeated_words(),
         n_dup_lines=given("bigint(size(lines) - size(array_distinct(lines)))", lines=worded_lines),
         char_counts=_class_counts(),
-        word_counts=f"slice(array(size(words) - size(hits), {of_each}), 1, array_size(word_shares))",
+        word_counts=f"slice(array(size(words) - size(hits), {of_each}), 1, n_common + 1)",
     )
     steps = computed(
         hashed=f"sort_array(transform(arrays_zip({threes}), {hash_and_place}))",
         hits="array_remove(transform(words, word -> find_in_set(word, listed)), 0)",
     )
+    lists = vocabularies.select("lang", *named(listed="array_join(common_words, ',')", n_common="size(common_words)"))
+    rows = carried(docs, _LANGUAGE).join(measure(lists).join_side(), "lang", "left")
     rows = rows.withColumns(computed(words=_WORDS)).withColumns(steps).withColumns(counts)
     # Behind a generator, a later filter on the verdict cannot make Spark count a second time.
-    return rows.selectExpr("carried", "text", "char_shares", "word_shares", f"inline(array(({', '.join(counts)})))")
+    return rows.selectExpr("carried", "text", "lang", f"inline(array(({', '.join(counts)})))")
 
 
 def _common_words(rows: DataFrame, is_lumped: str) -> DataFrame:
@@ -128,62 +133,44 @@ def _distance(counts: str, n: str, shares: str) -> str:
     return f"if({shares} is null, null, sqrt(greatest({_sum(terms)} / 2, 0)))"
 
 
-def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Per ``lang``: ``char_shares``, the ``common_words``, and ``word_shares`` with that of all other words first.
+def _vocabularies(docs: DataFrame) -> DataFrame:
+    """Per ``lang``, its ``common_words`` and ``word_shares``.
 
-    Common words are the most frequent ones without a comma, and their shares are pooled over all documents.
-    Character shares are the medians, to a thousandth, over all documents long enough to be judged, which junk
-    or a large group of copies can hardly move. Null is the language '', and a language with too few such
-    documents gets no row.
+    Long words are many and rare, so they are told apart only in a language where a whole lump of them is common.
     """
-    rows, n_classes = texts(docs, _LANGUAGE), len(CHARACTER_CLASSES) + 2
-    counted = rows.selectExpr("lang", f"explode(array({_class_counts()})) as counts")
-    counted = counted.selectExpr("*", f"{_sum('counts')} as n")
-    is_judged = f"n >= {max(rules.min_chars_judged, 1)}"
-    medians = ", ".join(f"median(if({is_judged}, rint(1000D * counts[{i}] / n), null))" for i in range(n_classes))
-    totals = named(n_documents=f"count_if({is_judged})", medians=f"array({medians})")
-    languages = counted.groupBy("lang").agg(*totals).where(f"n_documents >= {rules.min_reference_documents}")
-
-    # Long words are many and rare, so they are told apart only in a language where a whole lump of them is common.
-    unsure = "exists(common, item -> item.word is null)"
+    rows, unsure = texts(docs, _LANGUAGE), "exists(common, item -> item.word is null)"
     first = measure(_common_words(rows, f"octet_length(word) > {_SHORT_WORD_BYTES}"), n_unsure=f"count_if({unsure})")
     words = first.rows.where(f"not {unsure}")
     if first.figures["n_unsure"]:
         again = rows.join(first.join_side().where(unsure), "lang", "left_semi")
-        words = words.hint("rebalance").unionByName(_common_words(again, "false"))
-
-    known = languages.join(words, "lang", "left")
-    return known.selectExpr(
-        "lang",
-        "n_documents",
-        f"transform(medians, share -> try_divide(share, {_sum('medians')})) as char_shares",
-        "common.word as common_words",
-        f"transform(array(n_words - {_sum('common.n', '0L')}) || common.n, n -> n / n_words) as word_shares",
-    )
+        words = materialize(words.hint("rebalance").unionByName(_common_words(again, "false")))
+    shares = f"transform(array(n_words - {_sum('common.n', '0L')}) || common.n, n -> n / n_words)"
+    return words.select("lang", *named(common_words="common.word", word_shares=shares))
 
 
-def judge_quality(
-    docs: DataFrame, rules: QualityRules = QualityRules(), references: DataFrame | None = None
-) -> DataFrame:
-    """``docs``, which also need a ``lang``, with their measures and the verdict ``kept``.
+def _references(counted: DataFrame, vocabularies: DataFrame, rules: QualityRules) -> DataFrame:
+    is_judged = f"n >= {max(rules.min_chars_judged, 1)}"
+    shares = [f"if({is_judged}, rint(1000D * char_counts[{i}] / n), null)" for i in range(len(CHARACTER_CLASSES) + 2)]
+    medians = ", ".join(f"median({share})" for share in shares)
+    char_shares = f"transform(medians, share -> try_divide(share, {_sum('medians')}))"
+    return (
+        counted.selectExpr("lang", "char_counts", f"{_sum('char_counts')} as n")
+        .groupBy("lang")
+        .agg(*named(n_documents=f"count_if({is_judged})", medians=f"array({medians})"))
+        .where(f"n_documents >= {rules.min_reference_documents}")
+        .selectExpr("lang", "n_documents", f"{char_shares} as char_shares")
+        .join(vocabularies, "lang", "left")
+    )
 
-    The measures are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that equal
-    an earlier line), ``n_repeat_words``, ``char_distance`` and ``word_distance``. ``base_failed`` marks texts
-    that are too short, as null and empty ones are, or too repetitive. Of the others, those stay whose two
-    distances are within the limits. A distance is null, and passes, if the text is too short for it or its
-    language has no reference. ``references`` default to the ``language_references`` of ``docs`` themselves.
-    Result columns replace input columns of the same name.
-    """
-    references = language_references(docs, rules) if references is None else references
-    known = measure(references.selectExpr("*", "array_join(common_words, ',') as listed"))
 
+def _verdicts(counted: DataFrame, docs: DataFrame, references: Measured, rules: QualityRules) -> DataFrame:
     def within(distance: str, limit: float, counts: str, n: str) -> str:
         by_chance = f"(size({counts}) - 1) / (8 * ln(2) * greatest({n}, 1))"
         return f"coalesce(pow({distance}, 2) <= pow({limit}, 2) + {rules.chance_allowance} * {by_chance}, true)"
 
     char_distance = _distance("char_counts", "n_chars", "char_shares")
     word_distance = _distance("word_counts", "n_words", "word_shares")
-    rows = _counted(carried(docs, _LANGUAGE).join(known.join_side(), "lang", "left")).selectExpr(
+    rows = counted.join(references.join_side(), "lang", "left").selectExpr(
         "*",
         f"n_words < {rules.min_words} or 100 * n_repeat_words > {rules.max_repeat_percent} * n_words as failed",
         f"if(n_chars >= {rules.min_chars_judged}, {char_distance}, null) as char_distance",
@@ -204,3 +191,38 @@ def judge_quality(
         char_distance="char_distance",
         word_distance="word_distance",
     )
+
+
+def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """Per ``lang``: ``char_shares``, the ``common_words``, and ``word_shares`` with that of all other words first.
+
+    Common words are the most frequent ones without a comma, and their shares are pooled over all documents.
+    Character shares are the medians, to a thousandth, over all documents long enough to be judged, which junk
+    or a large group of copies can hardly move. Null is the language '', and a language with too few such
+    documents gets no row.
+    """
+    counted = texts(docs, _LANGUAGE).selectExpr("lang", f"explode(array({_class_counts()})) as char_counts")
+    return _references(counted, _vocabularies(docs), rules)
+
+
+def judge_quality(
+    docs: DataFrame, rules: QualityRules = QualityRules(), references: DataFrame | None = None
+) -> DataFrame:
+    """``docs``, which also need a ``lang``, with their measures and the verdict ``kept``.
+
+    The measures are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that equal
+    an earlier line), ``n_repeat_words``, ``char_distance`` and ``word_distance``. ``base_failed`` marks texts
+    that are too short, as null and empty ones are, or too repetitive. Of the others, those stay whose two
+    distances are within the limits. A distance is null, and passes, if the text is too short for it or its
+    language has no reference. ``references`` default to the ``language_references`` of ``docs`` themselves.
+    Result columns replace input columns of the same name.
+    """
+    known = measure(language_references(docs, rules) if references is None else references)
+    return _verdicts(_counted(docs, known.rows), docs, known, rules)
+
+
+def quality_report(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """What ``judge_quality`` gives, without ``text``. The rest is small enough to store, which saves a scan."""
+    vocabularies = _vocabularies(docs)
+    counted = materialize(_counted(docs, vocabularies).drop("text"))
+    return _verdicts(counted, docs.drop("text"), measure(_references(counted, vocabularies, rules)), rules)

@@ -8,7 +8,7 @@ from roadsignal.llm.documents import read_documents
 from roadsignal.llm.line_dedup import remove_shared_lines
 from roadsignal.llm.packing import pack_sequences
 from roadsignal.llm.pieces import decode_pieces, encode_pieces
-from roadsignal.llm.quality import judge_quality
+from roadsignal.llm.quality import quality_report
 from roadsignal.llm.secret_scan import scan_secrets
 from roadsignal.llm.simhash import near_duplicate_groups
 from roadsignal.llm.substring_dedup import remove_repeated_passages
@@ -57,7 +57,7 @@ def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, its distances from its language, and whether it is kept."""
-    return judge_quality(read_documents(spark, data_dir).select("doc_id", "text", "lang")).drop("text", "lang")
+    return quality_report(read_documents(spark, data_dir).select("doc_id", "text", "lang")).drop("lang")
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:

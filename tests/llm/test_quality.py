@@ -6,7 +6,7 @@ from statistics import median
 import pytest
 import regex
 
-from roadsignal.llm.quality import CHARACTER_CLASSES, QualityRules, judge_quality, language_references
+from roadsignal.llm.quality import CHARACTER_CLASSES, QualityRules, judge_quality, language_references, quality_report
 from tests.llm.corpus import WORD, bag, odd_rows, prose, table
 
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -69,6 +69,11 @@ def test_distances_match_brute_force_and_reject_just_the_junk(spark):
         assert not row.base_failed and row.kept == (row.doc_id < 200)
 
 
+def test_the_report_agrees_with_the_filter(spark):
+    docs = table(spark, CLEAN + JUNK + odd_rows())
+    assert bag(quality_report(docs).collect()) == bag(judge_quality(docs).drop("text").collect())
+
+
 def test_a_long_word_can_be_common(spark):
     docs = table(spark, [(i, text.replace(" of ", " notwithstanding ")) for i, text in CLEAN])
     assert "notwithstanding" in language_references(docs).first().common_words[:8]
@@ -99,4 +104,4 @@ def test_a_filter_runs_in_the_jvm_and_computes_the_verdict_once(spark, small_dat
 
 
 def test_an_empty_table_gives_no_rows(spark):
-    assert judge_quality(table(spark, [])).collect() == []
+    assert judge_quality(table(spark, [])).collect() == quality_report(table(spark, [])).collect() == []
