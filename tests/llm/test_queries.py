@@ -9,7 +9,10 @@ from tests.llm.corpus import bag, odd_rows, prose, table
 
 @pytest.mark.parametrize(
     ("query", "sql"),
-    [(queries.line_dedup, queries_sql.DEDUPLICATED_LINES), (queries.substring_dedup, queries_sql.DEDUPLICATED_PASSAGES)],
+    [
+        (queries.line_dedup, queries_sql.DEDUPLICATED_LINES),
+        (queries.substring_dedup, queries_sql.DEDUPLICATED_PASSAGES),
+    ],
     ids=["lines", "passages"],
 )
 def test_queries_match_their_sql(spark, medium_data, query, sql):

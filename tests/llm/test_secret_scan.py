@@ -61,7 +61,8 @@ def test_features_do_not_leak_between_texts():
 def test_the_tagger_is_accurate_on_held_out_examples():
     texts, spans = zip(*labelled_examples(1_000, seed=7))
     expected = {(number, *span) for number, some in enumerate(spans) for span in some}
-    found = {(number, *span) for number, some in tagged_spans(pa.array(texts), default_tagger()).items() for span in some}
+    tagged = tagged_spans(pa.array(texts), default_tagger())
+    found = {(number, *span) for number, some in tagged.items() for span in some}
     assert len(found & expected) > 0.94 * max(len(found), len(expected))
 
 
