@@ -24,7 +24,7 @@ from sentencepiece import SentencePieceProcessor
 
 from roadsignal.llm import arrays
 from roadsignal.llm.documents import carried, restored
-from roadsignal.llm.tokens import TEXT_AT_ONCE, WordCache
+from roadsignal.llm.tokens import WordCache
 
 WORD_MARK = "▁"
 
@@ -34,6 +34,7 @@ _UNIGRAM, _BPE = 1, 2
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 
 _ID_TYPE = np.dtype("<i4")
+_TEXT_AT_ONCE = 2 << 20
 _UNKNOWN_PENALTY = 10.0
 _MAX_REMEMBERED_PAIRS = 1_000_000
 
@@ -174,7 +175,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         segmenter = Segmenter(vocabulary)
         for texts in batches:
-            for start, end in arrays.portions(pc.binary_length(texts).to_numpy(), TEXT_AT_ONCE):
+            for start, end in arrays.portions(pc.binary_length(texts).to_numpy(), _TEXT_AT_ONCE):
                 yield segmenter.encode(texts[start:end])
 
     return restored(carried(docs).withColumn("ids", F.arrow_udf(encode, "array<int>")("text")), docs, ids="ids")
