@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadsignal.functions.sql import quoted
 from roadsignal.llm.documents import carried, restored
 
 PARAGRAPHS_PER_SECTION = 8
@@ -31,7 +32,8 @@ _RECORD_BYTES = struct.calcsize(_RECORD)
 _PARAGRAPH = re.compile(r"[^\n]+\n*|\n+")
 _SENTENCE = re.compile(r"[^.!?。]*[.!?。]+\s*|[^.!?。]+")
 _EDIT = ("start", "end", "other_start", "other_end")
-_COMPARISON = f"struct<likeness: double, edits: array<struct<{', '.join(f'{name}: long' for name in _EDIT)}>>>"
+_COMPARISON = f"likeness: double, edits: array<struct<{', '.join(f'{name}: long' for name in _EDIT)}>>"
+_COMPARISON_FIELDS = {"likeness": pa.float64(), "edits": pa.list_(pa.struct(dict.fromkeys(_EDIT, pa.int64())))}
 
 # While a tree is built, a node is its hash, its length and its records. While one is read, it is its hash,
 # the start and end of its text, and the start and end of its records.
@@ -121,47 +123,43 @@ def _comparison(tree: bytes | None, other: bytes | None) -> tuple[float, list] |
     return 1 - n_edited / max(n_chars, 1), edits
 
 
-def merkle_tree(text: Column | str) -> Column:
-    """The tree of a text column. A null text has the tree of the empty one."""
-
-    def build(texts: pa.Array) -> pa.Array:
-        return pa.array([build_tree(text.as_py() or "") for text in texts], pa.binary())
-
-    return F.arrow_udf(build, "binary")(F.make_valid_utf8(text))
-
-
-def merkle_root(tree: Column | str) -> Column:
-    """The fingerprint of a whole text, as 32 hexadecimal digits."""
-    return F.lower(F.hex(F.substring(tree, 1, _HASH_BYTES)))
-
-
 def compare_trees(tree: Column | str, other: Column | str) -> Column:
-    """From two trees alone, a struct of ``likeness`` and ``edits``; null if a tree is.
+    """From two stored trees alone, a struct of ``likeness`` and ``edits``; null if a tree is.
 
     An edit says that the code points from ``start`` to before ``end`` became those from ``other_start`` to
     before ``other_end``. Likeness is the share of both texts outside the edits, so 1 just for equal texts.
     """
 
     def compare(trees: pa.Array, others: pa.Array) -> pa.Array:
-        edits = pa.list_(pa.struct([(name, pa.int64()) for name in _EDIT]))
         results = (_comparison(tree.as_py(), other.as_py()) for tree, other in zip(trees, others))
-        return pa.array(results, pa.struct({"likeness": pa.float64(), "edits": edits}))
+        return pa.array(results, pa.struct(_COMPARISON_FIELDS))
 
-    return F.arrow_udf(compare, _COMPARISON)(tree, other)
+    return F.arrow_udf(compare, f"struct<{_COMPARISON}>")(tree, other)
 
 
 def fingerprint_documents(docs: DataFrame, versions: Sequence[str] = ()) -> DataFrame:
-    """``docs`` with the ``tree`` of each text and its root, the ``fingerprint``. Null texts count as empty.
+    """``docs`` with the ``tree`` of each text and its root in hex, the ``fingerprint``. Null texts count as empty.
 
     ``versions`` names further text columns. The struct ``versions`` then has a field for each, with its
     ``fingerprint`` and what ``compare_trees`` says of the text against it. Result columns replace input
     columns of the same name. Nothing is shuffled.
     """
-    trees = {f"tree_{i}": merkle_tree(F.col("carried")[name]) for i, name in enumerate(versions)}
-    rows = carried(docs).withColumns({"tree": merkle_tree("text"), **trees})
-    results = {"tree": F.col("tree"), "fingerprint": merkle_root("tree")}
+
+    def describe(text: pa.Scalar, *others: pa.Scalar) -> tuple[bytes, str, list]:
+        tree, *other_trees = (build_tree(value.as_py() or "") for value in (text, *others))
+        compared = [(other[:_HASH_BYTES].hex(), *_comparison(tree, other)) for other in other_trees]
+        return tree, tree[:_HASH_BYTES].hex(), compared
+
+    def describe_all(*columns: pa.Array) -> pa.Array:
+        compared = pa.list_(pa.struct({"fingerprint": pa.string(), **_COMPARISON_FIELDS}))
+        fields = {"tree": pa.binary(), "fingerprint": pa.string(), "versions": compared}
+        return pa.array(map(describe, *columns), pa.struct(fields))
+
+    schema = f"struct<tree: binary, fingerprint: string, versions: array<struct<fingerprint: string, {_COMPARISON}>>>"
+    others = [F.make_valid_utf8(F.col("carried")[name]) for name in versions]
+    rows = carried(docs).withColumn("found", F.arrow_udf(describe_all, schema)("text", *others))
+    results = {"tree": "found.tree", "fingerprint": "found.fingerprint"}
     if versions:
-        rows = rows.withColumns({f"against_{tree}": compare_trees("tree", tree) for tree in trees})
-        each = [F.struct(merkle_root(tree).alias("fingerprint"), f"against_{tree}.*") for tree in trees]
-        results["versions"] = F.struct(*(fields.alias(name) for fields, name in zip(each, versions)))
-    return restored(rows.withColumns(results), docs, **{name: name for name in results})
+        each = ", ".join(f"found.versions[{i}] as {quoted(name)}" for i, name in enumerate(versions))
+        results["versions"] = f"struct({each})"
+    return restored(rows, docs, **results)
