@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
-from itertools import chain
+import re
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -20,8 +21,8 @@ TEXT_AT_ONCE = 8 << 20
 _MAX_CACHED_WORDS = 2_000_000
 _MAX_CACHED_BYTES = 64 << 20
 _TEXT_PER_TASK = 160 << 20
-_WORDS_AT_ONCE = 20_000
-_TRIAL_TEXT = "It's a  test, isn't it?\n\n Déjà vu.\xa0 ΟΔΟΣ 12.5,\t'll x \r\n\né ... 漢字 end, it.\n"
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
+_TRIAL_TEXT = "It's a  camelCase test, isn't it?\n\n Déjà vu.\xa0 ΟΔΟΣ 12.5,\t'll x \r\n\né ... 漢字 end, it.\n"
 
 # Bytes that come before the last byte of some white-space character outside ASCII.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
@@ -65,34 +66,58 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     return starts | ((data == ord(".")) | (data == ord(","))) & ((before | 0x20) - np.uint8(ord("a")) < 26)
 
 
+def _spellings(tokenizer: Tokenizer) -> dict[str, str]:
+    """How the tokenizer spells, for its model, a word's leading space and each letter that does not split a word."""
+
+    def prepared(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        splitter = tokenizer.pre_tokenizer
+        return [part for part, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+    start = "".join(prepared(" a"))
+    extended = {letter: prepared(f" a{letter}") for letter in _LATIN_LETTERS}
+    return {" ": start[:-1]} | {letter: parts[0][len(start) :] for letter, parts in extended.items() if len(parts) == 1}
+
+
 class TextEncoder:
-    """Gives the tokenizer's own ids. Texts go to it whole if a trial shows that its tokens can span words."""
+    """Gives the tokenizer's own ids, word by word if a trial shows that this is the same, and else text by text.
+
+    Most of the library's time goes into normalizing and splitting, so plain words go straight to its model.
+    """
 
     def __init__(self, definition: str, id_type: np.dtype):
         self.tokenizer, self.id_type = Tokenizer.from_str(definition), id_type
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.cache = WordCache(self._encode_each, id_type)
+        self.spellings = _spellings(self.tokenizer)
+        self.cache = WordCache(lambda words: self._packed(self._word_ids(words)), id_type)
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        trial = pa.array([" ".join([_TRIAL_TEXT, *added, _TRIAL_TEXT])])
-        if self.encode(trial)[0].tobytes() != self._encode_each(trial)[0].as_py():
+        trial = " ".join([_TRIAL_TEXT, *added, _TRIAL_TEXT])
+        if self.encode(pa.array([trial]))[0].tolist() != self._text_ids(trial):
             self.cache = None
 
-    def _encode_each(self, strings: pa.Array) -> pa.Array:
-        parts = [pa.array([], pa.binary())]
-        for start in range(0, len(strings), _WORDS_AT_ONCE):
-            some = strings[start : start + _WORDS_AT_ONCE].to_numpy(zero_copy_only=False).tolist()
-            ids = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            values = np.fromiter(chain.from_iterable(ids), self.id_type)
-            parts.append(arrays.binary_column(values, arrays.offsets_of(list(map(len, ids)))))
-        return pa.concat_arrays(parts)
-
     def encode(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self.cache is None:
-            return arrays.flat(self._encode_each(strings), self.id_type)
+            return arrays.flat(self._packed(map(self._text_ids, strings.to_pylist())), self.id_type)
         data, offsets = arrays.flat(strings)
         return self.cache.encode(data, offsets, _word_starts(data))
 
+    def _text_ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _word_ids(self, words: pa.Array) -> Iterator[list[int]]:
+        is_plain = re.compile(f" [a{''.join(self.spellings).strip()}]+").fullmatch
+        split, spelled = self.tokenizer.model.tokenize, str.maketrans(self.spellings)
+        for word in words.to_numpy(zero_copy_only=False).tolist():
+            yield [token.id for token in split(word.translate(spelled))] if is_plain(word) else self._text_ids(word)
+
+    def _packed(self, lists: Iterable[list[int]]) -> pa.Array:
+        values, offsets = array("I"), [0]
+        for ids in lists:
+            values.fromlist(ids)
+            offsets.append(len(values))
+        return arrays.binary_column(np.array(values, self.id_type), np.array(offsets))
+
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> tuple[DataFrame, np.dtype]:
     """Rows of ``doc_id`` and ``ids``, and the little-endian integer type in which the binary ``ids`` are packed.
@@ -104,7 +129,6 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> tuple[DataFra
     id_type = np.dtype("<u2" if largest_id < 2**16 else "<u4")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = TextEncoder(definition, id_type)
         for batch in arrays.by_size(batches, "text", TEXT_AT_ONCE):
             ids, offsets = encoder.encode(batch["text"])
