@@ -80,10 +80,12 @@ def remove_shared_lines(
     with SortedRuns(spark, history_dir or f"{folder}/runs", _HASH) as runs:
         batches = (lines.where(f"batch = {number}").groupBy(*_HASH) for number in range(n_batches))
         first_seen = [runs.add(batch.agg(*named(n="count(distinct doc)", keeper="max(doc)"))) for batch in batches]
-        shared = runs.totals().where(f"n >= {min_documents}").selectExpr(*_HASH, "n as weight", "true as is_shared")
-        shared = measure(shared.join(reduce(DataFrame.union, first_seen).drop("n"), _HASH, "left"))
 
-    surplus = join_back(lines, shared, _HASH).where("is_shared <=> true and not doc <=> keeper")
+    facts = reduce(DataFrame.union, [keys.selectExpr(*_HASH, "0L as n", "keeper") for keys in first_seen])
+    per_key = facts.union(runs.totals().selectExpr("*", "null")).groupBy(*_HASH)
+    shared = per_key.agg(*named(weight="sum(n)", keeper="max(keeper)")).where(f"weight >= {min_documents}")
+    marked = join_back(lines, shared.selectExpr("*", "true as is_shared"), _HASH)
+    surplus = marked.where("is_shared and not doc <=> keeper")
     dropped = measure(surplus.groupBy("row_key").agg(*named(dropped="flatten(collect_set(numbers))")))
     kept_lines = "transform(array_except(sequence(0, size(lines) - 1), dropped), number -> lines[number])"
     kept_text = given(f"array_join({kept_lines}, '\\n')", lines="split(text, '\\n')")
