@@ -16,7 +16,7 @@ from roadsignal.llm import arrays
 from roadsignal.llm.documents import ROW_KEY, carried, given, restored, texts
 from roadsignal.llm.sorted_runs import SortedRuns
 from roadsignal.operators.skew import join_back
-from roadsignal.runtime import for_sketching, measure, output_folder
+from roadsignal.runtime import for_sketching, measure, scratch_folder
 from roadsignal.sources.tables import store
 
 MIN_KEY_CHARS = 20
@@ -53,6 +53,18 @@ def _batch_number(docs: DataFrame, n_batches: int) -> str:
     return " + ".join(["0", *(f"int(doc <= {bound}L)" for bound in (bounds or [])[:-1])])
 
 
+def _key_totals(lines: DataFrame, n_batches: int, runs_dir: str, scratch_dir: str) -> DataFrame:
+    """Per key, its number of documents as ``weight``, and its ``keeper`` unless an earlier call had the key."""
+    facts = []
+    with SortedRuns(lines.sparkSession, runs_dir, _HASH) as runs:
+        for number in range(n_batches):
+            batch = lines.where(f"batch = {number}").groupBy(*_HASH)
+            keys = batch.agg(*named(n="count(distinct doc)", keeper="max(doc)"))
+            facts.append(runs.add(keys, f"{scratch_dir}/unseen-{number}").selectExpr(*_HASH, "0L as n", "keeper"))
+        facts.append(runs.totals().selectExpr("*", "null"))
+    return reduce(DataFrame.union, facts).groupBy(*_HASH).agg(*named(weight="sum(n)", keeper="max(keeper)"))
+
+
 def remove_shared_lines(
     docs: DataFrame,
     min_chars: int = MIN_KEY_CHARS,
@@ -71,22 +83,16 @@ def remove_shared_lines(
     survive the anti-join have their keeper in that batch. With a ``history_dir``, the runs persist, and the
     documents of earlier calls count too and keep their lines. Give each document to a history only once.
     """
-    spark = docs.sparkSession
     keyed = texts(docs).selectExpr(f"{ROW_KEY} as row_key", f"coalesce(doc_id, {_OLDEST}L) as doc", "text")
     hashed = keyed.mapInArrow(partial(_hash_lines, min_chars=min_chars), _LINES)
-    folder = output_folder(spark, None)
-    lines = store(hashed.selectExpr("*", f"{_batch_number(docs, n_batches)} as batch"), f"{folder}/lines", ["batch"])
-
-    with SortedRuns(spark, history_dir or f"{folder}/runs", _HASH) as runs:
-        batches = (lines.where(f"batch = {number}").groupBy(*_HASH) for number in range(n_batches))
-        first_seen = [runs.add(batch.agg(*named(n="count(distinct doc)", keeper="max(doc)"))) for batch in batches]
-
-    facts = reduce(DataFrame.union, [keys.selectExpr(*_HASH, "0L as n", "keeper") for keys in first_seen])
-    per_key = facts.union(runs.totals().selectExpr("*", "null")).groupBy(*_HASH)
-    shared = per_key.agg(*named(weight="sum(n)", keeper="max(keeper)")).where(f"weight >= {min_documents}")
-    marked = join_back(lines, shared.selectExpr("*", "true as is_shared"), _HASH)
-    surplus = marked.where("is_shared and not doc <=> keeper")
-    dropped = measure(surplus.groupBy("row_key").agg(*named(dropped="flatten(collect_set(numbers))")))
+    batched = hashed.selectExpr("*", f"{_batch_number(docs, n_batches)} as batch")
+    with scratch_folder(docs.sparkSession) as folder:
+        lines = store(batched, f"{folder}/lines", partition_by=["batch"])
+        totals = _key_totals(lines, n_batches, history_dir or f"{folder}/runs", folder)
+        shared = totals.where(f"weight >= {min_documents}").selectExpr("*", "true as is_shared")
+        surplus = join_back(lines, shared, _HASH).where("is_shared and not doc <=> keeper")
+        dropped = measure(surplus.groupBy("row_key").agg(*named(dropped="flatten(collect_set(numbers))")))
+
     kept_lines = "transform(array_except(sequence(0, size(lines) - 1), dropped), number -> lines[number])"
     kept_text = given(f"array_join({kept_lines}, '\\n')", lines="split(text, '\\n')")
     rows = carried(docs).selectExpr("*", f"{ROW_KEY} as row_key").join(dropped.join_side(), "row_key", "left")

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from roadsignal.functions.sql import literal, named
-from roadsignal.runtime import output_folder
 from roadsignal.sources.files import child_names, is_complete
 from roadsignal.sources.tables import small_table, store, write_table
 
@@ -60,13 +59,13 @@ class SortedRuns:
             listing = small_table(self.spark, [(*run, self.n_buckets) for run in self.runs], schema)
             write_table(listing, self._next_version)
 
-    def add(self, batch: DataFrame) -> DataFrame:
-        """Take in rows with distinct keys and their ``n``, and return those whose key was not yet known."""
+    def add(self, batch: DataFrame, unseen_path: str) -> DataFrame:
+        """Take in rows with distinct keys and their ``n``, and store and return those whose key was not yet known."""
         own = self._write(batch, level=0)
         unseen = self._read(own)
         for run in self.runs:
             unseen = unseen.join(self._read(run).hint("merge"), self.keys, "left_anti")
-        unseen = store(unseen, output_folder(self.spark, None))
+        unseen = store(unseen, unseen_path)
 
         self.runs.append(own)
         while len(full := [run for run in self.runs if run.level == self.runs[-1].level]) >= self.runs_per_level:

@@ -25,7 +25,7 @@ from roadsignal.llm import arrays
 from roadsignal.llm.documents import share_count
 from roadsignal.llm.huffman import HuffmanCode, code_lengths
 from roadsignal.llm.tokens import tokenize
-from roadsignal.runtime import output_folder
+from roadsignal.runtime import scratch_folder
 from roadsignal.sources.files import make_way
 from roadsignal.sources.tables import write_table
 
@@ -67,27 +67,12 @@ def _count_tokens(tokens: DataFrame, id_type: np.dtype) -> np.ndarray:
     return _as_array(tokens.select("ids").mapInArrow(count, "token long, n long").groupBy("token").sum("n"))
 
 
-def write_token_files(
-    docs: DataFrame,
-    folder: str,
-    tokenizer_path: str,
-    end_id: int,
-    max_code_bits: int = MAX_CODE_BITS,
-    block_tokens: int = BLOCK_TOKENS,
-    stride: int = CHECKPOINT_STRIDE,
-    file_tokens: int = FILE_TOKENS,
+def _write_coded(
+    tokens: DataFrame, id_type: np.dtype, folder: str, max_bits: int, block_tokens: int, stride: int, file_tokens: int
 ) -> None:
-    """Tokenize ``docs``, end each with ``end_id``, and store the ids in ``folder`` in order of ``doc_id``.
-
-    A null or empty text has the end id alone. Null ids come last, and rows with the same id follow each other
-    in the order of their packed ids. Blocks end between documents, so one very long document lengthens its
-    block. An earlier corpus in ``folder`` is set aside, not removed.
-    """
-    spark = docs.sparkSession
-    tokens, id_type = tokenize(docs, tokenizer_path, end_id)
-    tokens = _write(tokens, output_folder(spark, None), "zstd")
+    spark = tokens.sparkSession
     counts = _count_tokens(tokens, id_type)
-    lengths = code_lengths(counts, max_code_bits)
+    lengths = code_lengths(counts, max_bits)
     schema = to_arrow_schema(StructType.fromDDL(_BLOCKS))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,6 +94,28 @@ def write_token_files(
     write_table(blocks.groupBy("file").agg(*named(n_tokens="sum(length)")), f"{folder}/files")
 
 
+def write_token_files(
+    docs: DataFrame,
+    folder: str,
+    tokenizer_path: str,
+    end_id: int,
+    max_code_bits: int = MAX_CODE_BITS,
+    block_tokens: int = BLOCK_TOKENS,
+    stride: int = CHECKPOINT_STRIDE,
+    file_tokens: int = FILE_TOKENS,
+) -> None:
+    """Tokenize ``docs``, end each with ``end_id``, and store the ids in ``folder`` in order of ``doc_id``.
+
+    A null or empty text has the end id alone. Null ids come last, and rows with the same id follow each other
+    in the order of their packed ids. Blocks end between documents, so one very long document lengthens its
+    block. An earlier corpus in ``folder`` is set aside, not removed.
+    """
+    tokens, id_type = tokenize(docs, tokenizer_path, end_id)
+    with scratch_folder(docs.sparkSession) as scratch:
+        stored = _write(tokens, f"{scratch}/tokens", "zstd")
+        _write_coded(stored, id_type, folder, max_code_bits, block_tokens, stride, file_tokens)
+
+
 def read_token_files(spark: SparkSession, folder: str, first_token: int = 0, end_token: int = 2**62) -> DataFrame:
     """Per stored document: ``doc_id``, its ``start`` among all tokens, ``n_tokens`` and its ``ids``.
 

@@ -48,14 +48,15 @@ def test_a_history_carries_counts_and_keepers_to_later_calls(spark, tmp_path):
 
 
 def test_runs_are_compacted_by_level_and_survive_a_failed_job(spark, tmp_path):
-    def batch(start):
-        return spark.range(start, start + 4).selectExpr("id as key", "1L as n")
+    def add(start):
+        batch = spark.range(start, start + 4).selectExpr("id as key", "1L as n")
+        return sorted(row.key for row in runs.add(batch, f"{tmp_path}/unseen").collect())
 
     with SortedRuns(spark, str(tmp_path), ["key"], runs_per_level=2) as runs:
-        unseen = [sorted(row.key for row in runs.add(batch(start)).collect()) for start in (0, 2, 0, 4, 5)]
+        unseen = [add(start) for start in (0, 2, 0, 4, 5)]
     assert unseen == [[0, 1, 2, 3], [4, 5], [], [6, 7], [8]]
     with pytest.raises(ZeroDivisionError), SortedRuns(spark, str(tmp_path), ["key"], runs_per_level=2) as runs:
-        runs.add(batch(100))
+        add(100)
         raise ZeroDivisionError
     with SortedRuns(spark, str(tmp_path), ["key"]) as runs:
         assert sorted(run.level for run in runs.runs) == [0, 2]
