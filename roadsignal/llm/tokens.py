@@ -51,6 +51,8 @@ class WordCache:
         is_cut[offsets] = True
         cuts, n_known = np.flatnonzero(is_cut), len(self.words)
         found = pa.concat_arrays([self.words, arrays.binary_column(data, cuts)]).dictionary_encode()
+        # Arrow's allocator would otherwise hold on to the large hash table that it has just freed.
+        pa.default_memory_pool().release_unused()
         self.words = found.dictionary
         self.ids = pa.concat_arrays([self.ids, self.encode_words(self.words[n_known:].cast(pa.string()))])
         ids, word_offsets = arrays.flat(self.ids.take(found.indices[n_known:]), self.id_type)
