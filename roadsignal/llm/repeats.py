@@ -5,7 +5,8 @@ routed such that equal windows always meet. A window's *anchor* is the smallest
 (its minimizer), and an *excerpt* is a run of windows with one anchor. The corpus is shuffled once, into
 blocks of documents, and each block then takes three turns:
 
-1. It reports its anchors and learns which occur twice anywhere. No other window can be a repeat.
+1. It reports its anchors and learns which occur twice anywhere. No other window can be a repeat. The anchor
+   of a run that may repeat itself, as periodic text does, counts twice.
 2. It sends the excerpts with such anchors to the anchors' shards, whose indexes judge every window.
 3. It cuts the repeated windows out of its documents.
 
@@ -110,6 +111,18 @@ def anchors_at(codes: np.ndarray, starts: np.ndarray, window: int, reach: int) -
     return anchors[np.searchsorted(changes, starts, "right") - 1]
 
 
+def _may_repeat_itself(codes: np.ndarray, starts: np.ndarray, n_windows: np.ndarray, window: int) -> np.ndarray:
+    """True for every run with two equal windows, as the units that all its windows share then recur a little later."""
+    first, last = starts + n_windows - 1, starts + window - 1
+    found, shared_places = np.zeros(len(starts), bool), (first, (first + last) // 2, last)
+    for shift in range(1, n_windows.max(initial=0)):
+        runs = np.flatnonzero(n_windows > shift)
+        for places in shared_places:
+            runs = runs[codes[places[runs]] == codes[places[runs] + shift]]
+        found[runs] = True
+    return found
+
+
 def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     compress = zstandard.ZstdCompressor(level=1).compress
     return pa.array([compress(values[start:end].tobytes()) for start, end in pairwise(offsets.tolist())], pa.binary())
@@ -140,8 +153,8 @@ class _Block:
         self.units = list(map(alphabet.split, docs["text"].cast(pa.large_binary()).to_pylist()))
         self.offsets = arrays.offsets_of(list(map(len, self.units)))
 
-        reach = alphabet.reach(window)
-        changes, anchors = _anchor_changes(np.concatenate(list(map(alphabet.codes, self.units))), window, reach)
+        self.codes, reach = np.concatenate(list(map(alphabet.codes, self.units))), alphabet.reach(window)
+        changes, anchors = _anchor_changes(self.codes, window, reach)
         window_ends = np.maximum(self.offsets[1:] - window + 1, self.offsets[:-1])
         cuts = np.sort(np.concatenate([changes, self.offsets, window_ends]), kind="stable")
         owners = np.searchsorted(self.offsets[:-1], cuts[:-1], "right") - 1
@@ -161,8 +174,9 @@ class _Block:
         address = {"shard": shards[first], "block": pa.repeat(self.number, len(first)), "first": first}
         return pa.table(address | contents)
 
-    def report_anchors(self) -> pa.Table:
-        anchors, counts = np.unique(self.run_anchors, return_counts=True)
+    def report_anchors(self, within_documents: bool) -> pa.Table:
+        twice = within_documents and _may_repeat_itself(self.codes, self.run_starts, self.run_windows, self.window)
+        anchors, counts = np.unique(np.repeat(self.run_anchors, 1 + twice), return_counts=True)
         cells = arrays.run_offsets(shards := self._shards(anchors))
         keys = arrays.list_column(anchors.astype(np.int32), cells)
         return self._messages(shards, cells, keys=keys, log_counts=_packed(np.log2(counts).astype(np.uint8), cells))
@@ -231,12 +245,14 @@ def remove_repeats(
     alphabet: Alphabet,
     window: int,
     index: ShardIndex,
+    within_documents: bool,
     block_bytes: int = BLOCK_BYTES,
     shard_bytes: int = SHARD_BYTES,
     common_anchor: int = COMMON_ANCHOR,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_units``, the maximal removed ``spans`` in units, ``n_removed`` and the ``kept`` bytes.
 
+    ``within_documents`` says whether ``index`` also counts a window's repeats in its own document.
     A block holds about ``block_bytes`` of text, and a shard the shared excerpts from ``shard_bytes`` of it.
     An anchor is common from about ``common_anchor`` occurrences. None of the three affects the result.
     """
@@ -247,7 +263,7 @@ def remove_repeats(
     n_blocks, n_shards = share_count(rows, n_bytes, block_bytes), share_count(rows, n_bytes, shard_bytes)
 
     def report(block: pa.Table) -> pa.Table:
-        return _Block(block, alphabet, window, n_shards).report_anchors()
+        return _Block(block, alphabet, window, n_shards).report_anchors(within_documents)
 
     def count_anchors(reports: pa.Table) -> pa.Table:
         keys, offsets = arrays.list_values(reports["keys"])

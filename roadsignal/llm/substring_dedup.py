@@ -41,5 +41,6 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, **layo
     document count, so repeated rows empty each other whatever their ids. Null, empty and shorter texts
     lose no word. ``layout`` passes on the sizes that ``remove_repeats`` describes.
     """
-    result = remove_repeats(docs, _WORDS, min_words, partial(_held_twice, min_words=min_words), **layout)
+    index = partial(_held_twice, min_words=min_words)
+    result = remove_repeats(docs, _WORDS, min_words, index, within_documents=True, **layout)
     return result.selectExpr("doc_id", "n_units as n_words", "n_removed", "spans", "string(kept) as kept")

@@ -50,5 +50,5 @@ def remove_earlier_strings(
     which Arrow must be able to open. ``layout`` passes on the sizes that ``remove_repeats`` describes.
     """
     index = partial(_held_earlier, min_bytes=min_bytes, scratch_dir=scratch_dir or shared_folder(docs.sparkSession))
-    result = remove_repeats(docs, _BYTES, min_bytes, index, **layout)
+    result = remove_repeats(docs, _BYTES, min_bytes, index, within_documents=False, **layout)
     return result.selectExpr("doc_id", "n_units as n_bytes", "n_removed", "spans", "kept")

@@ -68,6 +68,19 @@ def test_overlapping_chance_repeats_match_brute_force(spark, operator, brute_for
     assert collected(operator(table(spark, rows), window)) == bag(brute_force(rows, window))
 
 
+@pytest.mark.parametrize("window", [9, 35])
+def test_a_passage_that_repeats_only_a_few_words_later_is_found(spark, window):
+    def periodic(period, length):
+        middle = (f"{period}-{length}-{i % period}" for i in range(length))
+        return " ".join([f"before-{period}-{length}", *middle, f"after-{period}-{length}"])
+
+    shapes = [(period, window + period + more) for period in range(1, 31) for more in (-1, 0, 1, 5)]
+    rows = list(enumerate(periodic(*shape) for shape in shapes))
+    expected = bag(repeated_passages_by_brute_force(rows, window))
+    assert collected(remove_repeated_passages(table(spark, rows), window)) == expected
+    assert sum(n_removed > 0 for _, _, n_removed, _, _ in expected) == 90
+
+
 @pytest.mark.parametrize("operator", [remove_earlier_strings, remove_repeated_passages])
 def test_an_empty_table_gives_no_rows(spark, operator):
     assert operator(table(spark, [])).collect() == []
