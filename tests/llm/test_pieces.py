@@ -55,7 +55,8 @@ def test_a_unigram_model_gives_the_best_of_all_segmentations(unigram, words):
 
     for word, ids in zip(words, segmenter.encode(pa.array(words, pa.string())).to_pylist()):
         assert library.decode(ids) == word
-        assert sum(map(library.get_score, ids)) == best("▁" + word) == sum(map(library.get_score, library.encode(word)))
+        # With these scores the library itself can miss the best sum, as it does by 3 for "itaneaaaa".
+        assert sum(map(library.get_score, ids)) == best("▁" + word) >= sum(map(library.get_score, library.encode(word)))
 
 
 def test_other_algorithms_are_refused(tmp_path):
