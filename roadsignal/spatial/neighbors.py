@@ -43,7 +43,10 @@ def _weighted_points(tiling: Tiling) -> DataFrame:
 
 
 def count_within(tiling: Tiling, queries: DataFrame, radius: float) -> DataFrame:
-    """Add to some of the tiled points the weight (``n_neighbors``) and number (``n_positions``) in reach."""
+    """Add to some of the tiled points the weight (``n_neighbors``) and number (``n_positions``) in reach.
+
+    A tile that lies wholly inside a disc adds its totals unsearched, so in a dense area only the rim costs work.
+    """
 
     def answer(asked: pa.Table, points: pa.Table) -> pa.Table:
         weights = points["weight"].to_numpy()
@@ -55,7 +58,13 @@ def count_within(tiling: Tiling, queries: DataFrame, radius: float) -> DataFrame
 
     schema = StructType(list(queries.schema)).add("n_neighbors", "long").add("n_positions", "long")
     asking, load = with_radius(queries, radius), tiling.own_load(radius)
-    partial = tiling.search(asking, _weighted_points(tiling), answer, schema, radius, load)
+    if 2.0 ** min(tiling.levels) > radius:
+        partial = tiling.search(asking, _weighted_points(tiling), answer, schema, radius, load)
+    else:
+        is_inside = f"({DISTANCE_ACROSS_BOX} * {double(RIM)} <= radius)"
+        inside = tiling.route(asking).where(is_inside).select(*queries.columns, "tile_weight", "tile_points")
+        rim = tiling.search(asking, _weighted_points(tiling), answer, schema, radius, load, f"not {is_inside}")
+        partial = rim.union(inside)
     return partial.groupBy(*queries.columns).agg(*named(n_neighbors="sum(n_neighbors)", n_positions="sum(n_positions)"))
 
 

@@ -154,16 +154,18 @@ class Tiling:
         schema: StructType,
         max_radius: float = math.inf,
         max_load: float = math.inf,
+        needed: str = "true",
     ) -> DataFrame:
         """Run ``answer(queries, points)`` on each tile's share of ``points`` and the queries that reach it.
 
         ``max_radius`` and ``max_load`` are known bounds on a query's radius and on the queries per
-        tile. If a tile may be overloaded, loads are counted and such tiles are salted.
+        tile. If a tile may be overloaded, loads are counted and such tiles are salted. ``needed`` is a
+        condition on the pairs of ``route``; the others are not searched.
         """
-        if self._is_plain_grid(max_radius):
+        if self._is_plain_grid(max_radius) and needed == "true":
             routed = _route_on_plain_grid(queries)
         else:
-            routed = self.route(queries).selectExpr(*queries.columns, *TILE)
+            routed = self.route(queries).where(needed).selectExpr(*queries.columns, *TILE)
         keys = TILE
         if max_load > QUERY_TILES * self.capacity:
             routed, points = _salt(materialize(routed), points, 2 * self.capacity)

@@ -66,6 +66,15 @@ def test_neighbor_counts_match_brute_force(spark, radius, capacity):
     assert_same_rows(counted.selectExpr("int(folio)", "n_neighbors", "n_positions"), expected)
 
 
+def test_tiles_inside_a_disc_count_once_beside_those_on_its_rim(spark, either_size):
+    # On a lattice, many points lie exactly on the rim: 13 is the hypotenuse of 5 and 12.
+    lattice = np.argwhere(np.ones((24, 24))).astype(float)
+    points = np.concatenate([lattice, lattice[::7]])
+    counted = proximity.with_neighbor_counts(point_table(spark, points), 13, capacity=20)
+    in_reach = [(distances(points, others) <= 13).sum(axis=1) for others in (points, lattice)]
+    assert_same_rows(counted.selectExpr("int(folio)", "n_neighbors", "n_positions"), zip(range(len(points)), *in_reach))
+
+
 @pytest.mark.parametrize(("k", "capacity"), [(30, TILE_CAPACITY), (300, 100)])
 def test_k_distance_curve_matches_brute_force(spark, k, capacity):
     curve = density.k_distance_curve(point_table(spark, POINTS, unlocated=2), k, capacity)
