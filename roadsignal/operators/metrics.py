@@ -15,7 +15,7 @@ from roadsignal.operators.categories import MIN_SUPPORT
 from roadsignal.operators.ordering import OrderedRows, rank_categories, top_k, window
 from roadsignal.operators.reshape import count_by, records, stack
 from roadsignal.operators.skew import join_back
-from roadsignal.runtime import for_sketching
+from roadsignal.runtime import for_sketching, measure
 from roadsignal.schema import KEY, LABEL
 
 MODEL = "model_name"
@@ -46,10 +46,15 @@ def with_outcomes(log: DataFrame, prepared: DataFrame, columns: Sequence[str] =
     """Each valid logged score of a prepared report, with that report's label and the given columns.
 
     Both sides are reduced to one row per folio before they meet, so neither a report that is
-    repeated nor one that is scored very often multiplies rows or overloads a task.
+    repeated nor one that is scored very often multiplies rows or overloads a task. If the scored folios
+    are few enough to broadcast, they pick their reports out of the scan, and no others are shuffled.
     """
-    scores, reports = valid_scores(log), prepared.select(KEY, LABEL, *columns).dropDuplicates([KEY])
-    return join_back(scores, count_by(scores, KEY).join(reports, KEY, "left"), [KEY], "n").where(f"{LABEL} is not null")
+    scores, reports = valid_scores(log), prepared.select(KEY, LABEL, *columns)
+    folios = measure(count_by(scores, KEY))
+    if folios.is_small:
+        reports = reports.join(folios.join_side(), KEY, "left_semi")
+    outcomes = folios.rows.join(reports.dropDuplicates([KEY]), KEY, "left")
+    return join_back(scores, outcomes, [KEY], "n").where(f"{LABEL} is not null")
 
 
 def flag_errors(scored: DataFrame) -> DataFrame:
