@@ -10,13 +10,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from roadsignal.llm import arrays
 from roadsignal.llm.documents import share_count, text_bytes, texts
 
-TEXT_AT_ONCE = 8 << 20
+TEXT_AT_ONCE = 4 << 20
 
 _MAX_CACHED_WORDS = 2_000_000
 _MAX_CACHED_BYTES = 64 << 20
@@ -49,15 +50,23 @@ class WordCache:
             self._forget()
         is_cut = np.append(starts_word, True)
         is_cut[offsets] = True
-        cuts, n_known = np.flatnonzero(is_cut), len(self.words)
-        found = pa.concat_arrays([self.words, arrays.binary_column(data, cuts)]).dictionary_encode()
-        # Arrow's allocator would otherwise hold on to the large hash table that it has just freed.
+        cuts = np.flatnonzero(is_cut)
+        found = arrays.binary_column(data, cuts).dictionary_encode()
+        ids, word_offsets = arrays.flat(self._ids_of(found.dictionary).take(found.indices), self.id_type)
+        # Arrow's allocator would otherwise hold on to the hash tables that it has just freed.
         pa.default_memory_pool().release_unused()
-        self.words = found.dictionary
-        self.ids = pa.concat_arrays([self.ids, self.encode_words(self.words[n_known:].cast(pa.string()))])
-        ids, word_offsets = arrays.flat(self.ids.take(found.indices[n_known:]), self.id_type)
         return ids, word_offsets[np.searchsorted(cuts, offsets)]
 
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """Known words are looked up among the given ones, so that no hash table grows with the cache."""
+        places, numbers = pc.index_in(self.words, distinct), np.full(len(distinct), -1)
+        numbers[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new = distinct.filter(is_new := numbers < 0)
+        numbers[is_new] = len(self.words) + np.arange(len(new))
+        self.words = pa.concat_arrays([self.words, new])
+        self.ids = pa.concat_arrays([self.ids, self.encode_words(new.cast(pa.string()))])
+        return self.ids.take(numbers)
+
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Where word-splitting tokenizers always cut: before white space, and between a letter and a stop or comma."""
