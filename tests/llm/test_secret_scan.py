@@ -25,7 +25,7 @@ MATCHED_BY_PATTERNS = [
 
 def by_patterns(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [(m.start(2), 0, m.end(2)) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6]
+    found = [(m.start(), 0, m.end()) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6]
     found += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     found += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return [(KINDS[kind], start, end) for start, kind, end in sorted(found)]
@@ -74,6 +74,12 @@ def test_pattern_spans_are_exact_and_clean_texts_stay(spark):
         assert (row.spans == [] and row.redacted == row.text) == (row.doc_id != 99)
 
 
+def test_an_assignment_spans_its_name_but_loses_only_its_value(spark):
+    row = scan_secrets(table(spark, [(1, f'é Token = "{HEX}" passwd:abcdef')])).first()
+    assert [tuple(span) for span in row.spans] == [("assign", 2, 43), ("hex", 11, 43), ("assign", 45, 58)]
+    assert row.redacted == 'é Token = "[SECRET]" passwd:[SECRET]'
+
+
 def test_the_tagger_adds_what_no_pattern_knows(spark):
     frames = ["Él dijo: push with {} today.", "db_pass = '{}'\nport = 5432", 'the token = "{}" is old']
     secrets = ["ghp_" + "Zq3vB8nW1xLk" * 3, "hT7qLm2Zx9Rw", HEX]
