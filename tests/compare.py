@@ -64,3 +64,18 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_bytes(result: DataFrame) -> int:
+    """What the shuffles of a collected result held, before compression."""
+
+    def below(node) -> int:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        own, children = node.metrics().apply("dataSize").value() if name == "Exchange" else 0, node.children()
+        return own + sum(below(children.apply(no)) for no in range(children.size()))
+
+    return below(result._jdf.queryExecution().executedPlan())
