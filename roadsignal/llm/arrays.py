@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -71,3 +72,12 @@ def by_size(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Itera
     for batch in batches:
         for start, end in portions(pc.binary_length(batch[column]).fill_null(0).to_numpy(), limit):
             yield batch.slice(start, end - start)
+
+
+def read_ahead(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches, but only once the last has arrived. They wait in a temporary file, not in memory."""
+    with tempfile.TemporaryFile() as waiting:
+        written = [(waiting.write(batch.serialize()), batch.schema) for batch in batches]
+        waiting.seek(0)
+        for size, schema in written:
+            yield pa.ipc.read_record_batch(waiting.read(size), schema)

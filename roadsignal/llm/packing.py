@@ -104,7 +104,8 @@ def pack_sequences(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = bins = None
-        for batch in arrays.by_size(batches, "ids", TEXT_AT_ONCE):
+        # A task can stall for good if it answers in bulk while Spark is still sending it ids over the same socket.
+        for batch in arrays.read_ahead(arrays.by_size(batches, "ids", TEXT_AT_ONCE)):
             streams = batch["stream"].to_numpy()
             for stream, first, n_rows in zip(*np.unique(streams, return_index=True, return_counts=True)):
                 if stream != current:

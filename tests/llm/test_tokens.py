@@ -144,3 +144,18 @@ def test_packing_is_tight_and_independent_of_row_order(spark):
     first, second = (pack_sequences(table(spark, r), tokenizer_file(BYTE_BPE), 0).collect() for r in (rows, rows[::-1]))
     assert bag(first) == bag(second)
     assert len({piece.sequence_id for piece in first}) <= 1.005 * sum(piece.length for piece in first) / 2048
+
+
+def test_a_packing_task_takes_all_its_input_before_it_answers(spark, monkeypatch):
+    docs = table(spark, [(1, "a")])
+    ids = spark.createDataFrame([], "doc_id long, ids binary")
+    monkeypatch.setattr("roadsignal.llm.packing.tokenize", lambda *_: (ids, np.dtype("<u2")))
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda rows, task, schema: task)
+    task = pack_sequences(docs, tokenizer_file(BYTE_BPE), 0)
+
+    sent = (pa.record_batch({"doc_id": [no], "ids": [bytes([no, 0]) * 3], "stream": [0]}) for no in range(4))
+    answers = task(sent)
+    first = next(answers)
+    assert next(sent, None) is None
+    pieces = pa.Table.from_batches([first, *answers]).to_pylist()
+    assert [(piece["offset"], unpacked(piece["ids"])) for piece in pieces] == [(3 * no, (no,) * 3) for no in range(4)]
