@@ -6,6 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from roadsignal.functions.geo import POSITION
 from roadsignal.functions.sql import literal, total
 from roadsignal.plans import exploration, hotspots, preparation
 from roadsignal.plans.inputs import WithPrepared, prepared_reports
@@ -28,9 +29,11 @@ def analyse(prepared: DataFrame, output_dir: str, clustering: Clustering = STAND
         stored = replace(clustering, labels_path=clustering.labels_path or f"{output_dir}/labels")
         if not clustering.labels_path:
             write_table(clustering.labelled(prepared).select(KEY, "cluster_id", "role"), stored.labels_path)
-        positions = materialize(stored.outcomes(prepared))
+        needed = ["cluster_id", "role", *POSITION, *clusters.PROFILED_COLUMNS]
+        labelled = materialize(stored.labelled(prepared).select(needed))
+        positions = materialize(clusters.labelled_positions(labelled))
         analyses = {
-            "profiles": lambda: clusters.profiles(stored.labelled(prepared)),
+            "profiles": lambda: clusters.profiles(labelled),
             "shapes": lambda: clusters.shapes(positions),
             "coverage": lambda: clusters.coverage(positions),
             "cluster_vs_noise": lambda: clusters.rates_inside_and_outside(positions),
