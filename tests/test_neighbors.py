@@ -12,7 +12,7 @@ from roadsignal.spatial import blocks, density, proximity
 from roadsignal.spatial.neighbors import distinct_positions
 from roadsignal.spatial.tiles import TILE_CAPACITY, Tiling
 from tests.brute_force import distances
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 from tests.samples import awkward_points, point_table, table
 
 POINTS = awkward_points()
@@ -114,6 +114,14 @@ def test_nearest_rows_match_brute_force(spark, points, capacity):
     assert_are_nearest(nearest, {f"{no:05d}": point for no, point in enumerate(points)}, 5)
 
 
+def test_the_nearest_rows_of_all_tiles_are_merged_in_one_shuffle(spark, as_if_large):
+    points = np.random.default_rng(0).uniform(-50, 50, (40, 2))
+    with patch.object(proximity, "join_back", wraps=proximity.join_back) as join_back:
+        nearest = proximity.nearest_rows(point_table(spark, points), "folio", 5)
+    assert plan_of(join_back.call_args.args[1]).partition("FlatMapCoGroupsInArrow")[0].count("Exchange") == 1
+    assert_are_nearest(nearest, {f"{no:05d}": point for no, point in enumerate(points)}, 5)
+
+
 def test_nearest_reports_match_brute_force(spark, small_data):
     located = projected_reports(spark, small_data).select("folio", "x_m", "y_m").dropna().collect()
     assert_are_nearest(neighbors.nearest_reports(spark, small_data), {folio: (x, y) for folio, x, y in located}, 5)
